@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from faregrid.queries import clock, merging, staging
+from faregrid.queries import clock, merging, profiles, reports, staging
 from tests.oracle import diff, duck_connection
 
 CASES = [
@@ -35,6 +35,25 @@ CASES = [
     (merging.merge_reconciliation, merging.MERGE_RECONCILIATION_SQL),
     (merging.repeated_keys, merging.REPEATED_KEYS_SQL),
     (merging.fares_filed_elsewhere, merging.FARES_FILED_ELSEWHERE_SQL),
+    (reports.slot_trips, reports.SLOT_TRIPS_SQL),
+    (reports.slot_revenue, reports.SLOT_REVENUE_SQL),
+    (reports.slot_tip_rate, reports.SLOT_TIP_RATE_SQL),
+    (reports.daily_totals, reports.DAILY_TOTALS_SQL),
+    (reports.weekday_hour_demand, reports.WEEKDAY_HOUR_DEMAND_SQL),
+    (reports.vehicle_months, reports.VEHICLE_MONTHS_SQL),
+    (reports.driver_months, reports.DRIVER_MONTHS_SQL),
+    (reports.vendor_months, reports.VENDOR_MONTHS_SQL),
+    (reports.top_vehicles_by_revenue, reports.TOP_VEHICLES_BY_REVENUE_SQL),
+    (reports.payment_mix, reports.PAYMENT_MIX_SQL),
+    (reports.pickup_grid, reports.PICKUP_GRID_SQL),
+    (reports.late_filed, reports.LATE_FILED_SQL),
+    (profiles.repeat_counts, profiles.REPEAT_COUNTS_SQL),
+    (profiles.distinct_trips, profiles.DISTINCT_TRIPS_SQL),
+    (profiles.column_nulls, profiles.COLUMN_NULLS_SQL),
+    (profiles.key_spellings, profiles.KEY_SPELLINGS_SQL),
+    (profiles.skew_report, profiles.SKEW_REPORT_SQL),
+    (profiles.fare_total_mismatches, profiles.FARE_TOTAL_MISMATCHES_SQL),
+    (profiles.implausible, profiles.IMPLAUSIBLE_SQL),
 ]
 
 
