@@ -168,3 +168,15 @@ SELECT month, CAST(year(pickup_datetime) AS INTEGER) AS pickup_year, CAST(month(
        count(*) AS trips
 FROM trip_data WHERE pickup_datetime IS NOT NULL AND month <> month(pickup_datetime) GROUP BY ALL
 """
+
+
+# Running per-slot counts over clean trips (the streaming slot counts settle to this).
+SLOT_TRIPS_CLEAN_SQL = f"SELECT month, pickup_time, count(*) AS trips FROM ({CLEAN_TRIPS}) GROUP BY ALL"
+
+# One-hour windows of merged pickups (the streaming hourly revenue settles to this).
+HOURLY_REVENUE_SQL = f"""
+SELECT date_trunc('hour', pickup_datetime) AS window_start,
+       date_trunc('hour', pickup_datetime) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS trips, {_sum_nn('total_amount')} AS total_sum
+FROM ({MERGED}) GROUP BY ALL
+"""
