@@ -11,9 +11,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
@@ -78,9 +79,13 @@ def trip_duration_model(trips: DataFrame) -> DataFrame:
     )
 
 
-def tip_classifier(fares: DataFrame) -> DataFrame:
+def tip_classifier(fares: DataFrame, min_validation_auc: float = 0.55) -> DataFrame:
     """Probability that a card fare of months 11-12 carries a tip, from fare, surcharge and
-    pickup hour, trained on months 1-10."""
+    pickup hour, trained on months 1-10.
+
+    The model is first fitted on months 1-8 and checked on months 9-10.  When it does not rank
+    held-out fares better than ``min_validation_auc``, the features carry no usable signal and
+    every fare gets the training tip rate instead of a score that would only reflect noise."""
     payment = F.upper(F.regexp_replace(F.col("payment_type"), r"^\s+|\s+$", ""))
     rows = fares.where(
         (payment == "CRD") & F.col("fare_amount").isNotNull() & ~F.isnan("fare_amount")
@@ -94,14 +99,26 @@ def tip_classifier(fares: DataFrame) -> DataFrame:
     ).withColumn("_y", F.col("label").cast("double"))
     train = rows.where(F.col("month").isin(list(TRAIN_MONTHS)))
     test = rows.where(F.col("month").isin(list(TEST_MONTHS)))
-    assembler = VectorAssembler(inputCols=["f_fare", "f_surcharge", "f_hour"], outputCol="_features", handleInvalid="keep")
-    model = GBTClassifier(featuresCol="_features", labelCol="_y", maxIter=30, maxDepth=4, seed=7)
-    fitted = Pipeline(stages=[assembler, model]).fit(train)
-    scored = fitted.transform(test)
-    return scored.select(
-        "medallion", "hack_license", "pickup_datetime", "month", "label",
-        vector_to_array("probability")[1].alias("tip_prob"),
-    )
+
+    def pipeline() -> Pipeline:
+        assembler = VectorAssembler(inputCols=["f_fare", "f_surcharge", "f_hour"], outputCol="_raw_features",
+                                    handleInvalid="keep")
+        scaler = StandardScaler(inputCol="_raw_features", outputCol="_features")
+        model = LogisticRegression(featuresCol="_features", labelCol="_y", regParam=0.01, maxIter=50)
+        return Pipeline(stages=[assembler, scaler, model])
+
+    fit_months, check_months = TRAIN_MONTHS[:-2], TRAIN_MONTHS[-2:]
+    trial = pipeline().fit(train.where(F.col("month").isin(list(fit_months))))
+    evaluator = BinaryClassificationEvaluator(labelCol="_y", rawPredictionCol="rawPrediction", metricName="areaUnderROC")
+    held_out = trial.transform(train.where(F.col("month").isin(list(check_months))))
+    if evaluator.evaluate(held_out) >= min_validation_auc:
+        scored = pipeline().fit(train).transform(test)
+        prob = vector_to_array("probability")[1]
+    else:
+        base_rate = train.agg(F.avg("_y")).first()[0]
+        scored = test
+        prob = F.lit(float(base_rate if base_rate is not None else 0.5))
+    return scored.select("medallion", "hack_license", "pickup_datetime", "month", "label", prob.alias("tip_prob"))
 
 
 def pickup_zones(trips: DataFrame, in_area: Column, k: int = 12, seed: int = 7) -> tuple[DataFrame, DataFrame]:
