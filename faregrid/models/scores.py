@@ -51,7 +51,7 @@ def fare_anomaly_scores(merged: DataFrame) -> DataFrame:
 def slot_demand_forecast(trips: DataFrame, horizon_days: int = 7) -> DataFrame:
     day = F.col("pickup_datetime").cast("date")
     daily = trips.groupBy(day.alias("day"), "pickup_time").agg(F.count(F.lit(1)).alias("trips"))
-    span = trips.agg(F.min(day).alias("first_day"), F.max(day).alias("last_day")).withColumn("_one", F.lit(1))
+    span = trips.agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"))
     # Weeks observed per weekday, so a weekday with no trips in a slot counts as zero that week.
     days = span.select(F.explode(F.sequence("first_day", "last_day")).alias("day"))
     weeks = days.groupBy(F.weekday("day").alias("weekday")).agg(F.count(F.lit(1)).alias("weeks"))

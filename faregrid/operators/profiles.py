@@ -80,14 +80,14 @@ def hot_keys(df: DataFrame, table_name: str, k: int = 5, key: str = "medallion")
     """Keys with the largest row counts (rank at most ``k``, ties included) and their share of
     all rows, nulls included in the total."""
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(count_rows().alias("row_count"))
-    # One row holding the table's row count, attached by an equi-join on a constant key.
-    total = df.agg(count_rows().alias("_total")).withColumn("_one", F.lit(1))
-    top = top_k_with_ties(counts, [], key, "row_count", k, "size_rank").withColumn("_one", F.lit(1))
-    return top.join(F.broadcast(total), "_one").select(
+    # The table's row count is a scalar subquery: computed once and used as a constant.
+    total = df.agg(count_rows()).scalar()
+    top = top_k_with_ties(counts, [], key, "row_count", k, "size_rank")
+    return top.select(
         F.lit(table_name).alias("table_name"),
         F.col(key).alias(key),
         "row_count",
-        (F.col("row_count") / F.col("_total")).cast("double").alias("share"),
+        (F.col("row_count") / total).cast("double").alias("share"),
         F.col("size_rank").cast("int").alias("size_rank"),
     )
 

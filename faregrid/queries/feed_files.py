@@ -47,16 +47,12 @@ def file_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = paths.select(
         "path", name.alias("file_name"), feed_of_file(name).alias("feed"), first_digit_run(name).alias("month")
     )
-    bounds = (
-        files.where(F.col("feed") == TRIP.name)
-        .agg(F.min("month").alias("min_month"), F.max("month").alias("max_month"))
-        .withColumn("_one", F.lit(1))
-    )
-    # One row of bounds, attached to every file by an equi-join on a constant key.
-    return (
-        files.withColumn("_one", F.lit(1))
-        .join(F.broadcast(bounds), "_one", "left")
-        .select("path", "file_name", "feed", "month", "min_month", "max_month")
+    trip_files = files.where(F.col("feed") == TRIP.name)
+    # The trip month range as two scalar subqueries, each computed once and used as a constant.
+    return files.select(
+        "path", "file_name", "feed", "month",
+        trip_files.agg(F.min("month")).scalar().alias("min_month"),
+        trip_files.agg(F.max("month")).scalar().alias("max_month"),
     )
 
 
