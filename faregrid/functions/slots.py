@@ -65,8 +65,12 @@ def slot_start(ts: str | Column, cuts: Sequence[tuple[int, int, int]] = DEFAULT_
     return add_minutes(trunc_hour(ts), minute_bucket(minute_of_hour(ts), cuts))
 
 
+def _two_digits(n: Column) -> Column:
+    return F.lpad(n.cast("string"), 2, "0")
+
+
 def _hhmm_from_minute_of_day(mod: Column) -> Column:
-    return F.format_string("%02d:%02d", F.floor(mod / 60).cast("int"), (mod % 60).cast("int"))
+    return F.concat(_two_digits(F.floor(mod / 60)), F.lit(":"), _two_digits(mod % 60))
 
 
 def format_hhmm(ts: str | Column) -> Column:

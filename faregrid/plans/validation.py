@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregrid.feeds import FARE, TRIP
-from faregrid.functions.csv_fields import field_count, line_problem, typed_fields
+from faregrid.functions.csv_fields import field_count, line_problem, raw_fields, typed_fields
 from faregrid.operators.quality import prune
 from faregrid.sources.csv_feeds import feed_data_lines
 from faregrid.sources.parquet_months import read_months, write_months
@@ -20,18 +20,23 @@ from faregrid.sources.parquet_months import read_months, write_months
 QUARANTINE_COLUMNS = ("path", "line_no", "feed", "month", "reason", "fields")
 
 
+def checked_feed_lines(lines: DataFrame, spec) -> DataFrame:
+    """Data lines of one feed with ``reason`` (null when fine), ``fields`` and the typed row."""
+    parsed = feed_data_lines(lines, spec).select(
+        "path", "line_no", "month",
+        field_count(F.col("text")).alias("fields"),
+        raw_fields(F.col("text"), spec).alias("_raw"),
+        typed_fields(F.col("text"), spec).alias("typed"),
+    )
+    return parsed.select(
+        "path", "line_no", F.lit(spec.name).alias("feed"), "month", "fields", "typed",
+        line_problem(F.col("fields"), F.col("_raw"), F.col("typed"), spec).alias("reason"),
+    )
+
+
 def checked_lines(lines: DataFrame) -> DataFrame:
     """Data lines of both feeds with ``feed``, ``reason`` (null when fine) and ``fields``."""
-    parts = []
-    for spec in (TRIP, FARE):
-        data = feed_data_lines(lines, spec)
-        parts.append(
-            data.select(
-                "path", "line_no", F.lit(spec.name).alias("feed"), "month", "text",
-                line_problem(F.col("text"), spec).alias("reason"),
-                field_count(F.col("text")).alias("fields"),
-            )
-        )
+    parts = [checked_feed_lines(lines, spec).drop("typed") for spec in (TRIP, FARE)]
     return parts[0].unionByName(parts[1])
 
 
@@ -43,15 +48,11 @@ def quarantined(lines: DataFrame) -> DataFrame:
 def quarantine_and_stage(spark: SparkSession, lines: DataFrame, out_root: str) -> str:
     """Write failing lines to ``<out_root>/quarantine`` and stage the passing lines of each feed
     under ``<out_root>/staged/<feed>``.  Returns the quarantine path."""
-    checked = checked_lines(lines)
     quarantine_path = f"{out_root}/quarantine"
-    checked.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(
-        quarantine_path
-    )
-    good = checked.where(F.col("reason").isNull())
+    quarantined(lines).write.mode("overwrite").parquet(quarantine_path)
     for spec in (TRIP, FARE):
-        rows = good.where(F.col("feed") == spec.name).select(typed_fields(F.col("text"), spec).alias("r"), "month")
-        typed = rows.select(*(F.col(f"r.{c}").alias(c) for c in spec.columns), "month")
+        good = checked_feed_lines(lines, spec).where(F.col("reason").isNull())
+        typed = good.select(*(F.col(f"typed.{c}").alias(c) for c in spec.columns), "month")
         write_months(prune(typed, spec), f"{out_root}/staged/{spec.name}")
     return quarantine_path
 

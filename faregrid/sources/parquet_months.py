@@ -23,8 +23,10 @@ _MONTH_DIR = re.compile(r"/month=(-?\d+)/")
 
 
 def _table_files(spark: SparkSession, root: str) -> list[str]:
+    """Data files of a month-partitioned table, from the listing Spark makes when planning a
+    scan; a fixed schema avoids reading any footer."""
     try:
-        return spark.read.parquet(root).inputFiles()
+        return spark.read.schema("month int").parquet(root).inputFiles()
     except AnalysisException:
         return []
 
