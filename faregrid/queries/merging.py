@@ -153,3 +153,9 @@ WHERE t.trip_month <> f.fare_month
                   AND t2.vendor_id = f.vendor_id AND t2.pickup_datetime = f.pickup_datetime
                   AND t2.trip_month = f.fare_month)
 """
+
+
+def monthly_job_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the monthly job and return the removed-rows audit table it wrote."""
+    out = run_monthly(spark, read_trips(spark, tables_dir), read_fares(spark, tables_dir), new_run_dir(spark, "monthly"))
+    return out.read_audit(spark)

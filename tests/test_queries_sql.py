@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from faregrid.queries import clock, merging, profiles, reports, staging
+from faregrid.queries import clock, feed_files, graphs, merging, profiles, reports, staging
 from tests.oracle import diff, duck_connection
 
 CASES = [
@@ -54,6 +54,9 @@ CASES = [
     (profiles.skew_report, profiles.SKEW_REPORT_SQL),
     (profiles.fare_total_mismatches, profiles.FARE_TOTAL_MISMATCHES_SQL),
     (profiles.implausible, profiles.IMPLAUSIBLE_SQL),
+    (merging.monthly_job_audit, staging.REMOVED_ROWS_AUDIT_SQL),
+    (feed_files.file_months, feed_files.FILE_MONTHS_SQL),
+    (graphs.shifts_of_drivers, graphs.SHIFTS_OF_DRIVERS_SQL),
 ]
 
 
