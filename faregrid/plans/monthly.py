@@ -16,13 +16,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from faregrid.feeds import AUDIT_SCHEMA, MERGED_COLUMNS, MERGED_SCHEMA
 from faregrid.functions.slots import DEFAULT_SLOT_CUTS
 from faregrid.operators.merge import join_trip_fare
 from faregrid.operators.quality import clean_fares, clean_trips, null_audit
 from faregrid.sources.parquet_months import read_audit, read_months, write_audit, write_months
+from faregrid.sources.workspace import ensure_checkpoint_dir
 
 
 def merge_feeds(trips: DataFrame, fares: DataFrame, cuts=DEFAULT_SLOT_CUTS) -> DataFrame:
@@ -60,23 +60,18 @@ class RunOutput:
         return read_audit(spark, self.audit, AUDIT_SCHEMA)
 
 
-def input_months(trips: DataFrame, fares: DataFrame) -> list[int]:
-    """Months present in either feed.  The result has one row per month, so collecting it is
-    bounded by the calendar, not by the data; only the ``month`` column is scanned."""
-    rows = trips.select("month").union(fares.select("month")).distinct().collect()
-    return sorted(r.month for r in rows if r.month is not None)
-
-
 def run_monthly(
     spark: SparkSession, trips: DataFrame, fares: DataFrame, out_root: str, cuts=DEFAULT_SLOT_CUTS
 ) -> RunOutput:
-    """Run the monthly job over every month in the typed feeds and write merged table and audit."""
+    """Run the monthly job over every month in the typed feeds and write merged table and audit.
+
+    The audit is computed first: it has a row for every feed and month present, so it also
+    names the months the merged table must replace.  It is checkpointed (two rows per month)
+    so that list and the audit written last come from one pass over the feeds."""
     out = RunOutput(out_root)
-    months = input_months(trips, fares)
+    ensure_checkpoint_dir(spark)
+    audit = null_audit(trips, fares).checkpoint(eager=True)
+    months = sorted({int(r.file_number) for r in audit.select("file_number").collect()})
     write_months(merge_feeds(trips, fares, cuts), out.merged, months)
-    write_audit(null_audit(trips, fares), out.audit)
+    write_audit(audit, out.audit)
     return out
-
-
-def audit_sorted(audit: DataFrame) -> DataFrame:
-    return audit.orderBy(F.col("file"), F.col("file_number").cast("int"))

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from faregrid.feeds import FARE, TRIP
+from faregrid.feeds import TRIP
 from faregrid.operators import merge, quality
 from faregrid.plans.monthly import merge_feeds, run_monthly
-from faregrid.queries.sql_parts import CLEAN_FARES, CLEAN_TRIPS, FARE_KEPT, MERGED, TRIP_ALL, TRIP_KEPT
+from faregrid.queries.sql_parts import CLEAN_FARES, CLEAN_TRIPS, MERGED, TRIP_ALL, TRIP_KEPT
 from faregrid.sources.tables import read_fares, read_trips
 from faregrid.sources.workspace import new_run_dir
 

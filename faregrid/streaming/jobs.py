@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from faregrid.feeds import AUDIT_COUNT_COLUMN, FARE, JOIN_KEYS, MERGED_COLUMNS, MERGED_SCHEMA, TRIP
+from faregrid.feeds import AUDIT_COUNT_COLUMN, FARE, MERGED_COLUMNS, MERGED_SCHEMA, TRIP
 from faregrid.operators.merge import join_trip_fare
 from faregrid.operators.quality import any_null, clean_fares, clean_trips, prune, removed_pct
 from faregrid.sources.csv_feeds import parse_feed_lines
@@ -108,14 +108,3 @@ def merged_stream(spark: SparkSession, merged_root: str) -> DataFrame:
     """The merged table written by :func:`merge_streams`, read as a stream of its new files."""
     return stream_folder(spark, merged_root, MERGED_SCHEMA)
 
-
-__all__ = [
-    "JOIN_KEYS",
-    "dedup_stream",
-    "hourly_revenue",
-    "ingest_trip_lines",
-    "merge_streams",
-    "merged_stream",
-    "running_null_audit",
-    "running_slot_counts",
-]
