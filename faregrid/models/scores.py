@@ -22,7 +22,9 @@ MAD_TO_SIGMA = 1.4826
 MIN_SPREAD = 1.0
 
 
-def fare_anomaly_scores(merged: DataFrame) -> DataFrame:
+def fare_anomaly_scores(merged: DataFrame, work_dir: str | None = None) -> DataFrame:
+    """Score every merged trip.  The banded rows feed three aggregations and joins, so unless
+    ``work_dir`` is None they are written once as Parquet below it and read back from there."""
     rows = merged.where(~F.isnan("fare_amount")).select(
         "medallion", "hack_license", "vendor_id", "pickup_datetime", "month", "pickup_time",
         "trip_distance", "trip_time_in_secs", "fare_amount",
@@ -31,6 +33,9 @@ def fare_anomaly_scores(merged: DataFrame) -> DataFrame:
         F.floor(F.greatest(F.col("trip_time_in_secs"), F.lit(0)) / DURATION_BAND_SECS).cast("long").alias("duration_band"),
         F.substring("pickup_time", 1, 2).cast("int").alias("slot_hour"),
     )
+    if work_dir is not None:
+        rows.write.mode("overwrite").parquet(f"{work_dir}/banded")
+        rows = merged.sparkSession.read.schema(rows.schema).parquet(f"{work_dir}/banded")
     group = ["distance_band", "duration_band", "slot_hour"]
     med = rows.groupBy(*group).agg(
         F.percentile_approx(F.col("fare_amount").cast("double"), 0.5, 1000).alias("expected_fare"),

@@ -49,18 +49,20 @@ def duplicate_keys(clean_trips: DataFrame, clean_fares: DataFrame) -> DataFrame:
 
 
 def cross_month_fares(clean_trips: DataFrame, clean_fares: DataFrame) -> DataFrame:
-    """Clean fare keys that have no clean trip in their own month but do in another month."""
+    """Clean fare keys that have no clean trip in their own month but do in another month.
+
+    Each side is reduced to one row per trip identity first; the trip side keeps the set of
+    months the identity occurs in, which is bounded by the calendar, so one join decides both
+    "not in its own month" and "in which other months"."""
     fare_keys = (
         clean_fares.groupBy(*TRIP_KEYS, F.col("month").alias("fare_month"))
         .agg(F.count(F.lit(1)).alias("fares"))
     )
-    trip_keys = clean_trips.select(*TRIP_KEYS, F.col("month").alias("trip_month")).distinct()
-    same_month = trip_keys.withColumnRenamed("trip_month", "fare_month")
-    orphan = fare_keys.join(same_month, [*TRIP_KEYS, "fare_month"], "left_anti")
+    trip_months = clean_trips.groupBy(*TRIP_KEYS).agg(F.collect_set("month").alias("_trip_months"))
     return (
-        orphan.join(trip_keys, list(TRIP_KEYS), "inner")
-        .where(F.col("trip_month") != F.col("fare_month"))
-        .select(*TRIP_KEYS, "fare_month", "trip_month", "fares")
+        fare_keys.join(trip_months, list(TRIP_KEYS), "inner")
+        .where(~F.array_contains("_trip_months", F.col("fare_month")))
+        .select(*TRIP_KEYS, "fare_month", F.explode("_trip_months").alias("trip_month"), "fares")
     )
 
 

@@ -17,9 +17,14 @@ from pyspark.sql import functions as F
 
 from faregrid.functions.slots import trunc_hour
 from faregrid.operators.prefix import chunked_running
+from faregrid.sources.workspace import ensure_checkpoint_dir
 
 
 def driver_shifts(trips: DataFrame, gap_hours: int = 6, driver: str = "hack_license") -> DataFrame:
+    """One row per driver and shift.  The per-pickup points and the shift starts are each used by
+    several branches of the plan, so both are checkpointed to the shared checkpoint folder: the
+    trips are scanned once and the lineage stays short."""
+    ensure_checkpoint_dir(trips.sparkSession)
     secs = F.greatest(F.col("trip_time_in_secs"), F.lit(0))
     points = (
         trips.select(driver, "pickup_datetime", secs.alias("_secs"))
@@ -31,6 +36,7 @@ def driver_shifts(trips: DataFrame, gap_hours: int = 6, driver: str = "hack_lice
             F.sum(F.col("_secs").cast("bigint")).alias("_secs"),
         )
         .withColumn("_chunk", trunc_hour("pickup_datetime"))
+        .checkpoint()
     )
     with_prev = chunked_running(points, [driver], "_chunk", "pickup_datetime", "_end", "_prev_end", "max")
     starts = with_prev.withColumn(
@@ -40,7 +46,7 @@ def driver_shifts(trips: DataFrame, gap_hours: int = 6, driver: str = "hack_lice
             | (F.col("pickup_datetime") > F.col("_prev_end") + F.make_dt_interval(hours=F.lit(gap_hours))),
             F.lit(1),
         ).otherwise(F.lit(0)),
-    )
+    ).checkpoint()
     numbered = chunked_running(
         starts, [driver], "_chunk", "pickup_datetime", "_starts", "shift_no", "sum", inclusive=True
     )

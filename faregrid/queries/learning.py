@@ -9,6 +9,7 @@ from faregrid.operators import quality
 from faregrid.operators.reports import in_service_area
 from faregrid.queries.merging import merged_trips
 from faregrid.sources.tables import read_fares, read_trips
+from faregrid.sources.workspace import new_run_dir
 
 
 def fare_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def pickup_zone_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fare_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every merged trip with its expected fare among similar trips and its anomaly score."""
-    return scores.fare_anomaly_scores(merged_trips(spark, tables_dir))
+    return scores.fare_anomaly_scores(merged_trips(spark, tables_dir), new_run_dir(spark, "anomaly"))
 
 
 def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
