@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from faregrid.feeds import AUDIT_SCHEMA, FARE, TRIP
 from faregrid.operators.quality import null_audit, prune
-from faregrid.plans.feed_run import month_status, run_delivery
+from faregrid.plans.feed_run import month_status, plan_months, run_delivery, stage
 from faregrid.plans.monthly import RunOutput
 from faregrid.plans.validation import quarantine_and_stage, quarantined, read_quarantine
 from faregrid.sources.csv_feeds import (
@@ -178,3 +178,17 @@ def appended_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         for feed in (TRIP.name, FARE.name):
             append_audit(audit.where((F.col("file") == feed) & (F.col("file_number") == str(m))), path)
     return read_audit(spark, path, AUDIT_SCHEMA)
+
+
+def ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage both feeds from their CSV lines (typed, pruned, partitioned by month) and report
+    the staged rows per feed and month, read back from the staged tables."""
+    delivery = delivery_from_lines(read_feed_lines(spark, tables_dir))
+    out = RunOutput(new_run_dir(spark, "ingest"))
+    stage(delivery, out, plan_months(delivery))
+    parts = []
+    for spec, root in ((TRIP, out.staged_trips), (FARE, out.staged_fares)):
+        staged = read_months(spark, root, spec.staged_schema)
+        parts.append(staged.groupBy("month").agg(F.count(F.lit(1)).alias("staged_rows"))
+                     .select(F.lit(spec.name).alias("feed"), "month", "staged_rows"))
+    return parts[0].unionByName(parts[1])

@@ -163,3 +163,16 @@ def test_rerun_and_restart_equal_one_run(spark, sf001, scratch):
     audit = again.read_audit(spark)
     assert audit.count() == audit.select("file", "file_number").distinct().count() == 26
     assert audit.where(F.col("file_number") == "14").count() == 0
+
+
+def test_ingest_report_counts_every_parsed_line(spark, sf001):
+    from faregrid.queries import feed_files
+
+    lines = spark.read.parquet(f"{sf001}/feed_lines.parquet")
+    trips = parse_feed_lines(lines, TRIP).groupBy("month").count().collect()
+    fares = parse_feed_lines(lines, FARE).groupBy("month").count().collect()
+    trip_months = {r.month for r in trips}
+    want = {("trip_data", r.month, r["count"]) for r in trips}
+    want |= {("trip_fare", r.month, r["count"]) for r in fares if r.month in trip_months}
+    got = {(r.feed, r.month, r.staged_rows) for r in feed_files.ingest_report(spark, sf001).collect()}
+    assert got == want
