@@ -66,18 +66,6 @@ def cross_month_fares(clean_trips: DataFrame, clean_fares: DataFrame) -> DataFra
     )
 
 
-def merged_counts_by_month(clean_trips: DataFrame, clean_fares: DataFrame) -> DataFrame:
-    """Merged rows per month without materialising the pairs: the sum over keys of
-    trip count times fare count, from two pre-aggregated sides."""
-    t = key_counts(clean_trips, "trip_rows")
-    f = key_counts(clean_fares, "fare_rows")
-    return (
-        t.join(f, list(JOIN_KEYS), "inner")
-        .groupBy("month")
-        .agg(F.sum(F.col("trip_rows") * F.col("fare_rows")).alias("merged_rows"))
-    )
-
-
 def reconciliation(clean_trips: DataFrame, clean_fares: DataFrame) -> DataFrame:
     """Per month: clean trips, clean fares, merged rows and the rows each side loses.
 
