@@ -45,11 +45,16 @@ def write_months(df: DataFrame, root: str, months: Iterable[int] | None = None)
 
     ``df`` must carry a ``month`` column and hold rows of the given months only.  A month in
     ``months`` for which ``df`` has no row ends up empty.  Other months are left in place.
+
+    Rows are rebalanced by month before writing, so each write task holds one month and a
+    month's files number about its size over the advisory partition size; adaptive execution
+    splits a large month over many tasks rather than writing it from one.
     """
     spark = df.sparkSession
     before = set(_table_files(spark, root))
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", "month")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")
         .parquet(root)
