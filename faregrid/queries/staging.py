@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregrid.feeds import FARE, TRIP
+from faregrid.feeds import AUDIT_SCHEMA, FARE, TRIP
 from faregrid.operators import quality
 from faregrid.queries.sql_parts import (
     CLEAN_FARES,
@@ -17,7 +17,9 @@ from faregrid.queries.sql_parts import (
     TRIP_INCOMPLETE,
     TRIP_KEPT,
 )
+from faregrid.sources.parquet_months import read_audit, write_audit
 from faregrid.sources.tables import read_fares, read_trips
+from faregrid.sources.workspace import new_run_dir
 
 
 def pruned_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,3 +156,11 @@ REMOVED_ROWS_AUDIT_SQL = f"""
 SELECT file, CAST(month AS VARCHAR) AS file_number, total_rows, rows_removed, {_PCT} AS removed_pct
 FROM ({_COUNTS_SQL})
 """
+
+
+def written_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the removed-rows audit of both typed feeds as one unpartitioned table (replacing
+    any earlier one) and return it as read back."""
+    path = f"{new_run_dir(spark, 'audit')}/audit"
+    write_audit(quality.null_audit(read_trips(spark, tables_dir), read_fares(spark, tables_dir)), path)
+    return read_audit(spark, path, AUDIT_SCHEMA)

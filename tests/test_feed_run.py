@@ -176,3 +176,39 @@ def test_ingest_report_counts_every_parsed_line(spark, sf001):
     want |= {("trip_fare", r.month, r["count"]) for r in fares if r.month in trip_months}
     got = {(r.feed, r.month, r.staged_rows) for r in feed_files.ingest_report(spark, sf001).collect()}
     assert got == want
+
+
+class Stop(Exception):
+    """Raised to stop a run after a chosen number of writes."""
+
+
+@pytest.mark.parametrize(
+    "writer,writes_before_stop",
+    [("write_months", 0), ("write_months", 1), ("write_months", 2), ("write_audit", 0)],
+)
+def test_restart_after_a_stop_at_any_write(spark, sf001, scratch, monkeypatch, writer, writes_before_stop):
+    import faregrid.plans.feed_run as feed_run
+
+    lines = spark.read.parquet(f"{sf001}/feed_lines.parquet")
+    delivery = delivery_from_lines(lines)
+    reference = run_delivery(spark, delivery, os.path.join(scratch, "reference"))
+
+    real_write = getattr(feed_run, writer)
+    calls = {"n": 0}
+
+    def stopping_write(*args, **kwargs):
+        if calls["n"] == writes_before_stop:
+            raise Stop()
+        calls["n"] += 1
+        return real_write(*args, **kwargs)
+
+    target = os.path.join(scratch, "target")
+    run_delivery(spark, delivery, target, months=[1, 2])
+    monkeypatch.setattr(feed_run, writer, stopping_write)
+    with pytest.raises(Stop):
+        run_delivery(spark, delivery, target)
+    monkeypatch.setattr(feed_run, writer, real_write)
+    again = run_delivery(spark, delivery, target)
+    for read in ("read_merged", "read_audit"):
+        a, b = getattr(reference, read)(spark), getattr(again, read)(spark)
+        assert a.count() == b.count() and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

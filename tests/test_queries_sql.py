@@ -21,6 +21,7 @@ CASES = [
     (staging.removed_percentages, staging.REMOVED_PERCENTAGES_SQL),
     (staging.rows_by_feed_month, staging.ROWS_BY_FEED_MONTH_SQL),
     (staging.removed_rows_audit, staging.REMOVED_ROWS_AUDIT_SQL),
+    (staging.written_audit, staging.REMOVED_ROWS_AUDIT_SQL),
     (clock.trips_by_minute, clock.TRIPS_BY_MINUTE_SQL),
     (clock.trips_by_hour, clock.TRIPS_BY_HOUR_SQL),
     (clock.trips_by_clock_minute, clock.TRIPS_BY_CLOCK_MINUTE_SQL),
