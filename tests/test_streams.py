@@ -66,3 +66,37 @@ def test_running_counts_settle_to_batch_counts(spark, sf001, scratch):
     clean = quality.clean_trips(spark.read.parquet(f"{sf001}/trip_data.parquet"))
     want = clean.groupBy("month", "pickup_time").count().withColumnRenamed("count", "trips")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_line_ingest_stream_survives_restart(spark, sf001, scratch):
+    from faregrid.feeds import TRIP as trip_spec
+    from faregrid.operators.quality import prune
+    from faregrid.sources.csv_feeds import parse_feed_lines
+
+    parts = split_table(spark, f"{sf001}/feed_lines.parquet", os.path.join(scratch, "l"), 4)
+    schema = spark.read.parquet(f"{sf001}/feed_lines.parquet").schema
+    l_in = os.path.join(scratch, "l_in")
+    land(parts[:1], l_in)
+    jobs.ingest_trip_lines(stream_folder(spark, l_in, schema, 1), os.path.join(scratch, "o"))
+    land(parts[1:], l_in)
+    got = jobs.ingest_trip_lines(stream_folder(spark, l_in, schema, 1), os.path.join(scratch, "o"))
+    want = prune(parse_feed_lines(spark.read.parquet(f"{sf001}/feed_lines.parquet"), trip_spec), trip_spec)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_running_audit_settles_to_batch_audit(spark, sf001, scratch):
+    from faregrid.operators.quality import null_audit
+
+    t_parts = split_table(spark, f"{sf001}/trip_data.parquet", os.path.join(scratch, "t"), 2)
+    f_parts = split_table(spark, f"{sf001}/trip_fare.parquet", os.path.join(scratch, "f"), 2)
+    schema_f = spark.read.parquet(f"{sf001}/trip_fare.parquet").schema
+    t_in, f_in, out = os.path.join(scratch, "t_in"), os.path.join(scratch, "f_in"), os.path.join(scratch, "a")
+    land(t_parts[:1], t_in)
+    land(f_parts[:1], f_in)
+    jobs.running_null_audit(stream_folder(spark, t_in, TRIP.table_schema, 1), stream_folder(spark, f_in, schema_f, 1), out)
+    land(t_parts[1:], t_in)
+    land(f_parts[1:], f_in)
+    got = jobs.running_null_audit(stream_folder(spark, t_in, TRIP.table_schema, 1), stream_folder(spark, f_in, schema_f, 1), out)
+    want = null_audit(spark.read.parquet(f"{sf001}/trip_data.parquet"), spark.read.parquet(f"{sf001}/trip_fare.parquet"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
