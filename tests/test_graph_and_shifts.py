@@ -97,3 +97,37 @@ def test_shifts_on_stored_trips(spark, sf001):
     got = {(r.hack_license, r.shift_no): (r.shift_start, r.shift_end, r.trips, r.drive_secs)
            for r in graphs.shifts_of_drivers(spark, sf001).collect()}
     assert got == brute_shifts(rows)
+
+
+def test_shifts_with_one_driver_holding_most_trips(spark):
+    import random
+
+    rng = random.Random(4)
+    t0 = dt.datetime(2013, 1, 1)
+    rows = []
+    # A placeholder driver key with most of the trips, spread over many hours, plus a few others.
+    for i in range(3000):
+        rows.append(("HOT", t0 + dt.timedelta(minutes=rng.randrange(0, 60 * 24 * 20)), rng.choice([-1, 0, 300, 7200])))
+    for d in ("x", "y"):
+        for i in range(50):
+            rows.append((d, t0 + dt.timedelta(minutes=rng.randrange(0, 60 * 24 * 5)), 600))
+    df = spark.createDataFrame(rows, "hack_license string, pickup_datetime timestamp_ntz, trip_time_in_secs int")
+    got = {(r.hack_license, r.shift_no): (r.shift_start, r.shift_end, r.trips, r.drive_secs)
+           for r in driver_shifts(df).collect()}
+    assert got == brute_shifts(rows)
+
+
+def test_top_k_with_one_dominant_group(spark):
+    from faregrid.operators.topk import top_k_with_ties
+
+    rows = [("big", f"id{i}", float(i % 37)) for i in range(5000)] + [("small", "a", 1.0), ("small", "b", 1.0)]
+    df = spark.createDataFrame(rows, "g string, id string, v double")
+    got = {(r.g, r.id, r.rank) for r in top_k_with_ties(df, ["g"], "id", "v", 3).collect()}
+    want = set()
+    for g in ("big", "small"):
+        vals = [(i, v) for gg, i, v in rows if gg == g]
+        for i, v in vals:
+            rank = 1 + sum(1 for _, w in vals if w > v)
+            if rank <= 3:
+                want.add((g, i, rank))
+    assert got == want
