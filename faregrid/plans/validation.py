@@ -8,6 +8,8 @@ the staged rows and the quarantine never disagree.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,11 +51,20 @@ def quarantine_and_stage(spark: SparkSession, lines: DataFrame, out_root: str) -
     """Write failing lines to ``<out_root>/quarantine`` and stage the passing lines of each feed
     under ``<out_root>/staged/<feed>``.  Returns the quarantine path."""
     quarantine_path = f"{out_root}/quarantine"
-    quarantined(lines).write.mode("overwrite").parquet(quarantine_path)
-    for spec in (TRIP, FARE):
+
+    def write_quarantine() -> None:
+        quarantined(lines).write.mode("overwrite").parquet(quarantine_path)
+
+    def write_staged(spec) -> None:
         good = checked_feed_lines(lines, spec).where(F.col("reason").isNull())
         typed = good.select(*(F.col(f"typed.{c}").alias(c) for c in spec.columns), "month")
         write_months(prune(typed, spec), f"{out_root}/staged/{spec.name}")
+
+    # Three independent jobs over the same lines: submitted together, they share the cluster.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        futures = [pool.submit(write_quarantine), pool.submit(write_staged, TRIP), pool.submit(write_staged, FARE)]
+        for f in futures:
+            f.result()
     return quarantine_path
 
 
