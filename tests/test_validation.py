@@ -112,3 +112,14 @@ def test_typed_scan_matches_plain_reading(spark, sf001, feed, kinds):
         for r in parse_feed_lines(lines, FEEDS[feed], keep_position=True).collect()
     }
     assert got == want
+
+
+def test_written_quarantine_equals_preview_and_staged_rows_are_the_rest(spark, sf001):
+    from pyspark.sql import functions as F
+
+    lines = spark.read.parquet(f"{sf001}/feed_lines.parquet")
+    rows = [tuple(r) for r in lines.collect()]
+    written = {tuple(r) for r in feed_files.quarantined_lines(spark, sf001).collect()}
+    assert written == expected_quarantine(rows)
+    data_lines = lines.where((F.col("line_no") > 1) & (F.regexp_replace("line", "\r$", "") != ""))
+    assert data_lines.where(F.col("path").rlike(r"/(trip_data|trip_fare)_[0-9]+\.csv$")).count() >= len(written)
