@@ -192,3 +192,21 @@ def ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         parts.append(staged.groupBy("month").agg(F.count(F.lit(1)).alias("staged_rows"))
                      .select(F.lit(spec.name).alias("feed"), "month", "staged_rows"))
     return parts[0].unionByName(parts[1])
+
+
+MONTH_CHECK_SQL = """
+WITH g AS (
+  SELECT line_no, line,
+         CASE WHEN regexp_matches(regexp_extract(path, '([^/]*)$', 1), '^trip_data_[0-9]+\\.csv$') THEN 'trip_data'
+              WHEN regexp_matches(regexp_extract(path, '([^/]*)$', 1), '^trip_fare_[0-9]+\\.csv$') THEN 'trip_fare' END AS feed,
+         TRY_CAST(regexp_extract(regexp_extract(path, '([^/]*)$', 1), '_([0-9]+)\\.csv$', 1) AS INTEGER) AS month
+  FROM feed_lines),
+h AS (
+  SELECT month, bool_or(feed = 'trip_data') AS has_trip_file, bool_or(feed = 'trip_fare') AS has_fare_file,
+         count(*) FILTER (WHERE feed = 'trip_data' AND line_no > 1 AND regexp_replace(line, '\\r$', '') <> '') AS trip_lines,
+         count(*) FILTER (WHERE feed = 'trip_fare' AND line_no > 1 AND regexp_replace(line, '\\r$', '') <> '') AS fare_lines
+  FROM g WHERE feed IS NOT NULL AND month IS NOT NULL GROUP BY month)
+SELECT month, has_trip_file, has_fare_file, trip_lines, fare_lines,
+       CASE WHEN has_trip_file AND has_fare_file THEN 'ok' WHEN has_trip_file THEN 'no_fare_file' ELSE 'fare_only' END AS status
+FROM h
+"""

@@ -57,6 +57,7 @@ CASES = [
     (profiles.implausible, profiles.IMPLAUSIBLE_SQL),
     (merging.monthly_job_audit, staging.REMOVED_ROWS_AUDIT_SQL),
     (feed_files.file_months, feed_files.FILE_MONTHS_SQL),
+    (feed_files.month_check, feed_files.MONTH_CHECK_SQL),
     (graphs.shifts_of_drivers, graphs.SHIFTS_OF_DRIVERS_SQL),
 ]
 
