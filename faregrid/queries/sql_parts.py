@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference SQL of several queries (DuckDB dialect)."""
+"""SQL fragments shared by the SQL statements of several queries' results (DuckDB dialect)."""
 
 TRIP_KEPT = (
     "medallion, hack_license, vendor_id, pickup_datetime, trip_time_in_secs, trip_distance, "

@@ -191,7 +191,7 @@ def test_restart_after_a_stop_at_any_write(spark, sf001, scratch, monkeypatch, w
 
     lines = spark.read.parquet(f"{sf001}/feed_lines.parquet")
     delivery = delivery_from_lines(lines)
-    reference = run_delivery(spark, delivery, os.path.join(scratch, "reference"))
+    uninterrupted = run_delivery(spark, delivery, os.path.join(scratch, "uninterrupted"))
 
     real_write = getattr(feed_run, writer)
     calls = {"n": 0}
@@ -210,5 +210,5 @@ def test_restart_after_a_stop_at_any_write(spark, sf001, scratch, monkeypatch, w
     monkeypatch.setattr(feed_run, writer, real_write)
     again = run_delivery(spark, delivery, target)
     for read in ("read_merged", "read_audit"):
-        a, b = getattr(reference, read)(spark), getattr(again, read)(spark)
+        a, b = getattr(uninterrupted, read)(spark), getattr(again, read)(spark)
         assert a.count() == b.count() and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
