@@ -40,21 +40,23 @@ def _files_by_month(files: Iterable[str]) -> dict[int, set[str]]:
     return out
 
 
-def write_months(df: DataFrame, root: str, months: Iterable[int] | None = None) -> None:
+def write_months(df: DataFrame, root: str, months: Iterable[int] | None = None, rebalance: bool = False) -> None:
     """Replace the given months of the month-partitioned table at ``root`` with ``df``'s rows.
 
     ``df`` must carry a ``month`` column and hold rows of the given months only.  A month in
     ``months`` for which ``df`` has no row ends up empty.  Other months are left in place.
 
-    Rows are rebalanced by month before writing, so each write task holds one month and a
-    month's files number about its size over the advisory partition size; adaptive execution
-    splits a large month over many tasks rather than writing it from one.
+    Each write task writes one file per month it holds rows of, so files are about the task's
+    size over the number of months.  ``rebalance=True`` adds a shuffle by month first (adaptive
+    execution splits a large month over many tasks), trading one more exchange of the rows for
+    files of the advisory partition size; it suits tables read far more often than written.
     """
     spark = df.sparkSession
     before = set(_table_files(spark, root))
+    if rebalance:
+        df = df.hint("rebalance", "month")
     (
-        df.hint("rebalance", "month")
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")
         .parquet(root)

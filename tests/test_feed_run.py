@@ -212,3 +212,20 @@ def test_restart_after_a_stop_at_any_write(spark, sf001, scratch, monkeypatch, w
     for read in ("read_merged", "read_audit"):
         a, b = getattr(uninterrupted, read)(spark), getattr(again, read)(spark)
         assert a.count() == b.count() and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+@pytest.mark.parametrize("rebalance", [False, True])
+def test_month_writes_replace_only_their_months(spark, sf001, scratch, rebalance):
+    from faregrid.operators.quality import prune
+    from faregrid.sources.parquet_months import read_months, write_months
+
+    staged = prune(spark.read.parquet(f"{sf001}/trip_data.parquet"), TRIP)
+    root = os.path.join(scratch, "t")
+    write_months(staged, root, rebalance=rebalance)
+    write_months(staged.where((F.col("month") == 2) & (F.col("trip_distance") > 1)), root, [2, 5], rebalance=rebalance)
+    got = read_months(spark, root, TRIP.staged_schema)
+    want = staged.where(~F.col("month").isin(2, 5)).unionByName(
+        staged.where((F.col("month") == 2) & (F.col("trip_distance") > 1))
+    )
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+    assert got.where(F.col("month") == 5).count() == 0
