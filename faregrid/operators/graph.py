@@ -4,8 +4,9 @@ Vehicles and drivers are the two node types of a bipartite graph; every trip lin
 to its driver.  A component is named by its smallest vehicle id.  The labels are found by
 alternating min-label propagation between the two sides, with a shortcut step that lets a
 vehicle adopt its label's own label, so chains collapse in few rounds.  Each round is a pair of
-joins and grouped minima over the distinct edges; labels are checkpointed to the shared
-checkpoint folder every round so the lineage stays short and a lost executor costs one round.
+joins and grouped minima over the distinct edges.  The edges and every round's labels are
+written as Parquet below the shared checkpoint root, so the lineage stays short, each round is
+computed once and a lost executor costs at most one round.
 """
 
 from __future__ import annotations
@@ -13,18 +14,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faregrid.sources.workspace import ensure_checkpoint_dir
+from faregrid.sources.workspace import materialize, new_run_dir
 
 
 def vehicle_driver_components(
-    trips: DataFrame, left: str = "medallion", right: str = "hack_license", max_rounds: int = 200
+    trips: DataFrame, left: str = "medallion", right: str = "hack_license", max_rounds: int = 200,
+    work_dir: str | None = None,
 ) -> DataFrame:
     spark = trips.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = trips.select(F.col(left).alias("v"), F.col(right).alias("d")).distinct().checkpoint()
-    labels = edges.select("v").distinct().select("v", F.col("v").alias("label")).checkpoint()
+    work = work_dir or new_run_dir(spark, "components")
+    edges = materialize(trips.select(F.col(left).alias("v"), F.col(right).alias("d")).distinct(), f"{work}/edges")
+    labels = materialize(edges.select("v").distinct().select("v", F.col("v").alias("label")), f"{work}/labels-0")
 
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         driver_labels = edges.join(labels, "v").groupBy("d").agg(F.min("label").alias("label"))
         from_drivers = edges.join(driver_labels, "d").groupBy("v").agg(F.min("label").alias("cand"))
         step = labels.join(from_drivers, "v", "left").select(
@@ -33,7 +35,7 @@ def vehicle_driver_components(
         hop = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.v"), "left").select(
             F.col("a.v").alias("v"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")
         )
-        new_labels = hop.checkpoint()
+        new_labels = materialize(hop, f"{work}/labels-{round_no}")
         changed = new_labels.join(labels.withColumnRenamed("label", "old"), "v").where(
             F.col("label") != F.col("old")
         ).limit(1).count()

@@ -17,16 +17,18 @@ from pyspark.sql import functions as F
 
 from faregrid.functions.slots import trunc_hour
 from faregrid.operators.prefix import chunked_running
-from faregrid.sources.workspace import ensure_checkpoint_dir
+from faregrid.sources.workspace import materialize, new_run_dir
 
 
-def driver_shifts(trips: DataFrame, gap_hours: int = 6, driver: str = "hack_license") -> DataFrame:
+def driver_shifts(
+    trips: DataFrame, gap_hours: int = 6, driver: str = "hack_license", work_dir: str | None = None
+) -> DataFrame:
     """One row per driver and shift.  The per-pickup points and the shift starts are each used by
-    several branches of the plan, so both are checkpointed to the shared checkpoint folder: the
-    trips are scanned once and the lineage stays short."""
-    ensure_checkpoint_dir(trips.sparkSession)
+    several branches of the plan, so both are written once below the shared checkpoint root and
+    read back: the trips are scanned once and the lineage stays short."""
+    work = work_dir or new_run_dir(trips.sparkSession, "shifts")
     secs = F.greatest(F.col("trip_time_in_secs"), F.lit(0))
-    points = (
+    points = materialize(
         trips.select(driver, "pickup_datetime", secs.alias("_secs"))
         .withColumn("_end", F.col("pickup_datetime") + F.make_dt_interval(secs=F.col("_secs")))
         .groupBy(driver, "pickup_datetime")
@@ -35,18 +37,16 @@ def driver_shifts(trips: DataFrame, gap_hours: int = 6, driver: str = "hack_lice
             F.count(F.lit(1)).alias("_trips"),
             F.sum(F.col("_secs").cast("bigint")).alias("_secs"),
         )
-        .withColumn("_chunk", trunc_hour("pickup_datetime"))
-        .checkpoint()
+        .withColumn("_chunk", trunc_hour("pickup_datetime")),
+        f"{work}/points",
     )
     with_prev = chunked_running(points, [driver], "_chunk", "pickup_datetime", "_end", "_prev_end", "max")
-    starts = with_prev.withColumn(
-        "_starts",
-        F.when(
-            F.col("_prev_end").isNull()
-            | (F.col("pickup_datetime") > F.col("_prev_end") + F.make_dt_interval(hours=F.lit(gap_hours))),
-            F.lit(1),
-        ).otherwise(F.lit(0)),
-    ).checkpoint()
+    new_shift = F.col("_prev_end").isNull() | (
+        F.col("pickup_datetime") > F.col("_prev_end") + F.make_dt_interval(hours=F.lit(gap_hours))
+    )
+    starts = materialize(
+        with_prev.withColumn("_starts", F.when(new_shift, F.lit(1)).otherwise(F.lit(0))), f"{work}/starts"
+    )
     numbered = chunked_running(
         starts, [driver], "_chunk", "pickup_datetime", "_starts", "shift_no", "sum", inclusive=True
     )

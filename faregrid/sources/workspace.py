@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,3 +33,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder for one run's tables below the shared root."""
     return f"{shared_root(spark)}/faregrid/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once as Parquet at ``path`` (below the shared root) and return it read back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the rows once (a checkpoint
+    of an uncached frame computes it twice) and stores them columnar, so later steps read only
+    the columns they use.  Lost executors cost nothing: the files are on shared storage."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
