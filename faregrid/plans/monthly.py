@@ -22,7 +22,7 @@ from faregrid.functions.slots import DEFAULT_SLOT_CUTS
 from faregrid.operators.merge import join_trip_fare
 from faregrid.operators.quality import clean_fares, clean_trips, null_audit
 from faregrid.sources.parquet_months import read_audit, read_months, write_audit, write_months
-from faregrid.sources.workspace import ensure_checkpoint_dir
+from faregrid.sources.workspace import materialize
 
 
 def merge_feeds(trips: DataFrame, fares: DataFrame, cuts=DEFAULT_SLOT_CUTS) -> DataFrame:
@@ -66,11 +66,11 @@ def run_monthly(
     """Run the monthly job over every month in the typed feeds and write merged table and audit.
 
     The audit is computed first: it has a row for every feed and month present, so it also
-    names the months the merged table must replace.  It is checkpointed (two rows per month)
-    so that list and the audit written last come from one pass over the feeds."""
+    names the months the merged table must replace.  It is written once to a work folder of the
+    run (two rows per month), so that list and the audit table written last come from one pass
+    over the feeds."""
     out = RunOutput(out_root)
-    ensure_checkpoint_dir(spark)
-    audit = null_audit(trips, fares).checkpoint(eager=True)
+    audit = materialize(null_audit(trips, fares), f"{out_root}/_work/audit")
     months = sorted({int(r.file_number) for r in audit.select("file_number").collect()})
     write_months(merge_feeds(trips, fares, cuts), out.merged, months)
     write_audit(audit, out.audit)

@@ -26,7 +26,7 @@ from faregrid.sources.csv_feeds import (
 )
 from faregrid.sources.parquet_months import append_audit, read_audit, read_month, read_months, write_months
 from faregrid.sources.tables import read_fares, read_feed_lines, read_trips
-from faregrid.sources.workspace import ensure_checkpoint_dir, new_run_dir
+from faregrid.sources.workspace import materialize, new_run_dir
 
 
 def scanned_trip_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,9 +169,9 @@ def single_month_scan(spark: SparkSession, tables_dir: str, month: int = 7) -> D
 def appended_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reset the audit table, then append each month's trip row and fare row in ascending month
     order; return the table read back."""
-    ensure_checkpoint_dir(spark)
-    path = f"{new_run_dir(spark, 'audit')}/audit"
-    audit = null_audit(read_trips(spark, tables_dir), read_fares(spark, tables_dir)).checkpoint(eager=True)
+    run_dir = new_run_dir(spark, "audit")
+    path = f"{run_dir}/audit"
+    audit = materialize(null_audit(read_trips(spark, tables_dir), read_fares(spark, tables_dir)), f"{run_dir}/rows")
     spark.createDataFrame([], AUDIT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
     months = sorted({int(r.file_number) for r in audit.select("file_number").distinct().collect()})
     for m in months:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from faregrid.sources.workspace import ensure_checkpoint_dir
+from faregrid.sources.workspace import materialize, new_run_dir
 
 _MONTH_DIR = re.compile(r"/month=(-?\d+)/")
 
@@ -117,11 +117,11 @@ def read_audit(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 def replace_audit_months(spark: SparkSession, audit: DataFrame, path: str, months: Iterable[int], schema: T.StructType) -> None:
     """Replace the audit rows of the given months, keeping the others, without duplicates.
 
-    The kept rows are read from the table being replaced, so the union is checkpointed to the
-    shared checkpoint folder first; the write then no longer depends on the files it removes.
+    The kept rows are read from the table being replaced, so the union is first written to a new
+    folder below the shared checkpoint root; the final write then no longer depends on the
+    files it removes.
     """
-    ensure_checkpoint_dir(spark)
     wanted = [str(m) for m in months]
     kept = read_audit(spark, path, schema).where(~F.col("file_number").isin(wanted))
-    merged = kept.unionByName(audit.select(*schema.fieldNames())).checkpoint(eager=True)
-    write_audit(merged, path)
+    union = kept.unionByName(audit.select(*schema.fieldNames()))
+    write_audit(materialize(union, f"{new_run_dir(spark, 'audit-rewrite')}/audit"), path)
