@@ -210,3 +210,17 @@ SELECT month, has_trip_file, has_fare_file, trip_lines, fare_lines,
        CASE WHEN has_trip_file AND has_fare_file THEN 'ok' WHEN has_trip_file THEN 'no_fare_file' ELSE 'fare_only' END AS status
 FROM h
 """
+
+
+MONTH_OVERWRITE_SQL = """
+SELECT medallion, hack_license, vendor_id, pickup_datetime, trip_time_in_secs, trip_distance,
+       pickup_longitude, pickup_latitude, month
+FROM trip_data
+WHERE month NOT IN (2, 5) OR (month = 2 AND trip_distance > 1 AND NOT isnan(trip_distance))
+"""
+
+SINGLE_MONTH_SCAN_SQL = """
+SELECT medallion, hack_license, vendor_id, pickup_datetime, trip_time_in_secs, trip_distance,
+       pickup_longitude, pickup_latitude, month
+FROM trip_data WHERE month = 7
+"""

@@ -150,3 +150,10 @@ def slot_fare_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sampled_clean_trips(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible one-percent Bernoulli sample of clean trips."""
     return profiles.bernoulli_sample(quality.clean_trips(read_trips(spark, tables_dir)), fraction, seed)
+
+
+HEAVY_HITTER_VEHICLES_SQL = """
+WITH c AS (SELECT month, medallion, count(*) AS est_rows FROM trip_data WHERE medallion IS NOT NULL GROUP BY ALL),
+     t AS (SELECT month, count(*) AS n FROM trip_data WHERE medallion IS NOT NULL GROUP BY month)
+SELECT c.month, c.medallion, c.est_rows FROM c JOIN t USING (month) WHERE c.est_rows >= 0.02 * t.n
+"""

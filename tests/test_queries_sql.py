@@ -58,6 +58,10 @@ CASES = [
     (merging.monthly_job_audit, staging.REMOVED_ROWS_AUDIT_SQL),
     (feed_files.file_months, feed_files.FILE_MONTHS_SQL),
     (feed_files.month_check, feed_files.MONTH_CHECK_SQL),
+    (feed_files.month_overwrite, feed_files.MONTH_OVERWRITE_SQL),
+    (feed_files.single_month_scan, feed_files.SINGLE_MONTH_SCAN_SQL),
+    (feed_files.appended_audit, staging.REMOVED_ROWS_AUDIT_SQL),
+    (profiles.heavy_hitter_vehicles, profiles.HEAVY_HITTER_VEHICLES_SQL),
     (graphs.shifts_of_drivers, graphs.SHIFTS_OF_DRIVERS_SQL),
 ]
 
