@@ -30,16 +30,16 @@ def vehicle_driver_components(
         driver_labels = edges.join(labels, "v").groupBy("d").agg(F.min("label").alias("label"))
         from_drivers = edges.join(driver_labels, "d").groupBy("v").agg(F.min("label").alias("cand"))
         step = labels.join(from_drivers, "v", "left").select(
-            "v", F.least("label", F.coalesce("cand", "label")).alias("label")
+            "v", F.col("label").alias("_old"), F.least("label", F.coalesce("cand", "label")).alias("label")
         )
-        hop = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.v"), "left").select(
-            F.col("a.v").alias("v"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")
+        shortcut = F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
+        hop = step.alias("a").join(step.select("v", "label").alias("b"), F.col("a.label") == F.col("b.v"), "left").select(
+            F.col("a.v").alias("v"), shortcut.alias("label"), (shortcut != F.col("a._old")).alias("changed")
         )
+        # The change flag is stored with the labels, so the convergence test is a filtered scan.
         new_labels = materialize(hop, f"{work}/labels-{round_no}")
-        changed = new_labels.join(labels.withColumnRenamed("label", "old"), "v").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new_labels
+        changed = new_labels.where(F.col("changed")).limit(1).count()
+        labels = new_labels.select("v", "label")
         if changed == 0:
             break
     else:
