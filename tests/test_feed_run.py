@@ -229,3 +229,19 @@ def test_month_writes_replace_only_their_months(spark, sf001, scratch, rebalance
     )
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
     assert got.where(F.col("month") == 5).count() == 0
+
+
+def test_command_line_runs_the_job(golden, scratch):
+    import subprocess
+    import sys
+
+    target = os.path.join(scratch, "cli-out")
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=repo + os.pathsep + os.environ.get("PYTHONPATH", ""))
+    done = subprocess.run(
+        [sys.executable, "-m", "faregrid", "--source", golden, "--target", target],
+        capture_output=True, text=True, timeout=600, env=env,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert os.path.isdir(os.path.join(target, "merged", "month=1"))
+    assert os.path.isdir(os.path.join(target, "audit"))
