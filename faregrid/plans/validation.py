@@ -23,16 +23,23 @@ QUARANTINE_COLUMNS = ("path", "line_no", "feed", "month", "reason", "fields")
 
 
 def checked_feed_lines(lines: DataFrame, spec) -> DataFrame:
-    """Data lines of one feed with ``reason`` (null when fine), ``fields`` and the typed row."""
+    """Data lines of one feed with ``reason`` (null when fine), ``fields`` and the typed row.
+
+    Both parses of a line (as text and as typed values) are bound once as the element of a
+    one-item array, and every field check reads that element; written as separate columns,
+    the optimizer would copy each parse into every check that reads it."""
     parsed = feed_data_lines(lines, spec).select(
         "path", "line_no", "month",
         field_count(F.col("text")).alias("fields"),
-        raw_fields(F.col("text"), spec).alias("_raw"),
-        typed_fields(F.col("text"), spec).alias("typed"),
+        F.struct(raw_fields(F.col("text"), spec).alias("raw"), typed_fields(F.col("text"), spec).alias("typed"))
+        .alias("_parses"),
     )
+    reason = F.transform(
+        F.array("_parses"), lambda p: line_problem(F.col("fields"), p["raw"], p["typed"], spec)
+    )[0]
     return parsed.select(
-        "path", "line_no", F.lit(spec.name).alias("feed"), "month", "fields", "typed",
-        line_problem(F.col("fields"), F.col("_raw"), F.col("typed"), spec).alias("reason"),
+        "path", "line_no", F.lit(spec.name).alias("feed"), "month", "fields",
+        F.col("_parses.typed").alias("typed"), reason.alias("reason"),
     )
 
 
