@@ -81,3 +81,24 @@ def test_forecast_covers_the_next_week(spark, sf001):
     last = staging.complete_trips(spark, sf001).agg(F.max(F.col("pickup_datetime").cast("date"))).first()[0]
     assert {r.forecast_date for r in out} == {last + dt.timedelta(days=i) for i in range(1, 8)}
     assert all(r.predicted_trips >= 0 for r in out)
+
+
+def test_forecast_beats_a_flat_forecast_on_a_held_out_week(spark, data_dir):
+    tables = f"{data_dir}/sf0.1"
+    clean = staging.complete_trips(spark, tables)
+    last = clean.agg(F.max(F.col("pickup_datetime").cast("date"))).first()[0]
+    cut = last - dt.timedelta(days=7)
+    train = clean.where(F.col("pickup_datetime").cast("date") <= F.lit(cut))
+    held = clean.where(F.col("pickup_datetime").cast("date") > F.lit(cut))
+    predicted = {(r.forecast_date, r.pickup_time): r.predicted_trips for r in scores.slot_demand_forecast(train).collect()}
+    actual = {}
+    for r in held.groupBy(F.col("pickup_datetime").cast("date").alias("d"), "pickup_time").count().collect():
+        actual[(r.d, r.pickup_time)] = r["count"]
+    days = {cut + dt.timedelta(days=i) for i in range(1, 8)}
+    assert {k[0] for k in predicted} == days
+    slots = {k[1] for k in predicted}
+    flat = sum(actual.values()) / (len(days) * len(slots))
+    # The flat forecast is given the held-out mean itself, an advantage the model does not have.
+    mae = sum(abs(predicted[k] - actual.get(k, 0)) for k in predicted) / len(predicted)
+    mae_flat = sum(abs(flat - actual.get(k, 0)) for k in predicted) / len(predicted)
+    assert mae < mae_flat
