@@ -100,3 +100,10 @@ def test_running_audit_settles_to_batch_audit(spark, sf001, scratch):
     got = jobs.running_null_audit(stream_folder(spark, t_in, TRIP.table_schema, 1), stream_folder(spark, f_in, schema_f, 1), out)
     want = null_audit(spark.read.parquet(f"{sf001}/trip_data.parquet"), spark.read.parquet(f"{sf001}/trip_fare.parquet"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_running_counts_of_an_empty_stream_are_empty(spark, scratch):
+    empty = os.path.join(scratch, "empty")
+    os.makedirs(empty)
+    got = jobs.running_slot_counts(stream_folder(spark, empty, TRIP.table_schema, 1), os.path.join(scratch, "s"))
+    assert got.count() == 0 and got.columns == ["month", "pickup_time", "trips"]
