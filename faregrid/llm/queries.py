@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregrid.llm import simhash, token_counts, token_files
+from faregrid.llm import decontamination, language, mixing, quality, simhash, token_counts, token_files
+from faregrid.llm.line_index import LineIndex
 from faregrid.llm.words import read_definition
 from faregrid.sources.tables import read_table
 from faregrid.sources.workspace import new_run_dir
@@ -16,6 +17,8 @@ from faregrid.sources.workspace import new_run_dir
 SHINGLE_WORDS, MAX_BITS = 3, 3
 #: The id that ends each document in a token file, and the longest document that trains at once.
 END_ID, TOKEN_LIMIT = 2, 2048
+#: Passes over the smallest source when sources are mixed.
+MAX_REPEATS = 2.0
 
 
 def tokenizer_definition(folder: str | None = None) -> str:
@@ -39,3 +42,33 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it is over the length limit."""
     counts = token_counts.count_tokens(read_table(spark, tables_dir, "documents"), tokenizer_definition())
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every text, learnt from three quarters of the labelled documents."""
+    docs = read_table(spark, tables_dir, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    model = language.fit_language_model(docs.where(~F.col("held_out")))
+    return language.predict_language(docs.select("doc_id", "text", "held_out"), model).drop("text")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order in which documents are read so that sources have their target weights."""
+    return mixing.mix_sources(read_table(spark, tables_dir, "documents"), max_repeats=MAX_REPEATS)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Base figures of every document and the verdict of the quality rules."""
+    return quality.judge(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain benchmark items, with the items."""
+    return decontamination.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index the lines of all documents and digest each text without the lines that another one has first."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    index = LineIndex.create(spark, new_run_dir(spark, "line-index"), docs.count())
+    index.insert(docs)
+    return index.clean(docs).select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
