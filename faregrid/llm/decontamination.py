@@ -46,7 +46,7 @@ class Items:
         self.width, self.least = least_match, least_coverage
         self.ids: dict[bytes, int] = {}
         words = [[self.ids.setdefault(w, len(self.ids) + 1) for b in word_blocks(t.encode().translate(_PLAIN)) for w in b] for t in texts]
-        self.sizes = np.array([len(w) for w in words])
+        self.sizes = np.array([len(w) for w in words], int)
         self.starts = np.cumsum(self.sizes) - self.sizes
         flat = np.array([i for w in words for i in w], np.uint64)
         owner = np.repeat(np.arange(len(words)), self.sizes)

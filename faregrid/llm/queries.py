@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregrid.llm import decontamination, language, mixing, quality, simhash, token_counts, token_files
+from faregrid.llm import decontamination, language, licences, mixing, pseudonyms, quality, simhash, token_counts, token_files
 from faregrid.llm.line_index import LineIndex
 from faregrid.llm.words import read_definition
 from faregrid.sources.tables import read_table
@@ -72,3 +73,18 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     index = LineIndex.create(spark, new_run_dir(spark, "line-index"), docs.count())
     index.insert(docs)
     return index.clean(docs).select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def documents_with_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every text with its personal data replaced by pseudonyms.
+
+    The setting ``faregrid.pseudonymKey`` keeps pseudonyms equal from run to run; without it each run has a
+    key of its own, which links values within the run only."""
+    key = spark.conf.get("faregrid.pseudonymKey", None)
+    return pseudonyms.pseudonymize_documents(read_table(spark, tables_dir, "documents"), key.encode() if key else secrets.token_bytes(32))
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in all documents, by line and licence family."""
+    docs = read_table(spark, tables_dir, "documents")
+    return licences.find_licences(docs, licences.fit_licence_model(docs))
