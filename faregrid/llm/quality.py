@@ -81,11 +81,14 @@ def with_base_figures(docs: DataFrame) -> DataFrame:
         "base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
 
 
-def order_rules(figures: DataFrame, rules: dict[str, Column], sample_docs: int = 2000) -> list[str]:
+def order_rules(docs: DataFrame, rules: dict[str, Column], sample_docs: int = 2000) -> list[str]:
     """Names of the rules by documents rejected per second, measured on about ``sample_docs`` documents."""
-    share = min(1.0, sample_docs / max(1, figures.select("doc_id").count()))
-    drawn = figures.where(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    sample = materialize(drawn.where(~F.col("base_failed")), new_run_dir(figures.sparkSession, "quality-sample"))
+    share = min(1.0, sample_docs / max(1, docs.count()))
+    drawn = docs.where(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    work = new_run_dir(docs.sparkSession, "quality-sample")
+    # Written first, so that figures are computed for the sample only.
+    figures = with_base_figures(materialize(drawn.select("doc_id", "text"), f"{work}/texts"))
+    sample = materialize(figures, f"{work}/figures").where(~F.col("base_failed"))
     sample.agg(*(F.count_if(rule) for rule in rules.values())).collect()  # compiles and warms up
     worth = {}
     for name, rule in rules.items():
@@ -103,6 +106,6 @@ def judge(docs: DataFrame, rules: dict[str, Column] | None = None) -> DataFrame:
     rules = default_rules() if rules is None else rules
     figures = with_base_figures(docs.select("doc_id", "text"))
     kept = ~F.col("base_failed")
-    for name in order_rules(figures, rules):
+    for name in order_rules(docs, rules):
         kept = kept & ~F.coalesce(rules[name], F.lit(True))  # AND stops at the first rule that fails
     return figures.withColumn("kept", kept).drop("text")
