@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from faregrid.llm.cuckoo import CuckooFilter
 from faregrid.llm.text import BLANKS
+from faregrid.sources.workspace import materialize, new_run_dir
 
 _KEY = ["shard", "high", "low"]
 
@@ -132,8 +133,11 @@ class LineIndex:
     def repeated_lines(self) -> DataFrame:
         """(shard, high, low, doc_id) for each line that another document with a smaller doc_id holds."""
         step = self._step()
+        # Both are written, so that the join can split a line that very many documents hold.
+        work = new_run_dir(self.spark, "repeated-lines")
         held = self._held(self._read("shared", step).select(*_KEY).distinct(), step).select(*_KEY, "doc_id")
-        first = held.groupBy(*_KEY).agg(F.min("doc_id").alias("first_id"))
+        held = materialize(held, f"{work}/held")
+        first = materialize(held.groupBy(*_KEY).agg(F.min("doc_id").alias("first_id")), f"{work}/first")
         return held.join(first, _KEY).where("doc_id > first_id").drop("first_id")
 
     def clean(self, docs: DataFrame) -> DataFrame:
