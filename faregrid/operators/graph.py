@@ -1,12 +1,7 @@
 """Connected groups of vehicles and drivers that share trips.
 
 Vehicles and drivers are the two node types of a bipartite graph; every trip links its vehicle
-to its driver.  A component is named by its smallest vehicle id.  The labels are found by
-alternating min-label propagation between the two sides, with a shortcut step that lets a
-vehicle adopt its label's own label, so chains collapse in few rounds.  Each round is a pair of
-joins and grouped minima over the distinct edges.  The edges and every round's labels are
-written as Parquet below the shared checkpoint root, so the lineage stays short, each round is
-computed once and a lost executor costs at most one round.
+to its driver.  A component is named by its smallest vehicle id.
 """
 
 from __future__ import annotations
@@ -14,40 +9,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faregrid.operators.components import connected_components
 from faregrid.sources.workspace import materialize, new_run_dir
 
 
 def vehicle_driver_components(
-    trips: DataFrame, left: str = "medallion", right: str = "hack_license", max_rounds: int = 200,
-    work_dir: str | None = None,
+    trips: DataFrame, left: str = "medallion", right: str = "hack_license", work_dir: str | None = None
 ) -> DataFrame:
-    spark = trips.sparkSession
-    work = work_dir or new_run_dir(spark, "components")
-    edges = materialize(trips.select(F.col(left).alias("v"), F.col(right).alias("d")).distinct(), f"{work}/edges")
-    labels = materialize(edges.select("v").distinct().select("v", F.col("v").alias("label")), f"{work}/labels-0")
-
-    for round_no in range(1, max_rounds + 1):
-        driver_labels = edges.join(labels, "v").groupBy("d").agg(F.min("label").alias("label"))
-        from_drivers = edges.join(driver_labels, "d").groupBy("v").agg(F.min("label").alias("cand"))
-        step = labels.join(from_drivers, "v", "left").select(
-            "v", F.col("label").alias("_old"), F.least("label", F.coalesce("cand", "label")).alias("label")
-        )
-        shortcut = F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-        hop = step.alias("a").join(step.select("v", "label").alias("b"), F.col("a.label") == F.col("b.v"), "left").select(
-            F.col("a.v").alias("v"), shortcut.alias("label"), (shortcut != F.col("a._old")).alias("changed")
-        )
-        # The change flag is stored with the labels, so the convergence test is a filtered scan.
-        new_labels = materialize(hop, f"{work}/labels-{round_no}")
-        changed = new_labels.where(F.col("changed")).limit(1).count()
-        labels = new_labels.select("v", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-
-    driver_labels = edges.join(labels, "v").groupBy("d").agg(F.min("label").alias("label"))
-    nodes = labels.select(F.lit(left).alias("node_type"), F.col("v").alias("node_id"), F.col("label").alias("component")).unionByName(
-        driver_labels.select(F.lit(right).alias("node_type"), F.col("d").alias("node_id"), F.col("label").alias("component"))
+    """(node_type, node_id, component, component_size) for every vehicle and driver."""
+    work = work_dir or new_run_dir(trips.sparkSession, "vehicle-driver")
+    # The mark in front keeps the types apart and puts vehicles before drivers.
+    edges = materialize(trips.select(F.concat(F.lit("0"), left).alias("v"), F.concat(F.lit("1"), right).alias("d")).distinct(), f"{work}/edges")
+    labels = connected_components(edges, "v", "d", f"{work}/rounds")
+    nodes = edges.select(F.explode(F.array("v", "d")).alias("node")).distinct().join(labels, "node", "left")
+    nodes = materialize(nodes.select("node", F.coalesce("component", "node").alias("component")), f"{work}/nodes")
+    # Written too, so that the join can split a component that holds a large share of all nodes.
+    sizes = materialize(nodes.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")), f"{work}/sizes")
+    return nodes.join(sizes, "component").select(
+        F.when(F.col("node").startswith("0"), left).otherwise(right).alias("node_type"),
+        F.substring("node", 2, 1_000_000).alias("node_id"), F.substring("component", 2, 1_000_000).alias("component"), "component_size",
     )
-    sizes = nodes.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return nodes.join(sizes, "component").select("node_type", "node_id", "component", "component_size")

@@ -13,10 +13,13 @@ over many join keys.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faregrid.feeds import FARE_MEASURES, JOIN_KEYS, TRIP_KEYS
+from faregrid.operators.profiles import canonical
 
 
 def join_trip_fare(trips: DataFrame, fares: DataFrame) -> DataFrame:
@@ -32,6 +35,37 @@ def unmatched(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.join(right.select(*JOIN_KEYS), list(JOIN_KEYS), "left_anti").select(*left.columns)
 
 
+def late_fares(clean_trips: DataFrame, clean_fares: DataFrame) -> DataFrame:
+    """Fares without a trip of equal key whose pickup is one second off a trip's, with the number of trips
+    one second before and after.  Each trip key is moved by one second either way, so this is a join on
+    equality."""
+    second = F.expr("INTERVAL 1 SECOND")
+    off = lambda step, before, after: F.struct((F.col("pickup_datetime") + step).alias("pickup_datetime"), before.alias("trips_before"), after.alias("trips_after"))
+    keys, none = [k for k in JOIN_KEYS if k != "pickup_datetime"], F.lit(0).cast("long")
+    moved = key_counts(clean_trips, "n").select(*keys, F.explode(F.array(off(second, F.col("n"), none), off(-second, none, F.col("n")))).alias("m"))
+    near = moved.select(*keys, "m.*").groupBy(*JOIN_KEYS).agg(F.sum("trips_before").alias("trips_before"), F.sum("trips_after").alias("trips_after"))
+    return unmatched(clean_fares, clean_trips).join(near, list(JOIN_KEYS)).select(*clean_fares.columns, "trips_before", "trips_after")
+
+
+def recovered_merge(clean_trips: DataFrame, clean_fares: DataFrame) -> DataFrame:
+    """The merged rows, and pairs of unmatched trips and fares whose key texts are equal in canonical form and
+    whose pickups are at most one second apart, in any months.
+
+    ``fare_month``, ``text_differs`` and ``fare_delay_secs`` say what kept a pair from matching.  A fare is
+    filed under each of the three pickup times it may belong to, so this too is a join on equality."""
+    texts = [k for k in TRIP_KEYS if k != "pickup_datetime"]
+    exact = join_trip_fare(clean_trips, clean_fares).withColumns(
+        {"fare_month": F.col("month"), "text_differs": F.lit(False), "fare_delay_secs": F.lit(0)})
+    trips = unmatched(clean_trips, clean_fares).withColumns({f"_{k}": canonical(F.col(k)) for k in texts} | {"_at": F.col("pickup_datetime")})
+    fares = unmatched(clean_fares, clean_trips).select(
+        *(canonical(F.col(k)).alias(f"_{k}") for k in texts), *(F.col(k).alias(f"_fare_{k}") for k in texts), *FARE_MEASURES,
+        "pickup_datetime", F.col("month").alias("fare_month"), F.explode(F.array(*map(F.lit, (-1, 0, 1)))).alias("fare_delay_secs"),
+    ).withColumn("_at", F.col("pickup_datetime") - F.make_dt_interval(secs=F.col("fare_delay_secs"))).drop("pickup_datetime")
+    differs = reduce(lambda a, b: a | b, (F.col(k) != F.col(f"_fare_{k}") for k in texts))
+    pairs = trips.join(fares, [*(f"_{k}" for k in texts), "_at"]).withColumn("text_differs", differs)
+    return exact.unionByName(pairs.select(exact.columns))
+
+
 def key_counts(df: DataFrame, name: str) -> DataFrame:
     return df.groupBy(*JOIN_KEYS).agg(F.count(F.lit(1)).alias(name))
 

@@ -50,11 +50,13 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
     return long.select(F.lit(table_name).alias("table_name"), "month", "column_name", "row_count", "nulls")
 
 
+def canonical(text: Column) -> Column:
+    """Key text without surrounding white space and in upper case."""
+    return F.upper(strip_space(text))
+
+
 def key_text_variants(df: DataFrame, table_name: str, columns=KEY_TEXT_COLUMNS) -> DataFrame:
     """Raw key values that differ from their trimmed, upper-cased form, with their row counts."""
-    def canonical(c: Column) -> Column:
-        return F.upper(strip_space(c))
-
     differs = reduce(lambda a, b: a | b, (F.col(c) != canonical(F.col(c)) for c in columns))
     pairs = F.explode(
         F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")) for c in columns))
@@ -162,7 +164,10 @@ def fare_quantiles(merged: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def bernoulli_sample(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Keep each row independently with probability ``fraction``; same seed and input layout give
-    the same rows."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+def bernoulli_sample(scan: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Keep each row of a Parquet scan independently with probability ``fraction``.
+
+    A row's draw depends on the seed, its file and its place in the file, so the same files and seed give
+    the same rows however the scan is split."""
+    draw = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return scan.where(F.pmod(draw, F.lit(1_000_000_000)) < round(fraction * 1_000_000_000)).select(scan.columns)

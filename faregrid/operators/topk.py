@@ -2,11 +2,11 @@
 
 ``rank <= k`` needs every member of a group in one window partition when done directly, which
 puts a large group (a month's vehicles at scale) into a single task.  Here the members are
-first spread over ``buckets`` sub-groups by a hash of their id; each bucket keeps its own
+first ranked within the part of them that one task holds; each part keeps its own
 ``rank <= k`` (ties included), and only those candidates meet in the final per-group window.
 
 This is exact: a member whose group rank is at most ``k`` has at most ``k - 1`` members strictly
-above it, so its rank inside its bucket is at most ``k`` too; and every member strictly above a
+above it, so its rank inside its part is at most ``k`` too; and every member strictly above a
 kept candidate is itself a candidate, so ranks among candidates equal ranks in the group.
 """
 
@@ -25,14 +25,12 @@ def top_k_with_ties(
     value_col: str,
     k: int,
     rank_col: str = "rank",
-    buckets: int = 64,
 ) -> DataFrame:
     """Rows of ``df`` (one per group and id) whose rank by descending ``value_col`` is at most
     ``k``, where rank is 1 plus the number of rows of the group with a strictly greater value."""
     order = F.col(value_col).desc()
-    bucket = F.pmod(F.xxhash64(F.col(id_col)), F.lit(buckets))
     local = (
-        df.withColumn("_bucket", bucket)
+        df.withColumn("_bucket", F.spark_partition_id())
         .withColumn("_local_rank", F.rank().over(Window.partitionBy(*group_cols, "_bucket").orderBy(order)))
         .where(F.col("_local_rank") <= k)
         .drop("_bucket", "_local_rank")

@@ -44,6 +44,16 @@ def test_components_match_union_find_on_a_chain(spark):
     assert got == union_find_components(edges)
 
 
+def test_chain_of_a_thousand_vehicles_settles_in_few_rounds(spark, monkeypatch):
+    from faregrid.operators import components
+
+    rounds, real = [], components._fingerprint
+    monkeypatch.setattr(components, "_fingerprint", lambda edges: rounds.append(1) or real(edges))
+    edges = [(f"v{i * 7919 % 1000:03}", f"d{i}") for i in range(1000)] + [(f"v{(i + 1) * 7919 % 1000:03}", f"d{i}") for i in range(999)]
+    out = vehicle_driver_components(spark.createDataFrame(edges, "medallion string, hack_license string"))
+    assert {(r.component, r.component_size) for r in out.collect()} == {("v000", 2000)} and len(rounds) < 25
+
+
 def test_components_on_stored_trips(spark, sf001):
     edges = [(r.medallion, r.hack_license) for r in staging.complete_trips(spark, sf001).collect()]
     got = {(r.node_type, r.node_id): (r.component, r.component_size)

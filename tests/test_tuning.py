@@ -1,10 +1,14 @@
-from faregrid.tuning import MIB, cluster_settings, shuffle_partitions_for
+from faregrid.tuning import LEAST_BLOCK_BYTES, MIB, cluster_settings, shuffle_partitions_for
 
 
 def test_partitions_scale_with_input():
     assert shuffle_partitions_for(10 * MIB) == 200
-    assert shuffle_partitions_for(100 * 1024**4) == 409600
-    assert cluster_settings(100 * 1024**4)["spark.sql.shuffle.partitions"] == "409600"
+    hundred_tib = 100 * 1024**4
+    settings = cluster_settings(hundred_tib)
+    splits = hundred_tib / int(settings["spark.sql.files.maxPartitionBytes"])
+    blocks = splits * int(settings["spark.sql.shuffle.partitions"])
+    assert hundred_tib / blocks > 0.99 * LEAST_BLOCK_BYTES
+    assert int(settings["spark.sql.files.maxPartitionBytes"]) < 1100 * MIB
 
 
 def test_settings_apply_to_a_session(spark):
