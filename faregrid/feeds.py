@@ -19,6 +19,11 @@ JOIN_KEYS = ("month", *TRIP_KEYS)
 # Column counted by the removed-rows audit: rows with a null medallion are in neither count.
 AUDIT_COUNT_COLUMN = "medallion"
 
+# How every reader of delivered lines parses them: a quote inside a quoted field is doubled, a time is
+# complete or a bare date, and fields beyond the schema never stop a scan.
+MOST_FIELDS = 1_000_000
+CSV_OPTIONS = {"sep": ",", "escape": '"', "timestampNTZFormat": "yyyy-MM-dd[ HH:mm:ss]", "maxColumns": str(MOST_FIELDS)}
+
 
 @dataclass(frozen=True)
 class FeedSpec:

@@ -2,73 +2,55 @@
 
 Writes replace only the months they are asked to replace.  Spark's dynamic partition overwrite
 replaces exactly the partitions that receive rows and leaves a month whose new result is empty
-untouched, so such months are emptied explicitly: a month directory that still holds only files
-from before the write is overwritten with an empty frame.  Reruns are idempotent.
+untouched.  Which months received rows is counted during the write; the others are then written as
+partitions without rows, so an empty month is replaced too and differs from a missing one.  Reruns
+are idempotent.
 """
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
-from faregrid.sources.workspace import materialize, new_run_dir
+from faregrid.sources.workspace import materialize, new_run_dir, unless_missing
 
-_MONTH_DIR = re.compile(r"/month=(-?\d+)/")
 
-
-def _table_files(spark: SparkSession, root: str) -> list[str]:
-    """Data files of a month-partitioned table, from the listing Spark makes when planning a
-    scan; a fixed schema avoids reading any footer."""
-    try:
-        return spark.read.schema("month int").parquet(root).inputFiles()
-    except AnalysisException:
-        return []
-
-
-def _files_by_month(files: Iterable[str]) -> dict[int, set[str]]:
-    out: dict[int, set[str]] = defaultdict(set)
-    for f in files:
-        m = _MONTH_DIR.search(f)
-        if m:
-            out[int(m.group(1))].add(f)
-    return out
-
-
-def write_months(df: DataFrame, root: str, months: Iterable[int] | None = None, rebalance: bool = False) -> None:
+def write_months(df: DataFrame, root: str, months: Iterable[int] | None = None) -> None:
     """Replace the given months of the month-partitioned table at ``root`` with ``df``'s rows.
 
     ``df`` must carry a ``month`` column and hold rows of the given months only.  A month in
-    ``months`` for which ``df`` has no row ends up empty.  Other months are left in place.
+    ``months`` for which ``df`` has no row ends up as an empty partition.  Other months are left in place.
 
-    Each write task writes one file per month it holds rows of, so files are about the task's
-    size over the number of months.  ``rebalance=True`` adds a shuffle by month first (adaptive
-    execution splits a large month over many tasks), trading one more exchange of the rows for
-    files of the advisory partition size; it suits tables read far more often than written.
-    """
-    spark = df.sparkSession
-    before = set(_table_files(spark, root))
-    if rebalance:
-        df = df.hint("rebalance", "month")
+    Rows are brought together by month first, and adaptive execution splits a large month over many
+    tasks, so files have the advisory partition size however many tasks made the rows."""
+    spark, written = df.sparkSession, Observation()
     (
-        df.write.mode("overwrite")
+        df.observe(written, F.collect_set("month").alias("months"))
+        .hint("rebalance", "month")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")
         .parquet(root)
     )
     if months is None:
         return
-    after = _files_by_month(_table_files(spark, root))
     data_schema = T.StructType([f for f in df.schema.fields if f.name != "month"])
-    for m in sorted(set(months)):
-        files = after.get(m, set())
-        if files and files <= before:
-            empty_month(spark, root, m, data_schema)
+    for m in sorted(set(months) - _observed_months(written)):
+        empty_month(spark, root, m, data_schema)
+
+
+def _observed_months(written: Observation) -> set[int]:
+    try:
+        return set(written.get["months"])
+    except Py4JJavaError as e:
+        # Spark leaves the observation out of a plan that it finds to be empty; there is no row to return then.
+        if "assertion failed" not in str(e.java_exception):
+            raise
+        return set()
 
 
 def empty_month(spark: SparkSession, root: str, month: int, data_schema: T.StructType) -> None:
@@ -81,15 +63,17 @@ def empty_month(spark: SparkSession, root: str, month: int, data_schema: T.Struc
 def read_months(spark: SparkSession, root: str, schema: T.StructType, months: Iterable[int] | None = None) -> DataFrame:
     """Read a month-partitioned table against its schema; a month filter prunes partitions, so
     only the requested months' files are listed for reading.  A missing table reads as empty."""
-    try:
-        df = spark.read.schema(schema).parquet(root)
-    except AnalysisException:
-        df = spark.createDataFrame([], schema)
+    df = unless_missing(lambda: spark.read.schema(schema).parquet(root), lambda: spark.createDataFrame([], schema))
     if months is not None:
         df = df.where(F.col("month").isin(list(months)))
     return df
 
 
+def has_month(spark: SparkSession, root: str, month: int) -> bool:
+    """Whether the table has a partition for the month, with rows or without."""
+    return unless_missing(lambda: bool(spark.read.schema("x int").parquet(f"{root.rstrip('/')}/month={month}")), False)
+
+
 def read_month(spark: SparkSession, root: str, schema: T.StructType, month: int) -> DataFrame:
     return read_months(spark, root, schema, [month])
 
@@ -108,10 +92,7 @@ def append_audit(audit: DataFrame, path: str) -> None:
 
 
 def read_audit(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return unless_missing(lambda: spark.read.schema(schema).parquet(path), lambda: spark.createDataFrame([], schema))
 
 
 def replace_audit_months(spark: SparkSession, audit: DataFrame, path: str, months: Iterable[int], schema: T.StructType) -> None:

@@ -8,9 +8,14 @@ executor.  Each call returns a fresh sub-folder so concurrent runs never share f
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from typing import TypeVar
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+R = TypeVar("R")
+
 
 def shared_root(spark: SparkSession) -> str:
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -35,3 +40,13 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     the columns they use.  Lost executors cost nothing: the files are on shared storage."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def unless_missing(read: Callable[[], R], otherwise: R | Callable[[], R]) -> R:
+    """The result of ``read``, or ``otherwise`` if its path does not exist; any other error is raised."""
+    try:
+        return read()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return otherwise() if callable(otherwise) else otherwise
