@@ -214,21 +214,69 @@ def test_restart_after_a_stop_at_any_write(spark, sf001, scratch, monkeypatch, w
         assert a.count() == b.count() and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-@pytest.mark.parametrize("rebalance", [False, True])
-def test_month_writes_replace_only_their_months(spark, sf001, scratch, rebalance):
+def test_month_writes_replace_only_their_months(spark, sf001, scratch):
     from faregrid.operators.quality import prune
     from faregrid.sources.parquet_months import read_months, write_months
 
     staged = prune(spark.read.parquet(f"{sf001}/trip_data.parquet"), TRIP)
     root = os.path.join(scratch, "t")
-    write_months(staged, root, rebalance=rebalance)
-    write_months(staged.where((F.col("month") == 2) & (F.col("trip_distance") > 1)), root, [2, 5], rebalance=rebalance)
+    write_months(staged, root)
+    write_months(staged.where((F.col("month") == 2) & (F.col("trip_distance") > 1)), root, [2, 5])
     got = read_months(spark, root, TRIP.staged_schema)
     want = staged.where(~F.col("month").isin(2, 5)).unionByName(
         staged.where((F.col("month") == 2) & (F.col("trip_distance") > 1))
     )
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
     assert got.where(F.col("month") == 5).count() == 0
+    write_months(staged.where("month = 99"), root, [99])
+    assert os.path.isdir(os.path.join(root, "month=99")), "an empty month has a partition"
+
+
+def small_delivery(spark, months, fare_months=None):
+    """Made-up feed files with one matching trip and fare a month; month 13 has only headers."""
+    from faregrid.sources.csv_feeds import delivery_from_lines
+
+    lines = []
+    for feed, numbers in (("trip_data", months), ("trip_fare", fare_months or months)):
+        for m in numbers:
+            path, at = f"/in/{feed}/{feed}_{m}.csv", f"2013-0{m % 10}-01 10:00:00"
+            lines.append((path, 1, "header"))
+            if m != 13:
+                rest = f"1,N,{at},{at},1,60,1.5,-73.9,40.7,-73.9,40.7" if feed == "trip_data" else f"{at},CRD,10,0,0.5,2,0,12.5"
+                lines.append((path, 2, f"A,B,CMT,{rest}"))
+    return delivery_from_lines(spark.createDataFrame(lines, "path string, line_no int, line string"))
+
+
+def test_audit_survives_a_stop_inside_its_overwrite(spark, scratch, monkeypatch):
+    from faregrid.sources import parquet_months
+
+    out, delivery = os.path.join(scratch, "out"), small_delivery(spark, [1, 2, 13])
+    want = sorted(map(tuple, run_delivery(spark, delivery, out).read_audit(spark).collect()))
+    real = parquet_months.write_audit
+
+    def stop_inside(audit, path):  # the old rows are gone and the new ones are not there yet
+        real(audit.limit(0), path)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(parquet_months, "write_audit", stop_inside)
+    with pytest.raises(KeyboardInterrupt):
+        run_delivery(spark, delivery, out, months=[2])
+    monkeypatch.setattr(parquet_months, "write_audit", real)
+    again = run_delivery(spark, delivery, out, months=[2])
+    assert sorted(map(tuple, again.read_audit(spark).collect())) == want and len(want) == 6
+
+
+def test_withdrawn_month_is_emptied_and_empty_delivery_refused(spark, scratch):
+    from faregrid.plans.feed_run import NoTripFiles
+
+    out = os.path.join(scratch, "out")
+    run_delivery(spark, small_delivery(spark, [1, 2]), out)
+    left = run_delivery(spark, small_delivery(spark, [1], [1, 2]), out, months=[2])
+    assert [r.month for r in left.read_merged(spark).collect()] == [1]
+    assert {r.file_number for r in left.read_audit(spark).collect()} == {"1"}
+    with pytest.raises(NoTripFiles):
+        run_delivery(spark, small_delivery(spark, [], [1]), out)
+    assert left.read_merged(spark).count() == 1 and left.read_audit(spark).count() == 2
 
 
 def test_command_line_runs_the_job(golden, scratch):
