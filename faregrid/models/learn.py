@@ -8,11 +8,11 @@ would pull a least-squares line.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -20,6 +20,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faregrid.sources.workspace import materialize, new_run_dir
+
 TRAIN_MONTHS = tuple(range(1, 11))
 TEST_MONTHS = (11, 12)
 
@@ -79,13 +81,16 @@ def trip_duration_model(trips: DataFrame) -> DataFrame:
     )
 
 
-def tip_classifier(fares: DataFrame, min_validation_auc: float = 0.55) -> DataFrame:
+#: (strength, share of L1) of the penalties tried for the tip model; the last leaves only the intercept.
+TIP_PENALTIES = ((0.0, 0.0), (0.01, 0.0), (0.01, 1.0), (10.0, 1.0))
+
+
+def tip_classifier(fares: DataFrame) -> DataFrame:
     """Probability that a card fare of months 11-12 carries a tip, from fare, surcharge and
     pickup hour, trained on months 1-10.
 
-    The model is first fitted on months 1-8 and checked on months 9-10.  When it does not rank
-    held-out fares better than ``min_validation_auc``, the features carry no usable signal and
-    every fare gets the training tip rate instead of a score that would only reflect noise."""
+    The penalty is the one whose model of months 1-8 gives months 9-10 the least log loss.  Where tips do
+    not depend on the features, that is a strong one, and the probabilities stay close to the tip rate."""
     payment = F.upper(F.regexp_replace(F.col("payment_type"), r"^\s+|\s+$", ""))
     rows = fares.where(
         (payment == "CRD") & F.col("fare_amount").isNotNull() & ~F.isnan("fare_amount")
@@ -97,28 +102,25 @@ def tip_classifier(fares: DataFrame, min_validation_auc: float = 0.55) -> DataFr
         F.nanvl(F.coalesce(F.col("surcharge").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("f_surcharge"),
         F.coalesce(F.hour("pickup_datetime"), F.lit(-1)).cast("double").alias("f_hour"),
     ).withColumn("_y", F.col("label").cast("double"))
+    rows = materialize(rows, new_run_dir(fares.sparkSession, "tip-features"))
     train = rows.where(F.col("month").isin(list(TRAIN_MONTHS)))
     test = rows.where(F.col("month").isin(list(TEST_MONTHS)))
 
-    def pipeline() -> Pipeline:
+    def pipeline(strength: float, l1_share: float) -> Pipeline:
         assembler = VectorAssembler(inputCols=["f_fare", "f_surcharge", "f_hour"], outputCol="_raw_features",
                                     handleInvalid="keep")
         scaler = StandardScaler(inputCol="_raw_features", outputCol="_features")
-        model = LogisticRegression(featuresCol="_features", labelCol="_y", regParam=0.01, maxIter=50)
+        model = LogisticRegression(featuresCol="_features", labelCol="_y", regParam=strength, elasticNetParam=l1_share, maxIter=50)
         return Pipeline(stages=[assembler, scaler, model])
 
     fit_months, check_months = TRAIN_MONTHS[:-2], TRAIN_MONTHS[-2:]
-    trial = pipeline().fit(train.where(F.col("month").isin(list(fit_months))))
-    evaluator = BinaryClassificationEvaluator(labelCol="_y", rawPredictionCol="rawPrediction", metricName="areaUnderROC")
-    held_out = trial.transform(train.where(F.col("month").isin(list(check_months))))
-    if evaluator.evaluate(held_out) >= min_validation_auc:
-        scored = pipeline().fit(train).transform(test)
-        prob = vector_to_array("probability")[1]
-    else:
-        base_rate = train.agg(F.avg("_y")).first()[0]
-        scored = test
-        prob = F.lit(float(base_rate if base_rate is not None else 0.5))
-    return scored.select("medallion", "hack_license", "pickup_datetime", "month", "label", prob.alias("tip_prob"))
+    fit, check = (train.where(F.col("month").isin(list(m))) for m in (fit_months, check_months))
+    tipped = vector_to_array("probability")[1]
+    loss = -F.avg(F.log(F.greatest(F.when(F.col("label"), tipped).otherwise(1 - tipped), F.lit(1e-12))))
+    losses = {p: pipeline(*p).fit(fit).transform(check).agg(loss).first()[0] for p in TIP_PENALTIES}
+    best = min(TIP_PENALTIES, key=lambda p: math.inf if losses[p] is None else losses[p])
+    scored = pipeline(*best).fit(train).transform(test)
+    return scored.select("medallion", "hack_license", "pickup_datetime", "month", "label", tipped.alias("tip_prob"))
 
 
 def pickup_zones(trips: DataFrame, in_area: Column, k: int = 12, seed: int = 7) -> tuple[DataFrame, DataFrame]:

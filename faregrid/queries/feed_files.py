@@ -121,6 +121,17 @@ def feed_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.read_merged(spark)
 
 
+def published_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole job from CSV lines and list the months of the merged table as written, so that readers
+    can tell a month without rows from one that was never delivered."""
+    delivery = delivery_from_lines(read_feed_lines(spark, tables_dir))
+    out = run_delivery(spark, delivery, new_run_dir(spark, "feeds"))
+    months = spark.createDataFrame([(m,) for m in plan_months(delivery)], "month int")
+    rows = out.read_merged(spark).groupBy("month").agg(
+        F.count(F.lit(1)).alias("merged_rows"), F.min("pickup_datetime").alias("first_pickup"), F.max("pickup_datetime").alias("last_pickup"))
+    return months.join(rows, "month", "left").fillna(0, ["merged_rows"]).select("month", "merged_rows", "first_pickup", "last_pickup")
+
+
 def feed_run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The removed-rows audit written by the whole job from CSV lines."""
     out = run_delivery(spark, delivery_from_lines(read_feed_lines(spark, tables_dir)), new_run_dir(spark, "feeds"))
@@ -185,7 +196,8 @@ def ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     the staged rows per feed and month, read back from the staged tables."""
     delivery = delivery_from_lines(read_feed_lines(spark, tables_dir))
     out = RunOutput(new_run_dir(spark, "ingest"))
-    stage(delivery, out, plan_months(delivery))
+    months = plan_months(delivery)
+    stage(delivery, out, months, months)
     parts = []
     for spec, root in ((TRIP, out.staged_trips), (FARE, out.staged_fares)):
         staged = read_months(spark, root, spec.staged_schema)

@@ -85,6 +85,39 @@ WHERE NOT EXISTS (SELECT 1 FROM ({CLEAN_TRIPS}) t WHERE {_KEYS_EQ})
 """
 
 
+def fares_one_second_off(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean fares that miss a clean trip only by one second of pickup time, to size what exact matching loses."""
+    return merge.late_fares(*_clean(spark, tables_dir))
+
+
+_ONE_SECOND_OFF = "t.month = f.month AND t.medallion = f.medallion AND t.hack_license = f.hack_license AND t.vendor_id = f.vendor_id AND t.pickup_datetime = f.pickup_datetime"
+FARES_ONE_SECOND_OFF_SQL = f"""
+WITH t AS ({CLEAN_TRIPS}),
+     u AS (SELECT f.*, (SELECT count(*) FROM t WHERE {_ONE_SECOND_OFF} - INTERVAL 1 SECOND) AS trips_before,
+                  (SELECT count(*) FROM t WHERE {_ONE_SECOND_OFF} + INTERVAL 1 SECOND) AS trips_after
+           FROM ({FARES_WITHOUT_TRIP_SQL}) f)
+SELECT * FROM u WHERE trips_before + trips_after > 0
+"""
+
+
+def merge_with_recovered_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merged table completed with pairs that differ in key spelling, by one second or in file month."""
+    return merge.recovered_merge(*_clean(spark, tables_dir))
+
+
+_CANONICAL_EQ = " AND ".join(f"upper(regexp_replace(t.{c}, '^\\s+|\\s+$', '', 'g')) = upper(regexp_replace(f.{c}, '^\\s+|\\s+$', '', 'g'))"
+                             for c in ("medallion", "hack_license", "vendor_id"))
+MERGE_WITH_RECOVERED_PAIRS_SQL = f"""
+SELECT *, month AS fare_month, false AS text_differs, CAST(0 AS INTEGER) AS fare_delay_secs FROM ({MERGED_TRIPS_SQL})
+UNION ALL
+SELECT t.* EXCLUDE (month), f.fare_amount, f.tip_amount, f.total_amount, t.month, f.month,
+       t.medallion <> f.medallion OR t.hack_license <> f.hack_license OR t.vendor_id <> f.vendor_id,
+       CAST(date_diff('second', t.pickup_datetime, f.pickup_datetime) AS INTEGER)
+FROM ({TRIPS_WITHOUT_FARE_SQL}) t JOIN ({FARES_WITHOUT_TRIP_SQL}) f
+  ON {_CANONICAL_EQ} AND f.pickup_datetime BETWEEN t.pickup_datetime - INTERVAL 1 SECOND AND t.pickup_datetime + INTERVAL 1 SECOND
+"""
+
+
 def merge_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month in either feed: clean rows of each side, merged rows and each side's losses."""
     trips_raw, fares_raw = read_trips(spark, tables_dir), read_fares(spark, tables_dir)

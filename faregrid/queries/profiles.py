@@ -149,7 +149,7 @@ def slot_fare_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sampled_clean_trips(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible one-percent Bernoulli sample of clean trips."""
-    return profiles.bernoulli_sample(quality.clean_trips(read_trips(spark, tables_dir)), fraction, seed)
+    return quality.clean_trips(profiles.bernoulli_sample(read_trips(spark, tables_dir), fraction, seed))
 
 
 HEAVY_HITTER_VEHICLES_SQL = """

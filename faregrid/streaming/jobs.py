@@ -78,8 +78,15 @@ def running_null_audit(trips: DataFrame, fares: DataFrame, out_root: str) -> Dat
 
 def dedup_stream(trips: DataFrame, out_root: str) -> DataFrame:
     """Emit each distinct trip row once, however late its repeats arrive.  Seen rows are kept in
-    the state store; there is no watermark because a repeat may come at any time."""
-    distinct = trips.dropDuplicates()
+    the state store; there is no watermark because a repeat may come at any time.
+
+    NaNs of any bits are equal, and so are 0.0 and -0.0, as they are when a batch is grouped; the state
+    store compares bits, so it gets copies in which equal values have equal bits."""
+    floats = [f.name for f in trips.schema if isinstance(f.dataType, (T.FloatType, T.DoubleType))]
+    kind = {f.name: f.dataType for f in trips.schema}
+    same_bits = {f"_{c}": F.when(F.isnan(c), F.lit(float("nan"))).when(F.col(c) == 0, 0.0).otherwise(F.col(c)).cast(kind[c]) for c in floats}
+    others = [c for c in trips.columns if c not in floats]
+    distinct = trips.withColumns(same_bits).dropDuplicates([*others, *same_bits]).drop(*same_bits)
     append_to_parquet(distinct, f"{out_root}/distinct", f"{out_root}/_checkpoint")
     return trips.sparkSession.read.schema(trips.schema).parquet(f"{out_root}/distinct")
 

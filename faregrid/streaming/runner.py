@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from faregrid.feeds import FEEDS
+from faregrid.sources.workspace import unless_missing
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType | None = None,
@@ -72,11 +72,8 @@ def updates_to_changelog(agg: DataFrame, path: str, checkpoint: str, available_n
 def latest_state(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
     """Current value of every key: its row from the latest micro-batch that changed it."""
     full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType(), True)])
-    try:
-        changes = spark.read.schema(full).parquet(f"{path}/changes")
-    except AnalysisException:
-        # No micro-batch has changed anything yet.
-        changes = spark.createDataFrame([], full)
+    # Without a folder, no micro-batch has changed anything yet.
+    changes = unless_missing(lambda: spark.read.schema(full).parquet(f"{path}/changes"), lambda: spark.createDataFrame([], full))
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *(F.col(f"_v.{c}").alias(c) for c in values))

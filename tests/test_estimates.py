@@ -58,7 +58,11 @@ def test_quantiles_within_rank_error(spark, tables):
 def test_sample_is_reproducible_sub_multiset_of_expected_size(spark, tables):
     clean = staging.complete_trips(spark, tables)
     a = profiles.sampled_clean_trips(spark, tables, seed=11)
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
     b = profiles.sampled_clean_trips(spark, tables, seed=11)
+    b = spark.createDataFrame(b.collect(), b.schema)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert a.exceptAll(clean).count() == 0
     sizes = Counter(r.month for r in a.select("month").collect())

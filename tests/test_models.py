@@ -47,7 +47,15 @@ def auc(pairs):
 def test_tip_classifier_auc(spark, sf001):
     out = learning.tip_probabilities(spark, sf001).collect()
     assert out and all(0.0 <= r.tip_prob <= 1.0 for r in out)
-    assert auc([(r.tip_prob, r.label) for r in out]) >= 0.5
+    tipped = sum(r.label for r in out)
+    spread = math.sqrt((len(out) + 1) / (12 * tipped * (len(out) - tipped)))
+    assert auc([(r.tip_prob, r.label) for r in out]) >= 0.5 - 4 * spread
+
+
+def test_tip_classifier_learns_a_planted_rule(spark, sf001):
+    fares = spark.read.parquet(f"{sf001}/trip_fare.parquet")
+    out = learn.tip_classifier(fares.withColumn("tip_amount", (F.col("fare_amount") > 10).cast("float"))).collect()
+    assert auc([(r.tip_prob, r.label) for r in out]) >= 0.9
 
 
 def test_zones_assign_nearest_centre(spark, sf001):

@@ -36,6 +36,8 @@ CASES = [
     (merging.merge_reconciliation, merging.MERGE_RECONCILIATION_SQL),
     (merging.repeated_keys, merging.REPEATED_KEYS_SQL),
     (merging.fares_filed_elsewhere, merging.FARES_FILED_ELSEWHERE_SQL),
+    (merging.fares_one_second_off, merging.FARES_ONE_SECOND_OFF_SQL),
+    (merging.merge_with_recovered_pairs, merging.MERGE_WITH_RECOVERED_PAIRS_SQL),
     (reports.slot_trips, reports.SLOT_TRIPS_SQL),
     (reports.slot_revenue, reports.SLOT_REVENUE_SQL),
     (reports.slot_tip_rate, reports.SLOT_TIP_RATE_SQL),

@@ -107,3 +107,19 @@ def test_running_counts_of_an_empty_stream_are_empty(spark, scratch):
     os.makedirs(empty)
     got = jobs.running_slot_counts(stream_folder(spark, empty, TRIP.table_schema, 1), os.path.join(scratch, "s"))
     assert got.count() == 0 and got.columns == ["month", "pickup_time", "trips"]
+
+
+def test_dedup_stream_treats_equal_floats_as_equal(spark, scratch):
+    """NaNs of different bits and zeros of either sign are repeats, as in a batch."""
+    import struct
+
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    os.makedirs(f"{scratch}/in")
+    values = np.array([float("nan"), 0.0, -0.0, 1.5, 1.5], np.float32)
+    values = np.append(values, np.frombuffer(struct.pack("<I", 0x7FC00001), np.float32))
+    pq.write_table(pa.table({"x": pa.array(values, from_pandas=False), "k": ["a"] * 6}), f"{scratch}/in/a.parquet")
+    rows = spark.readStream.schema("x float, k string").parquet(f"{scratch}/in")
+    assert jobs.dedup_stream(rows, f"{scratch}/out").count() == 3
