@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faregrid.sources.workspace import materialize
+
 # Band widths for comparing like with like: half a mile and five minutes.
 DISTANCE_BAND_MILES = 0.5
 DURATION_BAND_SECS = 300
@@ -24,7 +26,9 @@ MIN_SPREAD = 1.0
 
 def fare_anomaly_scores(merged: DataFrame, work_dir: str | None = None) -> DataFrame:
     """Score every merged trip.  The banded rows feed three aggregations and joins, so unless
-    ``work_dir`` is None they are written once as Parquet below it and read back from there."""
+    ``work_dir`` is None they are written once as Parquet below it and read back from there.  So are the
+    figures of each group: a join of plain tables broadcasts a small one and splits a crowded group."""
+    keep = (lambda df, name: df) if work_dir is None else (lambda df, name: materialize(df, f"{work_dir}/{name}"))
     rows = merged.where(~F.isnan("fare_amount")).select(
         "medallion", "hack_license", "vendor_id", "pickup_datetime", "month", "pickup_time",
         "trip_distance", "trip_time_in_secs", "fare_amount",
@@ -33,20 +37,18 @@ def fare_anomaly_scores(merged: DataFrame, work_dir: str | None = None) -> DataF
         F.floor(F.greatest(F.col("trip_time_in_secs"), F.lit(0)) / DURATION_BAND_SECS).cast("long").alias("duration_band"),
         F.substring("pickup_time", 1, 2).cast("int").alias("slot_hour"),
     )
-    if work_dir is not None:
-        rows.write.mode("overwrite").parquet(f"{work_dir}/banded")
-        rows = merged.sparkSession.read.schema(rows.schema).parquet(f"{work_dir}/banded")
+    rows = keep(rows, "banded")
     group = ["distance_band", "duration_band", "slot_hour"]
     med = rows.groupBy(*group).agg(
         F.percentile_approx(F.col("fare_amount").cast("double"), 0.5, 1000).alias("expected_fare"),
         F.count(F.lit(1)).alias("peers"),
     )
-    with_med = rows.join(med, group)
+    with_med = rows.join(keep(med, "medians"), group)
     mad = with_med.groupBy(*group).agg(
         F.percentile_approx(F.abs(F.col("fare_amount") - F.col("expected_fare")), 0.5, 1000).alias("_mad")
     )
     spread = F.greatest(F.col("_mad") * MAD_TO_SIGMA, F.lit(MIN_SPREAD))
-    return with_med.join(mad, group).select(
+    return with_med.join(keep(mad, "spreads"), group).select(
         "medallion", "hack_license", "vendor_id", "pickup_datetime", "month", "pickup_time",
         "trip_distance", "trip_time_in_secs", "fare_amount", "expected_fare", "peers",
         (F.abs(F.col("fare_amount") - F.col("expected_fare")) / spread).alias("anomaly_score"),

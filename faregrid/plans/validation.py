@@ -2,7 +2,7 @@
 
 Every data line of every ``<feed>_<N>.csv`` file is checked against its feed's field count and
 column types.  Failing lines go to a quarantine table with their reason; the others are parsed
-and staged like any ingest.  One pass decides each line, and the decision is written once, so
+and staged like any ingest.  Each line is parsed and decided once, and the decision is written, so
 the staged rows and the quarantine never disagree.
 """
 
@@ -18,6 +18,7 @@ from faregrid.functions.csv_fields import field_count, line_problem, raw_fields,
 from faregrid.operators.quality import prune
 from faregrid.sources.csv_feeds import feed_data_lines
 from faregrid.sources.parquet_months import read_months, write_months
+from faregrid.sources.workspace import materialize
 
 QUARANTINE_COLUMNS = ("path", "line_no", "feed", "month", "reason", "fields")
 
@@ -57,21 +58,21 @@ def quarantined(lines: DataFrame) -> DataFrame:
 def quarantine_and_stage(spark: SparkSession, lines: DataFrame, out_root: str) -> str:
     """Write failing lines to ``<out_root>/quarantine`` and stage the passing lines of each feed
     under ``<out_root>/staged/<feed>``.  Returns the quarantine path."""
-    quarantine_path = f"{out_root}/quarantine"
+    def check(spec) -> DataFrame:
+        return materialize(checked_feed_lines(lines, spec), f"{out_root}/checked/{spec.name}")
 
-    def write_quarantine() -> None:
-        quarantined(lines).write.mode("overwrite").parquet(quarantine_path)
-
-    def write_staged(spec) -> None:
-        good = checked_feed_lines(lines, spec).where(F.col("reason").isNull())
+    def write_staged(spec, checked: DataFrame) -> None:
+        good = checked.where(F.col("reason").isNull())
         typed = good.select(*(F.col(f"typed.{c}").alias(c) for c in spec.columns), "month")
         write_months(prune(typed, spec), f"{out_root}/staged/{spec.name}")
 
-    # Three independent jobs over the same lines: submitted together, they share the cluster.
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        futures = [pool.submit(write_quarantine), pool.submit(write_staged, TRIP), pool.submit(write_staged, FARE)]
-        for f in futures:
-            f.result()
+    # The jobs of the two feeds are independent: submitted together, they share the cluster.
+    specs, quarantine_path = (TRIP, FARE), f"{out_root}/quarantine"
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        checked = list(pool.map(check, specs))
+        bad = [df.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS) for df in checked]
+        bad[0].unionByName(bad[1]).write.mode("overwrite").parquet(quarantine_path)
+        list(pool.map(write_staged, specs, checked))
     return quarantine_path
 
 
