@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from faregrid.sources.workspace import materialize, new_run_dir
 
 #: Hash ranges that divide a source's permutation for running sums, per so many documents.
-_DOCS_PER_RANGE = 10_000
+_DOCS_PER_RANGE = 2_000
 _PROBES = 63
 
 
