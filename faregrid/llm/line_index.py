@@ -80,7 +80,8 @@ class LineIndex:
     def _held(self, keys: DataFrame, step: int) -> DataFrame:
         """Those of ``keys`` that the exact table holds, with document and count."""
         rows = self._read("lines", step).join(keys.select(*_KEY), _KEY, "left_semi")
-        return rows.groupBy(*_KEY, "doc_id").agg(F.sum("change").alias("change")).where("change > 0")
+        # Dealt out by document too, so that the join before can split a line that very many documents hold.
+        return rows.repartition(*_KEY, "doc_id").groupBy(*_KEY, "doc_id").agg(F.sum("change").alias("change")).where("change > 0")
 
     def insert(self, docs: DataFrame) -> None:
         """Add documents (doc_id, text) that the index does not hold yet.  Rows without doc_id are left out."""
@@ -135,7 +136,7 @@ class LineIndex:
         step = self._step()
         # Both are written, so that the join can split a line that very many documents hold.
         work = new_run_dir(self.spark, "repeated-lines")
-        held = self._held(self._read("shared", step).select(*_KEY).distinct(), step).select(*_KEY, "doc_id")
+        held = self._held(self._read("shared", step), step).select(*_KEY, "doc_id")
         held = materialize(held, f"{work}/held")
         first = materialize(held.groupBy(*_KEY).agg(F.min("doc_id").alias("first_id")), f"{work}/first")
         return held.join(first, _KEY).where("doc_id > first_id").drop("first_id")
