@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import _parse_datatype_string
+from pyspark.sql.types import DataType
 
 from faregrid.llm.text import word_blocks
 
@@ -114,7 +114,7 @@ class Items:
 
 
 def _leaks_in(text: Column, sent: Broadcast, id_type: str, least_match: int, least_coverage: float) -> Column:
-    leaks = _parse_datatype_string(f"array<struct<item_id: {id_type}, coverage: double, tiles: int>>")
+    leaks = DataType.fromDDL(f"array<struct<item_id: {id_type}, coverage: double, tiles: int>>")
     arrow_type = to_arrow_type(leaks)
 
     @F.arrow_udf(leaks)
@@ -128,29 +128,29 @@ def _leaks_in(text: Column, sent: Broadcast, id_type: str, least_match: int, lea
     return search(text)
 
 
-def with_leaks(docs: DataFrame, benchmark: DataFrame, column: str, least_match: int = 5, least_coverage: float = 0.8) -> DataFrame:
-    """``docs`` with one more column: an array of (item_id, coverage, tiles), the benchmark items each text
-    contains; empty if there are none or the text is null.
+def leaks_of(text: Column, benchmark: DataFrame, least_match: int = 5, least_coverage: float = 0.8) -> Column:
+    """An array of (item_id, coverage, tiles): the benchmark items that each text contains; empty if there are
+    none or the text is null.
 
     Words are compared without punctuation and with A-Z in lower case.  Items that are null or have fewer
     than ``least_match`` words are never found."""
-    items = benchmark.where("text is not null").select("item_id", "text")
+    items = benchmark.where("text is not null").select("item_id", "text").distinct()
     words = items.agg(F.sum(F.regexp_count("text", F.lit(r"\S+"))).alias("n")).first().n or 0
     blocks, id_type = max(1, -(-words // BLOCK_WORDS)), benchmark.schema["item_id"].dataType.simpleString()
     found = []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        sent = docs.sparkSession.sparkContext.broadcast(sorted(map(tuple, rows), key=str))
-        found.append(_leaks_in(F.col("text"), sent, id_type, least_match, least_coverage))
-    return docs.withColumn(column, F.concat(*found))
+        sent = benchmark.sparkSession.sparkContext.broadcast(sorted(map(tuple, rows), key=str))
+        found.append(_leaks_in(text, sent, id_type, least_match, least_coverage))
+    return F.concat(*found)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_match: int = 5, least_coverage: float = 0.8) -> DataFrame:
     """(doc_id, item_id, coverage, tiles) for each document and benchmark item that it contains."""
-    leaks = with_leaks(docs.select("doc_id", "text"), benchmark, "leaks", least_match, least_coverage)
-    return leaks.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+    leaks = leaks_of(F.col("text"), benchmark, least_match, least_coverage)
+    return docs.select("doc_id", F.explode(leaks).alias("leak")).select("doc_id", "leak.*")
 
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame, least_match: int = 5, least_coverage: float = 0.8) -> DataFrame:
     """The documents that contain no benchmark item, with all their columns."""
-    return with_leaks(docs, benchmark, "_leaks", least_match, least_coverage).where(F.size("_leaks") == 0).select(docs.columns)
+    return docs.where(F.size(leaks_of(F.col("text"), benchmark, least_match, least_coverage)) == 0)

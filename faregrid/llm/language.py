@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faregrid.llm.columns import free_name, own_columns
+
 #: Bytes in a window, numbers per byte, filters of each width.
 WINDOW, DEPTH, FILTERS = 256, 8, 16
 _WIDTHS = (2, 3, 4)
@@ -120,14 +122,18 @@ def predict_language(docs: DataFrame, model: ByteNetwork | None, text_column: st
     """All rows of ``docs`` with ``lang_pred`` and ``score``, the mean probability of that language; columns
     of these names are replaced.  A text that is null or has no letter is ``und`` with score 0, as is every
     text without a model."""
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    return docs.withColumn("_language", _predictor(model)(F.col(text_column))).select(
-        *kept, F.col("_language.lang").alias("lang_pred"), F.col("_language.score").alias("score"))
+    docs = docs.drop("lang_pred", "score")
+    found = free_name(docs, "language")
+    return docs.withColumn(found, _predictor(model)(F.col(text_column))).select(
+        *own_columns(docs), F.col(f"{found}.lang").alias("lang_pred"), F.col(f"{found}.score").alias("score"))
 
 
 def drop_unknown_language(docs: DataFrame, model: ByteNetwork | None, text_column: str = "text") -> DataFrame:
-    """The rows of ``docs``, as they are, whose text has a language."""
-    return docs.withColumn("_language", _predictor(model)(F.col(text_column))).where(F.col("_language.lang") != UNKNOWN).select(docs.columns)
+    """The rows of ``docs``, as they are, whose text has a language.  Without a model, as from a table without
+    labels, every text with a letter stays."""
+    if model is None:
+        return docs.where(F.regexp_like(text_column, F.lit(r"\p{L}")))
+    return docs.where(_predictor(model)(F.col(text_column)).getField("lang") != UNKNOWN)
 
 
 def _predictor(model: ByteNetwork | None):

@@ -18,6 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from faregrid.llm.columns import free_name, own_columns
 from faregrid.sources.workspace import materialize, new_run_dir
 
 #: Hash ranges that divide a source's permutation for running sums, per so many documents.
@@ -114,6 +115,7 @@ def _plan(rows: DataFrame, max_repeats: float | None, entropy: float | None) ->
 
 def repeat_documents(docs: DataFrame, max_repeats: float | None = None, entropy: float | None = None) -> DataFrame:
     """The rows of ``docs``, all columns as they are, each as often as ``mix_sources`` reads it."""
-    copies = mix_sources(docs, max_repeats, entropy).where("copy > 1").groupBy("doc_id").agg(F.max("copy").alias("_copies"))
-    again = docs.join(copies, "doc_id", "left").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.coalesce("_copies", F.lit(1)))))
-    return again.select(docs.columns)
+    times, turn = free_name(docs, "times"), free_name(docs, "turn")
+    copies = mix_sources(docs, max_repeats, entropy).where("copy > 1").groupBy("doc_id").agg(F.max("copy").alias(times))
+    again = docs.join(copies, "doc_id", "left").withColumn(turn, F.explode(F.sequence(F.lit(1), F.coalesce(times, F.lit(1)))))
+    return again.select(own_columns(docs))

@@ -27,6 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faregrid.llm.columns import own_columns
 from faregrid.llm.text import word_blocks
 from faregrid.operators.components import connected_components
 from faregrid.sources.workspace import materialize, new_run_dir
@@ -192,4 +193,4 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int) ->
     """The documents with the smallest doc_id of each near-duplicate group, with all their columns.
     Rows that share a doc_id stay or go together; rows without one stay."""
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    return docs.join(groups.where("doc_id > component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(groups.where("doc_id > component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(own_columns(docs))
