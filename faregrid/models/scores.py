@@ -5,7 +5,8 @@
   absolute deviation come from ``percentile_approx``, a mergeable sketch, so a crowded group
   is summarised without collecting its rows.
 * Demand forecast: clean trips per day and pickup slot for the seven days after the data, as
-  the mean daily count of the same weekday and slot over the observed weeks.
+  the mean daily count of the same weekday and slot over the observed weeks.  Days with hardly any
+  trips next to a usual day are taken for wrong dates and do not count as observed.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ DURATION_BAND_SECS = 300
 MAD_TO_SIGMA = 1.4826
 # Floor of the spread in dollars, so groups of identical fares do not give infinite scores.
 MIN_SPREAD = 1.0
+# A day with less than this share of a usual day's trips holds wrong dates only.
+LEAST_OF_USUAL_DAY = 0.01
 
 
 def fare_anomaly_scores(merged: DataFrame, work_dir: str | None = None) -> DataFrame:
@@ -56,9 +59,13 @@ def fare_anomaly_scores(merged: DataFrame, work_dir: str | None = None) -> DataF
 
 
 def slot_demand_forecast(trips: DataFrame, horizon_days: int = 7) -> DataFrame:
+    """(forecast_date, pickup_time, predicted_trips) for every quarter-hour slot of the days after the data."""
     day = F.col("pickup_datetime").cast("date")
-    daily = trips.groupBy(day.alias("day"), "pickup_time").agg(F.count(F.lit(1)).alias("trips"))
-    span = trips.agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"))
+    totals = trips.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("trips"))
+    usual = F.broadcast(totals.agg(F.percentile_approx("trips", 0.5).alias("usual"), F.lit(1).alias("one")))
+    observed = totals.withColumn("one", F.lit(1)).join(usual, "one").where(F.col("trips") >= LEAST_OF_USUAL_DAY * F.col("usual"))
+    span = observed.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    daily = trips.groupBy(day.alias("day"), "pickup_time").agg(F.count(F.lit(1)).alias("trips")).join(F.broadcast(observed.select("day")), "day")
     # Weeks observed per weekday, so a weekday with no trips in a slot counts as zero that week.
     days = span.select(F.explode(F.sequence("first_day", "last_day")).alias("day"))
     weeks = days.groupBy(F.weekday("day").alias("weekday")).agg(F.count(F.lit(1)).alias("weeks"))
@@ -67,7 +74,9 @@ def slot_demand_forecast(trips: DataFrame, horizon_days: int = 7) -> DataFrame:
         .join(F.broadcast(weeks), "weekday")
         .select("weekday", "pickup_time", (F.col("total") / F.col("weeks")).alias("predicted_trips"))
     )
+    slots = [f"{minute // 60:02}:{minute % 60:02}" for minute in range(0, 1440, 15)]
     future = span.select(
         F.explode(F.sequence(F.date_add("last_day", 1), F.date_add("last_day", horizon_days))).alias("forecast_date")
-    ).withColumn("weekday", F.weekday("forecast_date"))
-    return F.broadcast(future).join(profile, "weekday").select("forecast_date", "pickup_time", "predicted_trips")
+    ).select("forecast_date", F.weekday("forecast_date").alias("weekday"), F.explode(F.lit(slots)).alias("pickup_time"))
+    return future.join(profile, ["weekday", "pickup_time"], "left").select(
+        "forecast_date", "pickup_time", F.coalesce("predicted_trips", F.lit(0.0)).alias("predicted_trips"))

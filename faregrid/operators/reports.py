@@ -13,7 +13,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from faregrid.operators.shifts import with_previous_end
 from faregrid.operators.topk import top_k_with_ties
+from faregrid.sources.workspace import new_run_dir
 
 # Service area used by the position checks: longitude and latitude bounds in degrees, inclusive.
 AREA_LON = (Decimal("-74.30"), Decimal("-73.60"))
@@ -133,12 +135,31 @@ def in_service_area(lon: str = "pickup_longitude", lat: str = "pickup_latitude")
     )
 
 
+def pickup_cell() -> list[Column]:
+    """The pickup's cell on a grid of 0.01 degrees."""
+    return [F.floor(F.col(f"pickup_{axis}") * 100).cast("int").alias(name) for axis, name in (("longitude", "cell_lon"), ("latitude", "cell_lat"))]
+
+
 def pickup_grid_density(trips: DataFrame) -> DataFrame:
-    cell_lon = F.floor(F.col("pickup_longitude") * 100).cast("int")
-    cell_lat = F.floor(F.col("pickup_latitude") * 100).cast("int")
-    return trips.where(in_service_area()).groupBy(cell_lon.alias("cell_lon"), cell_lat.alias("cell_lat")).agg(
-        count_rows().alias("trips")
-    )
+    return trips.where(in_service_area()).groupBy(*pickup_cell()).agg(count_rows().alias("trips"))
+
+
+def earnings_by_area_slot(merged: DataFrame, clean_trips: DataFrame, shift_gap_hours: int = 6) -> DataFrame:
+    """Takings per hour of work by pickup cell and slot, where work is driving and waiting for the passenger.
+
+    The wait runs from the latest end of the driver's earlier trips, wherever they were, to the pickup.  The
+    first trip after a gap of more than ``shift_gap_hours`` begins a shift and has no wait."""
+    earlier = with_previous_end(clean_trips, "hack_license", new_run_dir(merged.sparkSession, "earnings"))
+    gap = F.col("pickup_datetime") - F.col("_prev_end")
+    part = lambda unit: F.extract(F.lit(unit), gap).cast("double")
+    within_shift = gap.between(F.make_dt_interval(), F.make_dt_interval(hours=F.lit(shift_gap_hours)))
+    wait = F.when(within_shift, part("DAY") * 86400 + part("HOUR") * 3600 + part("MINUTE") * 60 + part("SECOND")).otherwise(0.0)
+    waits = earlier.select("hack_license", "pickup_datetime", wait.alias("_wait"))
+    rows = merged.where(in_service_area() & ~F.isnan("total_amount")).join(waits, ["hack_license", "pickup_datetime"])
+    sums = rows.groupBy(*pickup_cell(), "pickup_time").agg(
+        count_rows().alias("trips"), sum_double("total_amount").alias("total_sum"),
+        F.sum(F.greatest(F.col("trip_time_in_secs"), F.lit(0)).cast("bigint")).alias("drive_secs"), F.sum("_wait").alias("wait_secs"))
+    return sums.withColumn("hourly_earnings", F.try_divide(F.col("total_sum") * 3600, F.col("drive_secs") + F.col("wait_secs")))
 
 
 def late_filed_trips(trips: DataFrame) -> DataFrame:

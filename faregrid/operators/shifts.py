@@ -20,13 +20,10 @@ from faregrid.operators.prefix import chunked_running
 from faregrid.sources.workspace import materialize, new_run_dir
 
 
-def driver_shifts(
-    trips: DataFrame, gap_hours: int = 6, driver: str = "hack_license", work_dir: str | None = None
-) -> DataFrame:
-    """One row per driver and shift.  The per-pickup points and the shift starts are each used by
-    several branches of the plan, so both are written once below the shared checkpoint root and
-    read back: the trips are scanned once and the lineage stays short."""
-    work = work_dir or new_run_dir(trips.sparkSession, "shifts")
+def with_previous_end(trips: DataFrame, driver: str, work_dir: str) -> DataFrame:
+    """One row per driver and distinct pickup time: the latest ``_end`` of the trips that begin then, their
+    number and seconds, and ``_prev_end``, the latest end among trips that began earlier.  Written once
+    below ``work_dir``, since the running aggregate reads its input twice."""
     secs = F.greatest(F.col("trip_time_in_secs"), F.lit(0))
     points = materialize(
         trips.select(driver, "pickup_datetime", secs.alias("_secs"))
@@ -38,9 +35,19 @@ def driver_shifts(
             F.sum(F.col("_secs").cast("bigint")).alias("_secs"),
         )
         .withColumn("_chunk", trunc_hour("pickup_datetime")),
-        f"{work}/points",
+        f"{work_dir}/points",
     )
-    with_prev = chunked_running(points, [driver], "_chunk", "pickup_datetime", "_end", "_prev_end", "max")
+    return chunked_running(points, [driver], "_chunk", "pickup_datetime", "_end", "_prev_end", "max")
+
+
+def driver_shifts(
+    trips: DataFrame, gap_hours: int = 6, driver: str = "hack_license", work_dir: str | None = None
+) -> DataFrame:
+    """One row per driver and shift.  The per-pickup points and the shift starts are each used by
+    several branches of the plan, so both are written once below the shared checkpoint root and
+    read back: the trips are scanned once and the lineage stays short."""
+    work = work_dir or new_run_dir(trips.sparkSession, "shifts")
+    with_prev = with_previous_end(trips, driver, work)
     new_shift = F.col("_prev_end").isNull() | (
         F.col("pickup_datetime") > F.col("_prev_end") + F.make_dt_interval(hours=F.lit(gap_hours))
     )

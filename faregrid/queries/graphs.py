@@ -1,10 +1,10 @@
-"""Per-driver and per-vehicle structure of clean trips: shifts and shared-trip components."""
+"""Per-driver and per-vehicle structure of clean trips: shifts, overlaps and shared-trip components."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faregrid.operators import graph, quality, shifts
+from faregrid.operators import graph, overlaps, quality, shifts
 from faregrid.queries.sql_parts import CLEAN_TRIPS
 from faregrid.sources.tables import read_trips
 
@@ -19,6 +19,22 @@ def shared_trip_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.vehicle_driver_components(quality.clean_trips(read_trips(spark, tables_dir)))
 
 
+def vehicle_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips that run at the same time as another trip of their vehicle, which one vehicle cannot do."""
+    return overlaps.overlapping_trips(quality.clean_trips(read_trips(spark, tables_dir)))
+
+
+VEHICLE_OVERLAPS_SQL = f"""
+WITH t AS (
+  SELECT DISTINCT medallion, hack_license, pickup_datetime, trip_time_in_secs,
+         pickup_datetime + to_seconds(CAST(trip_time_in_secs AS BIGINT)) AS e
+  FROM ({CLEAN_TRIPS}) WHERE trip_time_in_secs > 0)
+SELECT a.medallion, a.hack_license, a.pickup_datetime, a.trip_time_in_secs, count(*) - 1 AS overlaps
+FROM t a JOIN t b ON a.medallion = b.medallion AND a.pickup_datetime < b.e AND b.pickup_datetime < a.e
+GROUP BY ALL HAVING count(*) > 1
+"""
+
+
 SHIFTS_OF_DRIVERS_SQL = f"""
 WITH p AS (
   SELECT hack_license, pickup_datetime,

@@ -158,6 +158,32 @@ GROUP BY ALL
 """
 
 
+def area_slot_earnings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where and when driving pays best: takings per hour of driving and waiting, by pickup cell and slot."""
+    return reports.earnings_by_area_slot(merged_trips(spark, tables_dir), _clean_trips(spark, tables_dir))
+
+
+AREA_SLOT_EARNINGS_SQL = f"""
+WITH starts AS (
+  SELECT hack_license, pickup_datetime, max(pickup_datetime + to_seconds(CAST(greatest(trip_time_in_secs, 0) AS BIGINT))) AS e
+  FROM ({CLEAN_TRIPS}) GROUP BY ALL),
+gaps AS (
+  SELECT hack_license, pickup_datetime, epoch(pickup_datetime) - epoch(max(e) OVER (
+    PARTITION BY hack_license ORDER BY pickup_datetime ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS gap
+  FROM starts),
+sums AS (
+  SELECT CAST(floor(pickup_longitude * 100) AS INTEGER) AS cell_lon, CAST(floor(pickup_latitude * 100) AS INTEGER) AS cell_lat,
+         pickup_time, count(*) AS trips, sum(CAST(total_amount AS DOUBLE)) AS total_sum,
+         CAST(sum(greatest(trip_time_in_secs, 0)) AS BIGINT) AS drive_secs,
+         CAST(sum(CASE WHEN gap BETWEEN 0 AND 21600 THEN gap ELSE 0 END) AS DOUBLE) AS wait_secs
+  FROM ({MERGED}) JOIN gaps USING (hack_license, pickup_datetime)
+  WHERE NOT isnan(total_amount)
+    AND pickup_longitude BETWEEN -74.30 AND -73.60 AND pickup_latitude BETWEEN 40.40 AND 41.00
+  GROUP BY ALL)
+SELECT *, total_sum * 3600 / nullif(drive_secs + wait_secs, 0) AS hourly_earnings FROM sums
+"""
+
+
 def late_filed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips filed under a month other than their pickup's calendar month."""
     return reports.late_filed_trips(read_trips(spark, tables_dir))

@@ -91,6 +91,14 @@ def test_forecast_covers_the_next_week(spark, sf001):
     assert all(r.predicted_trips >= 0 for r in out)
 
 
+def test_wrong_dates_do_not_move_the_forecast(spark):
+    rows = [(dt.datetime(2013, 5, d, 9), "09:00") for d in range(1, 15) for _ in range(200)]
+    rows += [(dt.datetime(2093, 5, 1, 9), "09:00"), (dt.datetime(1970, 1, 1), "00:00")]
+    out = scores.slot_demand_forecast(spark.createDataFrame(rows, "pickup_datetime timestamp_ntz, pickup_time string")).collect()
+    assert {(r.forecast_date, r.pickup_time): r.predicted_trips for r in out if r.predicted_trips} == {(dt.date(2013, 5, d), "09:00"): 200 for d in range(15, 22)}
+    assert len(out) == 7 * 96
+
+
 def test_forecast_beats_a_flat_forecast_on_a_held_out_week(spark, data_dir):
     tables = f"{data_dir}/sf0.1"
     clean = staging.complete_trips(spark, tables)

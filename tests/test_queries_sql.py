@@ -50,6 +50,7 @@ CASES = [
     (reports.payment_mix, reports.PAYMENT_MIX_SQL),
     (reports.pickup_grid, reports.PICKUP_GRID_SQL),
     (reports.late_filed, reports.LATE_FILED_SQL),
+    (reports.area_slot_earnings, reports.AREA_SLOT_EARNINGS_SQL),
     (profiles.repeat_counts, profiles.REPEAT_COUNTS_SQL),
     (profiles.distinct_trips, profiles.DISTINCT_TRIPS_SQL),
     (profiles.column_nulls, profiles.COLUMN_NULLS_SQL),
@@ -65,6 +66,7 @@ CASES = [
     (feed_files.appended_audit, staging.REMOVED_ROWS_AUDIT_SQL),
     (profiles.heavy_hitter_vehicles, profiles.HEAVY_HITTER_VEHICLES_SQL),
     (graphs.shifts_of_drivers, graphs.SHIFTS_OF_DRIVERS_SQL),
+    (graphs.vehicle_overlaps, graphs.VEHICLE_OVERLAPS_SQL),
 ]
 
 
