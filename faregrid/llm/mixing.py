@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from faregrid.llm.columns import free_name, own_columns
 from faregrid.sources.workspace import materialize, new_run_dir
 
-#: Hash ranges that divide a source's permutation for running sums, per so many documents.
-_DOCS_PER_RANGE = 2_000
+#: Powers tried at once between the two ends of an interval.
 _PROBES = 63
 
 
@@ -86,10 +85,11 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = None, entropy: floa
     rows = _with_tokens(docs).select("doc_id", F.col("_source").alias("source"), F.col("_tokens").alias("n_tokens"))
     rows = materialize(rows, f"{work}/rows")
     plan = materialize(_plan(rows, max_repeats, entropy), f"{work}/plan")
-    # A permutation for each pass, cut into hash ranges, so that no source is summed up in one task.
+    # A permutation for each pass, cut into hash ranges, so that no source is summed up in one task.  With the square
+    # root of the documents as their number, a range has no more rows than a source has ranges.
     passes = rows.join(plan.select("source", "repeats"), "source").select(
         "doc_id", "source", "n_tokens", "repeats", F.explode(F.sequence(F.lit(1), F.ceil(F.col("repeats") - 1e-9).cast("int"))).alias("copy"))
-    ranges = max(1, rows.count() // _DOCS_PER_RANGE)
+    ranges = max(1, math.isqrt(rows.count()))
     draw = F.xxhash64("copy", "source", "doc_id")
     passes = passes.withColumn("_draw", draw).withColumn("_range", F.pmod(F.shiftrightunsigned("_draw", 33), F.lit(ranges)))
     sums = passes.groupBy("source", "copy", "_range").agg(F.sum("n_tokens").alias("_in_range"))
