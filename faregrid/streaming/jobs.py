@@ -45,7 +45,7 @@ SLOT_COUNT_SCHEMA = T.StructType([
 def running_slot_counts(trips: DataFrame, out_root: str) -> DataFrame:
     """Running count of clean trips per month and pickup slot, updated every micro-batch."""
     counts = clean_trips(trips).groupBy("month", "pickup_time").agg(F.count(F.lit(1)).alias("trips"))
-    updates_to_changelog(counts, out_root, f"{out_root}/_checkpoint")
+    updates_to_changelog(counts, out_root, f"{out_root}/_checkpoint", ["month", "pickup_time"])
     return latest_state(trips.sparkSession, out_root, SLOT_COUNT_SCHEMA, ["month", "pickup_time"])
 
 
@@ -68,7 +68,7 @@ def running_null_audit(trips: DataFrame, fares: DataFrame, out_root: str) -> Dat
     counts = flags(trips, TRIP).unionByName(flags(fares, FARE)).groupBy("file", "month").agg(
         F.sum("_counted").alias("total_rows"), F.sum("_removed").alias("rows_removed")
     )
-    updates_to_changelog(counts, out_root, f"{out_root}/_checkpoint")
+    updates_to_changelog(counts, out_root, f"{out_root}/_checkpoint", ["file", "month"])
     state = latest_state(trips.sparkSession, out_root, AUDIT_STATE_SCHEMA, ["file", "month"])
     return state.select(
         "file", F.col("month").cast("string").alias("file_number"), "total_rows", "rows_removed",
@@ -105,7 +105,7 @@ def hourly_revenue(merged: DataFrame, out_root: str) -> DataFrame:
         F.count(F.lit(1)).alias("trips"),
         F.sum(F.when(~F.isnan("total_amount"), F.col("total_amount").cast("double"))).alias("total_sum"),
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "trips", "total_sum")
-    updates_to_changelog(agg, out_root, f"{out_root}/_checkpoint")
+    updates_to_changelog(agg, out_root, f"{out_root}/_checkpoint", ["window_start"])
     return latest_state(merged.sparkSession, out_root, HOURLY_SCHEMA, ["window_start"]).select(
         "window_start", "window_end", "trips", "total_sum"
     )

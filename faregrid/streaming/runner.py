@@ -2,8 +2,9 @@
 
 Append-only results go to a Parquet file sink, whose commit log makes each micro-batch visible
 exactly once.  Running aggregates are emitted in update mode: each micro-batch's changed rows
-are written to ``changes/batch_id=<id>`` with overwrite, so replaying a batch after a failure
-replaces its own output; the current state of a key is its row from the latest batch.
+are written to a folder of their own with overwrite, so replaying a batch after a failure
+replaces its own output; the current state of a key is its row from the latest batch.  After some
+batches a new changelog begins with the state so far, so that readers never go through all batches.
 """
 
 from __future__ import annotations
@@ -58,11 +59,23 @@ def append_to_parquet(df: DataFrame, path: str, checkpoint: str, partition_by: S
     return _finish(writer.start(path), wait and available_now)
 
 
-def updates_to_changelog(agg: DataFrame, path: str, checkpoint: str, available_now: bool = True,
-                         wait: bool = True) -> StreamingQuery:
-    """Emit a running aggregate's changed rows per micro-batch into a changelog table."""
+def updates_to_changelog(agg: DataFrame, path: str, checkpoint: str, keys: Sequence[str], available_now: bool = True,
+                         wait: bool = True, batches_per_log: int = 100) -> StreamingQuery:
+    """Emit a running aggregate's changed rows per micro-batch into a changelog below ``path``.
+
+    Each log holds up to ``batches_per_log`` batches and, before them, the state that the log before left.
+    Older logs stay for readers that have begun on them, and may be deleted."""
+    schema = agg.schema
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/changes/batch_id={batch_id}")
+        spark, log = batch.sparkSession, batch_id // batches_per_log
+        newest = _newest_log(spark, path)
+        if newest is not None and newest < log:
+            _state_of_log(spark, path, newest, schema, keys).write.mode("overwrite").parquet(f"{path}/changes-{log}/batch_id={batch_id - 1}")
+        batch.write.mode("overwrite").parquet(f"{path}/changes-{log}/batch_id={batch_id}")
+        if newest != log:
+            # Two places in turn: while one is written, the other names a complete log.
+            spark.range(log, log + 1).toDF("log").write.mode("overwrite").parquet(f"{path}/newest/place={log % 2}")
 
     writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -71,9 +84,19 @@ def updates_to_changelog(agg: DataFrame, path: str, checkpoint: str, available_n
 
 def latest_state(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
     """Current value of every key: its row from the latest micro-batch that changed it."""
+    newest = _newest_log(spark, path)
+    # Without a log, no micro-batch has changed anything yet.
+    return spark.createDataFrame([], schema) if newest is None else _state_of_log(spark, path, newest, schema, keys)
+
+
+def _newest_log(spark: SparkSession, path: str) -> int | None:
+    logs = spark.read.schema("log long").option("ignoreMissingFiles", True)
+    return unless_missing(lambda: logs.parquet(f"{path}/newest").agg(F.max("log")).first()[0], None)
+
+
+def _state_of_log(spark: SparkSession, path: str, log: int, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
     full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType(), True)])
-    # Without a folder, no micro-batch has changed anything yet.
-    changes = unless_missing(lambda: spark.read.schema(full).parquet(f"{path}/changes"), lambda: spark.createDataFrame([], full))
+    changes = spark.read.schema(full).parquet(f"{path}/changes-{log}")
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *(F.col(f"_v.{c}").alias(c) for c in values))

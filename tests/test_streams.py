@@ -8,7 +8,7 @@ from faregrid.feeds import TRIP
 from faregrid.operators import quality
 from faregrid.plans.monthly import merge_feeds
 from faregrid.streaming import jobs
-from faregrid.streaming.runner import stream_folder
+from faregrid.streaming.runner import latest_state, stream_folder, updates_to_changelog
 
 
 def split_table(spark, src: str, dst: str, parts: int) -> list[str]:
@@ -109,6 +109,18 @@ def test_running_counts_of_an_empty_stream_are_empty(spark, scratch):
     assert got.count() == 0 and got.columns == ["month", "pickup_time", "trips"]
 
 
+def test_state_is_carried_over_to_new_changelogs(spark, scratch):
+    """A key that only the first batch changed is still there when later logs have taken over."""
+    for k in range(5):
+        spark.createDataFrame([("often",), (f"only in {k}",)], "key string").coalesce(1).write.parquet(f"{scratch}/in/{k}")
+    rows = spark.readStream.schema("key string").option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in/*")
+    counts = rows.groupBy("key").count()
+    updates_to_changelog(counts, f"{scratch}/out", f"{scratch}/checkpoint", ["key"], batches_per_log=2)
+    assert sorted(n for n in os.listdir(f"{scratch}/out") if n.startswith("changes")) == ["changes-0", "changes-1", "changes-2"]
+    got = {r.key: r["count"] for r in latest_state(spark, f"{scratch}/out", counts.schema, ["key"]).collect()}
+    assert got == {"often": 5} | {f"only in {k}": 1 for k in range(5)}
+
+
 def test_dedup_stream_treats_equal_floats_as_equal(spark, scratch):
     """NaNs of different bits and zeros of either sign are repeats, as in a batch."""
     import struct
