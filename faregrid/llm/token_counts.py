@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,14 +21,19 @@ from faregrid.llm.text import word_blocks
 from faregrid.llm.words import word_ids
 
 
+def _name(word: bytes) -> bytes:
+    """What a word goes by in the dictionary of common words: itself or, if it is long, its 128-bit hash."""
+    return word if len(word) <= 64 else xxhash.xxh3_128_digest(word)
+
+
 def _pieces(words: list[bytes], definition: str) -> list[int]:
     ids_of = word_ids(definition)
     return [len(ids_of[w]) // 4 for w in words]
 
 
 def common_words(texts: DataFrame, definition: str, sample_docs: int, most: int = 500_000) -> dict[bytes, int]:
-    """Pieces of the words that occur three times or more in about ``sample_docs`` texts: ``most``
-    words of up to 64 bytes at most, so the dictionary has a fixed limit."""
+    """Pieces of the words that occur three times or more in about ``sample_docs`` texts.  The dictionary has
+    a fixed limit: the ``most`` frequent words, none of which takes more than 64 bytes."""
     share = min(1.0, sample_docs / max(1, texts.count()))
     column = texts.columns[0]
 
@@ -37,16 +43,16 @@ def common_words(texts: DataFrame, definition: str, sample_docs: int, most: int
             for text in batch.column(0):
                 for words in word_blocks((text.as_py() or "").encode()):
                     counts.update(words)
-            short = {w: n for w, n in counts.items() if len(w) <= 64}
-            yield pa.record_batch([pa.array(short.keys(), pa.binary()), pa.array(short.values(), pa.int64())], names=["word", "n"])
+            yield pa.record_batch([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch([batch.column(0), pa.array(_pieces(batch.column(0).to_pylist(), definition), pa.int32())], names=["word", "pieces"])
+            words = batch.column(0).to_pylist()
+            yield pa.record_batch([pa.array(map(_name, words), pa.binary()), pa.array(_pieces(words, definition), pa.int32())], names=["word", "pieces"])
 
     drawn = texts.where(F.pmod(F.xxhash64(column), F.lit(1_000_000)) < int(share * 1_000_000)) if share < 1 else texts
-    words = drawn.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n >= 3").select("word")
-    found = words.limit(most).mapInArrow(count, "word binary, pieces int").toArrow()
+    words = drawn.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n >= 3")
+    found = words.orderBy(F.desc("n")).limit(most).select("word").mapInArrow(count, "word binary, pieces int").toArrow()
     return dict(zip(found["word"].to_pylist(), found["pieces"].to_pylist()))
 
 
@@ -69,7 +75,7 @@ def count_tokens(docs: DataFrame, definition: str, id_column: str = "doc_id", te
                     data, known = (text.as_py() or "").encode(), 0
                     for block in word_blocks(data):
                         for word, n in Counter(block).items():
-                            if (count := pieces.get(word)) is None:
+                            if (count := pieces.get(_name(word))) is None:
                                 at.append(row), words.append(word), ns.append(n), sizes.append(0)
                             else:
                                 known += n * count

@@ -11,7 +11,8 @@ from tokenizers import Tokenizer
 
 from faregrid.llm import language, queries, token_counts, token_files
 
-ODD = [(5, None), (4, ""), (9, "Don't <|endoftext|> x y Été! ﬁ Σας é\x1c\x85ok 𝒳 123"), (7, "The the THE, 'll |||" * 5000), (9, "again"), (None, "no id")]
+ODD = [(5, None), (4, ""), (9, "Don't <|endoftext|> x y Été! ﬁ Σας é\x1c\x85ok 𝒳 123"), (7, "The the THE, 'll |||" * 5000), (9, "again"), (None, "no id"),
+       *((k, f"{'=' * 80} a rule between parts {'=-' * 300}") for k in range(10, 14))]
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +45,11 @@ def test_files_and_counts_match_the_tokenizer(spark, docs, scratch):
     assert token_counts.count_tokens(docs.limit(0), definition).count() == 0
 
 
+def test_long_words_are_common_words_too(docs):
+    common = token_counts.common_words(docs.select("text"), queries.tokenizer_definition(), 16_000)
+    assert token_counts._name(b"=" * 80) in common and max(map(len, common)) <= 64
+
+
 def test_language_on_held_out_documents(spark, sf001):
     stored = spark.read.parquet(f"{sf001}/documents.parquet")
     held = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
