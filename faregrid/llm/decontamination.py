@@ -12,6 +12,9 @@ a larger benchmark means more blocks, not larger ones.
 from __future__ import annotations
 
 import heapq
+import re
+import string
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,9 +30,18 @@ from faregrid.llm.text import word_blocks
 #: Words of benchmark text in a block that is sent to the tasks.
 BLOCK_WORDS = 1_000_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-#: A-Z to a-z, punctuation marks to spaces.
-_PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + _MARKS, b"abcdefghijklmnopqrstuvwxyz" + b" " * len(_MARKS))
+_ASCII_MARKS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+#: Punctuation marks, symbols and blanks beyond ASCII.  From U+10000 to U+1FFFF, where a long list would be slow to
+#: search, any character is found and looked up; there are no marks after that.
+_MARKS = re.compile("[" + "".join(c for c in map(chr, range(0x80, 0x10000)) if unicodedata.category(c)[0] in "PSZ") + "\U00010000-\U0001ffff]")
+
+
+def _plain(text: str) -> bytes:
+    """The text without case and punctuation; case folding also makes "Straße" and "STRASSE" equal."""
+    text = text.casefold()
+    if not text.isascii():
+        text = _MARKS.sub(lambda m: " " if unicodedata.category(m[0])[0] in "PSZ" else m[0], text)
+    return text.encode().translate(_ASCII_MARKS)
 
 
 def _window_hashes(ids: np.ndarray, width: int) -> np.ndarray:
@@ -45,7 +57,7 @@ class Items:
     def __init__(self, texts: list[str], least_match: int, least_coverage: float):
         self.width, self.least = least_match, least_coverage
         self.ids: dict[bytes, int] = {}
-        words = [[self.ids.setdefault(w, len(self.ids) + 1) for b in word_blocks(t.encode().translate(_PLAIN)) for w in b] for t in texts]
+        words = [[self.ids.setdefault(w, len(self.ids) + 1) for b in word_blocks(_plain(t)) for w in b] for t in texts]
         self.sizes = np.array([len(w) for w in words], int)
         self.starts = np.cumsum(self.sizes) - self.sizes
         flat = np.array([i for w in words for i in w], np.uint64)
@@ -58,7 +70,7 @@ class Items:
     def search(self, text: str) -> list[tuple[int, float, int]]:
         """(item, coverage, tiles) of the items that the text contains."""
         get = self.ids.get
-        ids = np.array([get(w, 0) for b in word_blocks(text.encode().translate(_PLAIN)) for w in b], np.uint64)
+        ids = np.array([get(w, 0) for b in word_blocks(_plain(text)) for w in b], np.uint64)
         known = np.flatnonzero(np.convolve(ids > 0, np.ones(self.width, int), "valid") == self.width) if len(ids) >= self.width else ids[:0]
         if not len(known) or not len(self.hashes):
             return []
@@ -132,7 +144,7 @@ def leaks_of(text: Column, benchmark: DataFrame, least_match: int = 5, least_cov
     """An array of (item_id, coverage, tiles): the benchmark items that each text contains; empty if there are
     none or the text is null.
 
-    Words are compared without punctuation and with A-Z in lower case.  Items that are null or have fewer
+    Words are compared without punctuation and without case, in any script.  Items that are null or have fewer
     than ``least_match`` words are never found."""
     items = benchmark.where("text is not null").select("item_id", "text").distinct()
     words = items.agg(F.sum(F.regexp_count("text", F.lit(r"\S+"))).alias("n")).first().n or 0
