@@ -66,22 +66,34 @@ def _fill(shape: str, digits: str) -> str:
     return re.sub(r"[0-9]", lambda _: next(rest), shape)
 
 
-def _card(found: str, p: Permutation) -> str | None:
-    digits = re.sub(r"[^0-9]", "", found)
-    if _luhn(digits) or len(set(digits)) == 1:
-        return None
-    body = p.text(digits[:-1], "card")
-    return _fill(found, body + str(-_luhn(body + "0") % 10))
+def _readings(found: str, marks: str) -> list[tuple[str, str]]:
+    """What ``found`` starts with, up to its end or any of the ``marks`` that separate its groups, the longest first:
+    each as it stands and without marks."""
+    ends = [len(found), *(i for i in range(len(found) - 1, 0, -1) if found[i] in marks)]
+    return [(found[:i], re.sub(f"[{marks}]", "", found[:i])) for i in ends]
+
+
+def _card(found: str, p: Permutation, inside: bool) -> tuple[str, int] | None:
+    readings = [(shape, digits) for shape, digits in _readings(found, " -") if len(digits) >= 13]
+    grouped = [x for x in readings if all(len(g) >= 4 for g in re.split("[ -]", x[0])[:-1])]
+    issued = [x for x in grouped if _ISSUED.fullmatch(x[1])]
+    for shape, digits in issued if inside else [*issued, *readings[:1], *grouped]:
+        if not _luhn(digits) and len(set(digits)) > 1:
+            body = p.text(digits[:-1], "card")
+            return _fill(shape, body + str(-_luhn(body + "0") % 10)), len(shape)
+    return None
 
 
-def _account(found: str, p: Permutation) -> str | None:
-    plain = found.replace(" ", "")
+def _account(found: str, p: Permutation, inside: bool) -> tuple[str, int] | None:
     rest = lambda s: int("".join(str(int(c, 36)) for c in s)) % 97
-    if rest(plain[4:] + plain[:4]) != 1:
-        return None
-    body = p.text(plain[4:], "account")
-    new = iter(f"{plain[:2]}{98 - rest(body + plain[:2] + '00'):02d}{body}")
-    return "".join(c if c == " " else next(new) for c in found)
+    readings = _readings(found, " ")
+    fixed = [x for x in readings if len(x[1]) == _ACCOUNT_SIZES.get(found[:2])]
+    for shape, plain in fixed if inside else [*fixed, *readings[:1]]:
+        if rest(plain[4:] + plain[:4]) == 1:
+            body = p.text(plain[4:], "account")
+            new = iter(f"{plain[:2]}{98 - rest(body + plain[:2] + '00'):02d}{body}")
+            return "".join(c if c == " " else next(new) for c in shape), len(shape)
+    return None
 
 
 def _phone(found: str, p: Permutation) -> str:
@@ -120,9 +132,22 @@ def _date(found: str, p: Permutation) -> str | None:
     return None
 
 
-_KINDS: dict[str, tuple[str, Callable[[str, Permutation], str | None]]] = {
+#: Card numbers as issuers give them out: their first digits and lengths.
+_ISSUED = re.compile(r"4(?:[0-9]{12}|[0-9]{15}|[0-9]{18})|(?:5[1-5]|2[2-7])[0-9]{14}|3[47][0-9]{13}|3[0689][0-9]{12}|(?:35|5[06-9]|6[0-9])[0-9]{11,17}")
+#: Length of an account number (IBAN) by country.
+_ACCOUNT_SIZES = {country: size for size, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}.items() for country in countries.split()}
+
+#: Numbers that other words or numbers may follow within the pattern.  Their functions also return how much of what was
+#: found they replaced, and are told if the search stands inside a run that holds no value from its start.
+_RUNS: dict[str, tuple[str, Callable[[str, Permutation, bool], tuple[str, int] | None]]] = {
     "account": (r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])", _account),
     "card": (r"[0-9](?:[ -]?[0-9]){12,18}(?![0-9])", _card),
+}
+_KINDS: dict[str, tuple[str, Callable[[str, Permutation], str | None]]] = {
     "phone": (r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])", _phone),
     "social": (r"[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])", _social),
     "ip": (r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])", _address),
@@ -130,6 +155,7 @@ _KINDS: dict[str, tuple[str, Callable[[str, Permutation], str | None]]] = {
 }
 _BEFORE = r"(?<![A-Za-z0-9\0])(?<![0-9][.-])"
 _NUMBERS = [(kind, re.compile(_BEFORE + pattern), change) for kind, (pattern, change) in _KINDS.items()]
+_LONG_NUMBERS = [(kind, re.compile(_BEFORE + pattern), change) for kind, (pattern, change) in _RUNS.items()]
 _HAS_NUMBER = re.compile(r"[0-9][0-9 ().-]{2,}[0-9]|[0-9]/[0-9]")
 _EMAIL = re.compile(r"(?<![A-Za-z0-9._%+-])([A-Za-z0-9._%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.)*[A-Za-z0-9-]{1,63})(?=\.[A-Za-z]{2,})")
 _PASSWORD = re.compile(r"(?i)(?<![A-Za-z])((?:password|passwd|pwd|secret|api[_-]?key|token)[ ]?[=:][ ]?[\x22\x27]?)([A-Za-z0-9+/_-]{6,})")
@@ -144,12 +170,25 @@ def pseudonymize(text: str, p: Permutation) -> tuple[str, Counter]:
             new = change(m[0], p)
             if new is None:
                 return m[0]
-            counts[kind] += 1
-            done.append(new)
-            return f"\0{len(done) - 1}\0"
+            return keep(kind, new)
 
         return replace
 
+    def keep(kind: str, new: str) -> str:
+        counts[kind] += 1
+        done.append(new)
+        return f"\0{len(done) - 1}\0"
+
+    def replace_in_runs(text: str, kind: str, pattern: re.Pattern, change: Callable[[str, Permutation, bool], tuple[str, int] | None]) -> str:
+        parts, copied, start, failed = [], 0, 0, 0
+        while m := pattern.search(text, start):
+            if hit := change(m[0], p, m.start() < failed):
+                parts += [text[copied : m.start()], keep(kind, hit[0])]
+                copied = start = failed = m.start() + hit[1]
+            else:
+                start, failed = m.start() + 1, failed if m.start() < failed else m.end()
+        return "".join([*parts, text[copied:]])
+
     done: list[str] = []  # pseudonyms wait here, so that none is taken for another kind of value
     if "\0" in text:
         parts = [pseudonymize(x, p) for x in text.split("\0")]
@@ -159,6 +198,8 @@ def pseudonymize(text: str, p: Permutation) -> tuple[str, Counter]:
     if "=" in text or ":" in text:
         text = _PASSWORD.sub(lambda m: m[1] + by("password", lambda _, p: p.text(m[2], "password"))(m), text)
     if _HAS_NUMBER.search(text):
+        for kind, pattern, change in _LONG_NUMBERS:
+            text = replace_in_runs(text, kind, pattern, change)
         for kind, pattern, change in _NUMBERS:
             text = pattern.sub(by(kind, change), text)
     return (re.sub("\0([0-9]+)\0", lambda m: done[int(m[1])], text) if done else text), +counts

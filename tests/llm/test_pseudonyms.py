@@ -31,6 +31,17 @@ def test_each_kind(kind, value, shape):
     assert pseudonymize(first, P)[1] == {kind: 1}, "a pseudonym is valid itself"
 
 
+@pytest.mark.parametrize("kind,value", [
+    ("card", "4111 1111 1111 1111"), ("card", "4111-1111-1111-1111"), ("card", "5500000000000004"), ("card", "3782 822463 10005"),
+    ("account", "DE89370400440532013000"), ("account", "DE89 3704 0044 0532 0130 00"), ("account", "GB82 WEST 1234 5698 7654 32"),
+])
+def test_numbers_beside_other_words_and_numbers(kind, value):
+    alone = pseudonymize(value, P)[0]
+    for before, after in [("", " 124"), ("", " 12/27"), ("", " 7 3"), ("", " BIC COBADEFFXXX"), ("", " EUR"), ("NR12 ", " OK"), ("No. 12345678 ", ""), ("", f" {value}")]:
+        text, counts = pseudonymize(before + value + after, P)
+        assert text == before + alone + after.replace(value, alone) and counts == {kind: 1 + (value in after)}
+
+
 def test_other_numbers_stay():
     text = "Order 4111111111111112, version 1.2.3.4.5, 300.1.1.1, 2023-13-45, 000-12-3456, 12 monkeys, a@b, x=1\0 3.14159265358979"
     assert pseudonymize(text, P) == (text, {})
