@@ -97,8 +97,30 @@ def _account(found: str, p: Permutation, inside: bool) -> tuple[str, int] | None
 
 
 def _phone(found: str, p: Permutation) -> str:
+    """Permute the digits after the country code and the leading 0, so that a number has one pseudonym however it is
+    written.  The first of them keeps its kind (0, 1-5 or 6-9), so that the number stays one of its country."""
     digits = re.sub(r"[^0-9]", "", found)
-    return _fill(found, digits[:-10] + p.text(digits[-10:], "phone"))
+    kept = 0
+    if re.match(r"\+|00[1-9]", found):
+        kept = _COUNTRY_CODE.match(digits).end()
+    elif digits[0] == "1" and len(digits) == 11:
+        kept = 1
+    kept += digits[kept] == "0"
+    kind = lambda s: (s[0] > "0") + (s[0] > "5")
+    return _fill(found, digits[:kept] + p.text(digits[kept:], "phone", lambda s: kind(s) == kind(digits[kept:])))
+
+
+def _international(found: str, p: Permutation, inside: bool) -> tuple[str, int] | None:
+    readings = [(shape, digits.lstrip("+")) for shape, digits in _readings(found, " ()./-")]
+    code = _COUNTRY_CODE.match(readings[0][1])[0]
+    size = _PHONE_SIZES.get(code.removeprefix("00"))
+    shape = next((shape for shape, digits in readings if len(digits[len(code):].removeprefix("0")) == size), found)
+    return _phone(shape, p), len(shape)
+
+
+def _national(found: str, p: Permutation, inside: bool) -> tuple[str, int] | None:
+    shape = next((shape for shape, digits in _readings(found, " ()/-") if 9 <= len(digits) <= 12), None)
+    return shape and (_phone(shape, p), len(shape))
 
 
 def _social(found: str, p: Permutation) -> str | None:
@@ -141,22 +163,34 @@ _ACCOUNT_SIZES = {country: size for size, countries in {
     28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
 }.items() for country in countries.split()}
 
+_COUNTRY_CODE = re.compile(r"(?:00)?(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})")
+#: Digits of a phone number after the country code and the leading 0, for countries where all have as many.
+_PHONE_SIZES = {"1": 10, "7": 10, "31": 9, "33": 9, "34": 9, "41": 9, "44": 10, "48": 9, "52": 10, "57": 10, "91": 10, "351": 9}
+
 #: Numbers that other words or numbers may follow within the pattern.  Their functions also return how much of what was
 #: found they replaced, and are told if the search stands inside a run that holds no value from its start.
-_RUNS: dict[str, tuple[str, Callable[[str, Permutation, bool], tuple[str, int] | None]]] = {
-    "account": (r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])", _account),
-    "card": (r"[0-9](?:[ -]?[0-9]){12,18}(?![0-9])", _card),
-}
+_RUNS: list[tuple[str, str, Callable[[str, Permutation, bool], tuple[str, int] | None]]] = [
+    ("account", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])", _account),
+    # After a plus, up to 15 digits are a phone number.
+    ("card", r"(?:(?<!\+)|(?=(?:[ -]?[0-9]){16}))[0-9](?:[ -]?[0-9]){12,18}(?![0-9])", _card),
+    ("phone", r"(?:\+|00(?=[1-9][0-9]{0,2}[ .-]))[1-9](?:[ ()./-]{0,2}[0-9]){7,14}(?![0-9])", _international),
+    # A German or British number: area code, then groups of any length; no social security number, no list such as 010 020 030.
+    ("phone", r"(?![0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])|[0-9]{3} 0[0-9]{2} 0[0-9]{2}(?![0-9]))\(?0[1-9][0-9]{1,4}(?:\) ?| ?[/-] ?| )[0-9]{2,9}(?:[ -][0-9]{2,5}){0,4}(?![0-9])", _national),
+]
 _KINDS: dict[str, tuple[str, Callable[[str, Permutation], str | None]]] = {
-    "phone": (r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])", _phone),
+    "phone": (r"(?:(?:\+[0-9]{1,3}[ .-]?|1[ .-])?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"  # American
+              r"|0[1-9]([ .-])[0-9]{2}(?:\1[0-9]{2}){3}"  # French
+              r"|(?<!ISBN )(?<!ISBN: )(?<![0-9],)0[1-9][0-9]{8,10}"  # French, German or British, in one piece
+              r"|[6-9][0-9]{2}([ .-])[0-9]{2}\2[0-9]{2}\2[0-9]{2}|[89][0-9] [0-9]{3} [0-9]{2} [0-9]{2}"  # Spanish
+              r"|(?<![0-9] )[6-9][0-9]{2}([ -])[0-9]{3}\3[0-9]{3}(?![ .,-][0-9]{3}(?![0-9])))(?![0-9])", _phone),
     "social": (r"[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])", _social),
     "ip": (r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])", _address),
     "date": (r"(?:[0-9]{4}([-/])[0-9]{2}\1[0-9]{2}|[0-9]{1,2}([-./])[0-9]{1,2}\2[0-9]{4})(?![0-9])", _date),
 }
 _BEFORE = r"(?<![A-Za-z0-9\0])(?<![0-9][.-])"
 _NUMBERS = [(kind, re.compile(_BEFORE + pattern), change) for kind, (pattern, change) in _KINDS.items()]
-_LONG_NUMBERS = [(kind, re.compile(_BEFORE + pattern), change) for kind, (pattern, change) in _RUNS.items()]
-_HAS_NUMBER = re.compile(r"[0-9][0-9 ().-]{2,}[0-9]|[0-9]/[0-9]")
+_LONG_NUMBERS = [(kind, re.compile(_BEFORE + pattern), change) for kind, pattern, change in _RUNS]
+_HAS_NUMBER = re.compile(r"[0-9][0-9 ()./-]{2,}[0-9]|[0-9]/[0-9]")
 _EMAIL = re.compile(r"(?<![A-Za-z0-9._%+-])([A-Za-z0-9._%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.)*[A-Za-z0-9-]{1,63})(?=\.[A-Za-z]{2,})")
 _PASSWORD = re.compile(r"(?i)(?<![A-Za-z])((?:password|passwd|pwd|secret|api[_-]?key|token)[ ]?[=:][ ]?[\x22\x27]?)([A-Za-z0-9+/_-]{6,})")
 

@@ -42,8 +42,25 @@ def test_numbers_beside_other_words_and_numbers(kind, value):
         assert text == before + alone + after.replace(value, alone) and counts == {kind: 1 + (value in after)}
 
 
+@pytest.mark.parametrize("forms", [
+    ["+15551234567", "+1 555 123 4567", "(555) 123-4567", "1-555-123-4567"], ["+33 1 23 45 67 89", "+33 (0)1 23 45 67 89", "0033 1 23 45 67 89", "01.23.45.67.89", "0123456789"],
+    ["06 12 34 56 78", "+33612345678"], ["+44 20 7946 0958", "020 7946 0958", "(020) 7946 0958"], ["+49 30 12345678", "030/12345678", "030 1234 5678", "(030) 12345678"],
+    ["0171 1234567", "+491711234567", "01711234567", "0171-123 45 67"], ["612 345 678", "612 34 56 78", "+34 612 345 678"], ["91 234 56 78", "+34912345678"], ["+358 40 1234567"],
+])
+def test_phone_numbers(forms):
+    hidden = set()
+    for value in forms:
+        for after in ("", ", 12", " or"):
+            text, counts = pseudonymize(f"Call {value}{after}", P)
+            new = text.removeprefix("Call ").removesuffix(after)
+            assert counts == {"phone": 1} and re.sub("[0-9]", "9", new) == re.sub("[0-9]", "9", value) and pseudonymize(new, P)[1] == {"phone": 1}
+            hidden.add(re.sub("[^0-9]", "", new)[-8:])
+    assert len(hidden) == 1, "one pseudonym however the number is written"
+    assert pseudonymize("+33 1 23 45 67 89 2024", P)[0].endswith(" 2024")
+
+
 def test_other_numbers_stay():
-    text = "Order 4111111111111112, version 1.2.3.4.5, 300.1.1.1, 2023-13-45, 000-12-3456, 12 monkeys, a@b, x=1\0 3.14159265358979"
+    text = "010 020 030, 1 612 345 678, 612,345,678, ISBN 0306406157, 0.0123456789, 0,0123456789, 1999 2000 2001, Order 4111111111111112, version 1.2.3.4.5, 300.1.1.1, 2023-13-45, 000-12-3456, 12 monkeys, a@b, x=1\0 3.14159265358979"
     assert pseudonymize(text, P) == (text, {})
 
 
