@@ -36,6 +36,16 @@ NOTICES: dict[str, list[str]] = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ],
+    "LGPL": [
+        "This library is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+        "SPDX-License-Identifier: LGPL-2.1-or-later",
+    ],
+    "AGPL": [
+        "This program is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+    ],
     "BSD": [
         "Released under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
@@ -46,13 +56,31 @@ NOTICES: dict[str, list[str]] = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
         "SPDX-License-Identifier: MPL-2.0",
     ],
+    "ISC": [
+        "Released under the ISC License.", "Licensed under the ISC license.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "SPDX-License-Identifier: ISC",
+    ],
+    "EPL": [
+        "Licensed under the Eclipse Public License 2.0.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+        "SPDX-License-Identifier: EPL-2.0",
+    ],
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain.", "Released under the Unlicense.",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.",
+        "SPDX-License-Identifier: Unlicense",
+    ],
     "CC-BY": [
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
         "Licensed under CC BY 4.0.", "Text is available under the Creative Commons Attribution-ShareAlike License.", "Licensed under CC BY-SA 4.0.",
     ],
     "CC-BY-NC": [
         "Licensed under CC BY-NC 4.0.", "Licensed under CC BY-NC-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "Licensed under CC BY-NC-ND 4.0.",
+    ],
+    "CC-BY-ND": [
+        "Licensed under CC BY-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
     ],
     "CC0": [
         "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
@@ -60,11 +88,25 @@ NOTICES: dict[str, list[str]] = {
     ],
     "proprietary": ["All rights reserved.", "Copyright by the author. All rights reserved. No part of this publication may be reproduced without written permission."],
 }
+#: What a family is called where a text says under which licence something stands; lower case, without punctuation.
+NAMES = {
+    "MIT": r"mit|expat|x11", "Apache-2.0": r"apache", "GPL": r"gpl\w*|gnu (?:public|general public)|(?<!lesser )(?<!library )(?<!affero )general public", "LGPL": r"lgpl\w*|(?:lesser|library) general public",
+    "AGPL": r"agpl\w*|affero", "BSD": r"(?:free|open|net)?bsd", "MPL-2.0": r"mpl|mozilla", "ISC": r"isc|internet (?:systems|software) consortium", "EPL": r"epl|eclipse public", "Unlicense": r"unlicense",
+    "CC-BY": r"(?:cc by|attribution)(?! n[cd]| non ?commercial| no ?deriv| share ?alike non| sa n)", "CC-BY-NC": r"(?:cc by|attribution)(?: sa| share ?alike)? (?:nc|non ?commercial)",
+    "CC-BY-ND": r"(?:cc by|attribution) (?:nd|no ?deriv\w*)", "CC0": r"cc0|cc zero|public domain", "proprietary": r"proprietary|commercial|agreement",
+}
+_NAMES = {family: re.compile(rf"\b(?:{name})\b") for family, name in NAMES.items()}
+#: Up to twelve words that say which licence it is.
+_NAMED = re.compile(r"\b(?:licen[sc]ed (?:\w+ ){0,3}?under|license identifier|(?:released|distributed?|redistributed?|available|published|provided|covered|modify it|used?|shared) (?:\w+ ){0,3}?under"
+                    r"(?=(?: \w+){1,12}? licen[sc]e\b))((?: \w+){2,12}|(?<=identifier) \w+)")
+#: What licences say that do not name themselves.
+_GRANT = re.compile(r"\b(?:permission is (?:hereby )?(?:granted|given)|is hereby granted|(?:provided|distributed) (?:by \w+ (?:\w+ ){0,4})?as is without|permitted to (?:use|copy)(?: \w+)? (?:and|or) distribute)\b")
 #: Sentences that use the words of notices without being one.
 OTHER = [
     "You need a driving license before you rent a car.", "The city will license new taxis under the public transport act.", "A general rule for public work.",
     "The university of the Massachusetts region released a new version of its report.", "All passengers reserved their seats.", "The foundation published the terms of the contract.",
     "Their copyright dispute went to court.", "Free software was a topic of the meeting.", "Use of the park is free of charge.", "The rights of workers were reserved for a later debate.",
+    "The bar was licensed under the gaming act.", "Drivers are licensed under a new city law.", "The song was released under a different name.", "The report is available under the title of the series.",
 ]
 _TOKEN = re.compile(r"[^\W_]+")
 
@@ -84,18 +126,26 @@ class LicenceModel:
     notices: dict[str, list[set[str]]]
 
     def classify(self, paragraph: str, least_probability: float, least_overlap: float) -> tuple[str, float, float] | None:
-        """(family, probability, overlap), or None if the paragraph is no notice."""
+        """(family, probability, overlap), or None if the paragraph is no notice.  If it reads like one but is of no
+        family here, the family is "unknown" and the probability that of a notice of any kind."""
         grams = ngrams(paragraph)
         at = [self.columns[g] for g in grams if g in self.columns]
         if len(at) < 3:
             return None
         p = _softmax((_scores(self.weights, self.bias, [at]) / self.temperature))[0]
-        best = int(p.argmax())
-        if best == len(self.families) - 1 or p[best] < least_probability:
-            return None
         # Share of the shorter of the two in common: a notice may stand in a longer paragraph, or be cut.
-        overlap = max(len(grams & n) / min(len(grams), len(n)) for n in self.notices[self.families[best]])
-        return (self.families[best], float(p[best]), overlap) if overlap >= least_overlap else None
+        overlap = lambda family: max(len(grams & n) / min(len(grams), len(n)) for n in self.notices[family])
+        plain = " ".join(_TOKEN.findall(paragraph.lower()))
+        any_notice, named = float(1 - p[-1]), _NAMED.search(plain)
+        if named:  # only the families that it names count
+            p = p * [*(bool(_NAMES[f].search(named[1])) for f in self.families[:-1]), True]
+            p /= p.sum()
+        best = int(p.argmax())
+        if best < len(self.families) - 1 and p[best] >= least_probability and (share := overlap(self.families[best])) >= least_overlap:
+            return self.families[best], float(p[best]), share
+        if (named or _GRANT.search(plain)) and any_notice >= least_probability:
+            return "unknown", any_notice, max(map(overlap, self.notices))
+        return None
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:

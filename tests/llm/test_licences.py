@@ -18,12 +18,20 @@ def model():
     ("This file is released under the MIT License since 2019.", "MIT"), ("licensed under the apache license version 2.0", "Apache-2.0"),
     ("Our data: Licensed under CC BY-NC 4.0.", "CC-BY-NC"), ("(c) 2013 Some Taxi Company. All rights reserved.", "proprietary"),
     ("This program is licensed under the GNU General Public License, version 2.", "GPL"),
+    ("This library is distributed under the GNU Lesser General Public License, version 2.1.", "LGPL"), ("SPDX-License-Identifier: AGPL-3.0-only", "AGPL"),
+    ("Our server is licensed under the GNU Affero General Public License.", "AGPL"), ("The code is released under the ISC License.", "ISC"),
+    ("Made available under the terms of the Eclipse Public License 2.0.", "EPL"), ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+    ("Photos: Licensed under CC BY-ND 4.0.", "CC-BY-ND"), ("Text: Licensed under CC BY-SA 4.0.", "CC-BY"),
+    ("Distributed under the Boost Software License, Version 1.0.", "unknown"), ("SPDX-License-Identifier: Zlib", "unknown"),
+    ("This work is licensed under the European Union Public Licence, version 1.2.", "unknown"), ("Licensed under the Artistic License 2.0.", "unknown"),
+    ("Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely.", "unknown"),
 ])
 def test_notices(model, text, family):
     assert model.classify(text, 0.7, 0.5)[0] == family
 
 
-@pytest.mark.parametrize("text", [*PLAIN[:3], "", "He lost his license in May.", "A license to print money.", "The general public was not amused."])
+@pytest.mark.parametrize("text", [*PLAIN[:3], "", "He lost his license in May.", "A license to print money.", "The general public was not amused.",
+                                  "The club was licensed under the old gaming act.", "The album was released under a new name."])
 def test_other_text(model, text):
     assert model.classify(text, 0.7, 0.5) is None
 
