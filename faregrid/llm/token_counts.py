@@ -57,10 +57,11 @@ def common_words(texts: DataFrame, definition: str, sample_docs: int, most: int
 
 
 def count_tokens(docs: DataFrame, definition: str, id_column: str = "doc_id", text_column: str = "text", sample_docs: int = 16_000) -> DataFrame:
-    """(doc_id, n_bytes, n_tokens) per document, for a tokenizer whose words end at white space.
+    """(doc_id, n_bytes, n_tokens) per input row, for a tokenizer whose words end at white space.
 
-    A null text counts as empty.  Rows that share a doc_id (or have none) are parts of one document,
-    and their counts add up.  Other columns are ignored; an empty table gives an empty result."""
+    A null text counts as empty.  Rows that share a doc_id (or have none) are counted each by itself.  Rows
+    are told apart by doc_id and a hash of the text; equal rows are counted together and returned as often as they
+    came, so a repeated task cannot mix rows up as it could with row numbers.  Other columns are ignored; an empty table gives an empty result."""
     spark = docs.sparkSession
     common = spark.sparkContext.broadcast(common_words(docs.select(text_column), definition, sample_docs))
 
@@ -70,9 +71,10 @@ def count_tokens(docs: DataFrame, definition: str, id_column: str = "doc_id", te
         pieces = common.value
         for whole in batches:
             for batch in (whole.slice(at, 500) for at in range(0, whole.num_rows, 500)):
-                at, words, ns, sizes = [], [], [], []
+                at, words, ns, sizes, hashes = [], [], [], [], []
                 for row, text in enumerate(batch.column(1)):
                     data, known = (text.as_py() or "").encode(), 0
+                    hashes.append(xxhash.xxh3_64_intdigest(data) - (1 << 63))
                     for block in word_blocks(data):
                         for word, n in Counter(block).items():
                             if (count := pieces.get(_name(word))) is None:
@@ -80,18 +82,22 @@ def count_tokens(docs: DataFrame, definition: str, id_column: str = "doc_id", te
                             else:
                                 known += n * count
                     at.append(row), words.append(None), ns.append(known), sizes.append(len(data))
-                yield pa.record_batch([batch.column(0).take(pa.array(at, pa.int32())), pa.array(words, pa.binary()), pa.array(ns, pa.int64()), pa.array(sizes, pa.int64())],
-                                      names=["doc_id", "word", "n", "n_bytes"])
+                rows = pa.array(at, pa.int32())
+                yield pa.record_batch([batch.column(0).take(rows), pa.array(words, pa.binary()), pa.array(ns, pa.int64()), pa.array(sizes, pa.int64()), pa.array(hashes, pa.int64()).take(rows)],
+                                      names=["doc_id", "word", "n", "n_bytes", "text_hash"])
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = batch.column(1).dictionary_encode()
             count = pa.array(_pieces(words.dictionary.to_pylist(), definition), pa.int64()).take(words.indices)
             tokens = pc.multiply(batch.column(2), pc.fill_null(count, 1))
-            yield pa.record_batch([batch.column(0), tokens, batch.column(3)], names=["doc_id", "n_tokens", "n_bytes"])
+            whole = pc.cast(pc.is_null(batch.column(1)), pa.int64())  # one row without word for each input row
+            yield pa.record_batch([batch.column(0), tokens, batch.column(3), batch.column(4), whole], names=["doc_id", "n_tokens", "n_bytes", "text_hash", "copies"])
 
     id_type = docs.schema[id_column].dataType.simpleString()
     spread = F.coalesce(F.when(F.col("word").isNotNull(), F.xxhash64("word")), F.xxhash64("doc_id", "n"))
-    rows = docs.select(id_column, text_column).mapInArrow(frequencies, f"doc_id {id_type}, word binary, n long, n_bytes long")
-    counted = rows.repartition(spread).mapInArrow(products, f"doc_id {id_type}, n_tokens long, n_bytes long")
-    return counted.groupBy("doc_id").agg(F.sum("n_bytes").alias("n_bytes"), F.sum("n_tokens").alias("n_tokens"))
+    rows = docs.select(id_column, text_column).mapInArrow(frequencies, f"doc_id {id_type}, word binary, n long, n_bytes long, text_hash long")
+    counted = rows.repartition(spread).mapInArrow(products, f"doc_id {id_type}, n_tokens long, n_bytes long, text_hash long, copies long")
+    sums = counted.groupBy("doc_id", "text_hash").agg(*(F.sum(c).alias(c) for c in ("n_bytes", "n_tokens", "copies")))
+    each = [F.expr(f"{c} div copies").alias(c) for c in ("n_bytes", "n_tokens")]
+    return sums.select("doc_id", *each, F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).drop("copy")

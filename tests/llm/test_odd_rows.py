@@ -87,7 +87,7 @@ def test_operators_answer_for_every_row(spark, docs, tables, scratch):
     definition = queries.tokenizer_definition()
     token_files.write_token_files(docs, f"{scratch}/tokens", definition, 2)
     assert ids(token_files.read_token_files(spark, f"{scratch}/tokens")) == ALL
-    assert ids(token_counts.count_tokens(docs, definition)) == Counter(set(ALL))
+    assert ids(token_counts.count_tokens(docs, definition)) == ALL
     index = LineIndex.create(spark, f"{scratch}/index", 10)
     index.insert(docs)
     cleaned = index.clean(docs)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -40,11 +41,18 @@ def test_files_and_counts_match_the_tokenizer(spark, docs, scratch):
     want = sorted((str(i), len(x) + 1, zlib.crc32(np.array([*x, 2], "<u4").tobytes())) for i, texts in ids.items() for x in texts)
     assert sorted((str(i), n, crc) for _, i, n, crc in got) == want
     for sample in (16_000, 20):  # nearly all words common, few words common
-        counts = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, definition, sample_docs=sample).collect()}
-        assert counts == {i: sum(map(len, texts)) for i, texts in ids.items()}
+        counts = Counter((r.doc_id, r.n_tokens) for r in token_counts.count_tokens(docs, definition, sample_docs=sample).collect())
+        assert counts == Counter((i, len(text)) for i, texts in ids.items() for text in texts)
     assert token_counts.count_tokens(docs.limit(0), definition).count() == 0
 
 
+def test_each_row_keeps_its_own_count(spark):
+    rows = [(1, "one two  three"), (1, "one two  three"), (1, "one"), (None, "one two  three"), (None, "one"), (None, None), (None, "")]
+    docs, definition = spark.createDataFrame(rows, "doc_id long, text string"), queries.tokenizer_definition()
+    alone = {t: token_counts.count_tokens(spark.createDataFrame([(1, t)], docs.schema), definition).first()[1:] for t in {t for _, t in rows}}
+    assert Counter(map(tuple, token_counts.count_tokens(docs, definition).collect())) == Counter((i, *alone[t]) for i, t in rows)
+
+
 def test_long_words_are_common_words_too(docs):
     common = token_counts.common_words(docs.select("text"), queries.tokenizer_definition(), 16_000)
     assert token_counts._name(b"=" * 80) in common and max(map(len, common)) <= 64
