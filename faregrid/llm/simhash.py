@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faregrid.llm.columns import own_columns
@@ -134,6 +134,11 @@ def _links(keys: np.ndarray, fps: np.ndarray, max_bits: int, segment_bits: int)
     return pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
 
+def _block_pairs(mine: Column, blocks: Column) -> Column:
+    """The pairs that block ``mine`` forms with each of the blocks, the smaller number first."""
+    return F.transform(F.sequence(F.lit(0), blocks - 1), lambda k: F.struct(F.least(mine, k).alias("smaller"), F.greatest(mine, k).alias("larger")))
+
+
 def near_links(distinct_fps: DataFrame, max_bits: int, segment_bits: int = 2, block: int = 4096) -> DataFrame:
     """Links (a, b) between different fingerprints of the column ``fp`` (no value twice) that differ
     in at most ``max_bits`` bits: all that are needed to connect what is connected."""
@@ -152,8 +157,7 @@ def near_links(distinct_fps: DataFrame, max_bits: int, segment_bits: int = 2, bl
     mine = F.pmod(F.xxhash64("fp"), F.col("blocks")).cast("int")
     spread = filed.join(crowded, "line", "left").withColumn("mine", F.coalesce(mine, F.lit(0))).select(
         "line", "fp",
-        F.explode(F.transform(F.sequence(F.lit(0), F.coalesce(F.col("blocks"), F.lit(1)) - 1),
-                              lambda k: F.least("mine", k) * 1_000_000 + F.greatest("mine", k))).alias("blocks"),
+        F.explode(_block_pairs(F.col("mine"), F.coalesce(F.col("blocks"), F.lit(1)))).alias("blocks"),
     ).select(F.xxhash64("line", "blocks").alias("group"), "fp")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from faregrid.llm import simhash
 
@@ -63,3 +64,8 @@ def test_links_connect_all_that_is_close(spark, max_bits, block):
             low, high = sorted((group[a], group[b]))
             group = {i: low if g == high else g for i, g in group.items()}
     assert group == plain_groups(fps, max_bits)
+
+
+def test_thousands_of_blocks_have_different_pairs(spark):
+    pairs = spark.range(1).select(F.explode(simhash._block_pairs(F.lit(2999), F.lit(3000))).alias("pair")).select("pair.*")
+    assert {tuple(r) for r in pairs.collect()} == {(k, 2999) for k in range(3000)}
