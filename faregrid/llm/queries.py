@@ -8,11 +8,24 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregrid.llm import decontamination, language, licences, mixing, pseudonyms, quality, simhash, token_counts, token_files
+from faregrid.llm import (
+    alignment,
+    decontamination,
+    language,
+    licences,
+    mixing,
+    pseudonyms,
+    quality,
+    resampling,
+    shards,
+    simhash,
+    token_counts,
+    token_files,
+)
 from faregrid.llm.line_index import LineIndex
 from faregrid.llm.words import read_definition
 from faregrid.sources.tables import read_table
-from faregrid.sources.workspace import new_run_dir
+from faregrid.sources.workspace import materialize, new_run_dir
 
 #: Words per shingle and differing bits of near-duplicate documents.
 SHINGLE_WORDS, MAX_BITS = 3, 3
@@ -20,6 +33,8 @@ SHINGLE_WORDS, MAX_BITS = 3, 3
 END_ID, TOKEN_LIMIT = 2, 2048
 #: Passes over the smallest source when sources are mixed.
 MAX_REPEATS = 2.0
+#: Parts into which the corpus is cut for training.
+SHARDS = 24
 
 
 def tokenizer_definition(folder: str | None = None) -> str:
@@ -88,3 +103,25 @@ def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices in all documents, by line and licence family."""
     docs = read_table(spark, tables_dir, "documents")
     return licences.find_licences(docs, licences.fit_licence_model(docs))
+
+
+def documents_in_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as shards, read them back and digest what they hold."""
+    path = new_run_dir(spark, "shards")
+    shards.write_shards(read_table(spark, tables_dir, "documents"), path, SHARDS)
+    text = F.coalesce("text", F.lit(""))
+    return shards.read_shards(spark, path).select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each document is like the benchmark, and a tenth of them drawn accordingly."""
+    return resampling.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")).drop("n_words")
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level tokenizer and of one with word pieces stand against each other in every document."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as a, open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as b:
+        aligned = alignment.align_tokens(read_table(spark, tables_dir, "documents"), a.read(), b.read())
+    return alignment.alignment_figures(materialize(aligned, new_run_dir(spark, "aligned-tokens")))
