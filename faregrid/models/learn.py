@@ -14,8 +14,7 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +50,7 @@ def fare_regression(merged: DataFrame) -> DataFrame:
         slot_minute_of_day().alias("f_slot"),
         F.col("fare_amount").cast("double").alias("label"),
     )
+    rows = materialize(rows, new_run_dir(merged.sparkSession, "fare-features"))  # so that training does not join again
     train = rows.where(F.col("month").isin(list(TRAIN_MONTHS)))
     test = rows.where(F.col("month").isin(list(TEST_MONTHS)))
     scored = _gbt_regression(train, test, ["f_distance", "f_secs", "f_slot"], "label", "predicted_fare")
@@ -106,21 +106,26 @@ def tip_classifier(fares: DataFrame) -> DataFrame:
     train = rows.where(F.col("month").isin(list(TRAIN_MONTHS)))
     test = rows.where(F.col("month").isin(list(TEST_MONTHS)))
 
-    def pipeline(strength: float, l1_share: float) -> Pipeline:
-        assembler = VectorAssembler(inputCols=["f_fare", "f_surcharge", "f_hour"], outputCol="_raw_features",
-                                    handleInvalid="keep")
-        scaler = StandardScaler(inputCol="_raw_features", outputCol="_features")
+    features = ["f_fare", "f_surcharge", "f_hour"]
+    vectors = VectorAssembler(inputCols=features, outputCol="_features")
+
+    def tipped(rows: DataFrame, strength: float, l1_share: float) -> Column:
+        """The probability by a model of ``rows``, as an expression: a fitted model holds its session, which tasks can't take."""
         model = LogisticRegression(featuresCol="_features", labelCol="_y", regParam=strength, elasticNetParam=l1_share, maxIter=50)
-        return Pipeline(stages=[assembler, scaler, model])
+        fitted = model.fit(vectors.transform(rows))
+        logit = sum((F.col(f) * float(c) for f, c in zip(features, fitted.coefficients)), F.lit(float(fitted.intercept)))
+        return 1 / (1 + F.exp(-logit))
 
     fit_months, check_months = TRAIN_MONTHS[:-2], TRAIN_MONTHS[-2:]
     fit, check = (train.where(F.col("month").isin(list(m))) for m in (fit_months, check_months))
-    tipped = vector_to_array("probability")[1]
-    loss = -F.avg(F.log(F.greatest(F.when(F.col("label"), tipped).otherwise(1 - tipped), F.lit(1e-12))))
-    losses = {p: pipeline(*p).fit(fit).transform(check).agg(loss).first()[0] for p in TIP_PENALTIES}
-    best = min(TIP_PENALTIES, key=lambda p: math.inf if losses[p] is None else losses[p])
-    scored = pipeline(*best).fit(train).transform(test)
-    return scored.select("medallion", "hack_license", "pickup_datetime", "month", "label", tipped.alias("tip_prob"))
+
+    def loss(penalty: tuple[float, float]) -> float:
+        p = tipped(fit, *penalty)
+        found = check.agg(-F.avg(F.log(F.greatest(F.when(F.col("label"), p).otherwise(1 - p), F.lit(1e-12))))).first()[0]
+        return math.inf if found is None else found
+
+    best = min(TIP_PENALTIES, key=loss)
+    return test.select("medallion", "hack_license", "pickup_datetime", "month", "label", tipped(train, *best).alias("tip_prob"))
 
 
 def pickup_zones(trips: DataFrame, in_area: Column, k: int = 12, seed: int = 7) -> tuple[DataFrame, DataFrame]:

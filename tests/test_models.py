@@ -84,6 +84,24 @@ def test_planted_fare_anomaly_scores_highest(spark):
     assert top.medallion == "OUT"
 
 
+def test_planted_fare_without_peers_scores_high(spark, sf001, scratch):
+    merged = merging.merged_trips(spark, sf001)
+    # Made-up: a fare of 3,000 dollars for a trip that no other one is like.
+    planted = merged.limit(1).withColumns({"medallion": F.lit("OUT"), "trip_distance": F.lit(61.3).cast("float"),
+                                           "trip_time_in_secs": F.lit(40_000), "fare_amount": F.lit(3000).cast("float")})
+    scored = scores.fare_anomaly_scores(merged.unionByName(planted), f"{scratch}/work")
+    assert scored.count() == merged.where(~F.isnan("fare_amount")).count() + 1
+    assert scored.agg(F.min("peers")).first()[0] >= scores.LEAST_PEERS
+    assert "OUT" in {r.medallion for r in scored.orderBy(F.desc("anomaly_score")).limit(5).collect()}
+
+
+def test_models_run_after_a_job_that_writes_months(spark, sf0001):
+    """Writing months leaves an observer in the session, which no task can take along."""
+    assert merging.monthly_job(spark, sf0001).count()
+    for query in (learning.tip_probabilities, learning.pickup_zone_centres, learning.fare_predictions):
+        assert query(spark, sf0001).collect()
+
+
 def test_forecast_covers_the_next_week(spark, sf001):
     out = learning.demand_forecast(spark, sf001).collect()
     last = staging.complete_trips(spark, sf001).agg(F.max(F.col("pickup_datetime").cast("date"))).first()[0]
