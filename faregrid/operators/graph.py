@@ -27,5 +27,5 @@ def vehicle_driver_components(
     sizes = materialize(nodes.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")), f"{work}/sizes")
     return nodes.join(sizes, "component").select(
         F.when(F.col("node").startswith("0"), left).otherwise(right).alias("node_type"),
-        F.substring("node", 2, 1_000_000).alias("node_id"), F.substring("component", 2, 1_000_000).alias("component"), "component_size",
+        F.substr("node", F.lit(2)).alias("node_id"), F.substr("component", F.lit(2)).alias("component"), "component_size",
     )

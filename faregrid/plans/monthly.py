@@ -13,15 +13,17 @@ that stops part way is recovered by running it again.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faregrid.feeds import AUDIT_SCHEMA, MERGED_COLUMNS, MERGED_SCHEMA
 from faregrid.functions.slots import DEFAULT_SLOT_CUTS
 from faregrid.operators.merge import join_trip_fare
 from faregrid.operators.quality import clean_fares, clean_trips, null_audit
-from faregrid.sources.parquet_months import read_audit, read_months, write_audit, write_months
+from faregrid.sources.parquet_months import has_month, read_audit, read_months, write_audit, write_months
 from faregrid.sources.workspace import materialize
 
 
@@ -60,6 +62,15 @@ class RunOutput:
         return read_audit(spark, self.audit, AUDIT_SCHEMA)
 
 
+def month_manifest(spark: SparkSession, out: RunOutput, months: Iterable[int]) -> DataFrame:
+    """(month, merged_rows, first_pickup, last_pickup) for those of ``months`` that the merged table has a partition for,
+    with rows or without; a month whose partition was lost is left out."""
+    stored = spark.createDataFrame([(m,) for m in months if has_month(spark, out.merged, m)], "month int")
+    rows = out.read_merged(spark).groupBy("month").agg(
+        F.count(F.lit(1)).alias("merged_rows"), F.min("pickup_datetime").alias("first_pickup"), F.max("pickup_datetime").alias("last_pickup"))
+    return stored.join(rows, "month", "left").fillna(0, ["merged_rows"]).select("month", "merged_rows", "first_pickup", "last_pickup")
+
+
 def run_monthly(
     spark: SparkSession, trips: DataFrame, fares: DataFrame, out_root: str, cuts=DEFAULT_SLOT_CUTS
 ) -> RunOutput:

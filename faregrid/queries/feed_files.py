@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from faregrid.feeds import AUDIT_SCHEMA, FARE, TRIP
 from faregrid.operators.quality import null_audit, prune
 from faregrid.plans.feed_run import month_status, plan_months, run_delivery, stage
-from faregrid.plans.monthly import RunOutput
+from faregrid.plans.monthly import RunOutput, month_manifest
 from faregrid.plans.validation import quarantine_and_stage, quarantined, read_quarantine
 from faregrid.sources.csv_feeds import (
     base_name,
@@ -126,10 +126,7 @@ def published_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     can tell a month without rows from one that was never delivered."""
     delivery = delivery_from_lines(read_feed_lines(spark, tables_dir))
     out = run_delivery(spark, delivery, new_run_dir(spark, "feeds"))
-    months = spark.createDataFrame([(m,) for m in plan_months(delivery)], "month int")
-    rows = out.read_merged(spark).groupBy("month").agg(
-        F.count(F.lit(1)).alias("merged_rows"), F.min("pickup_datetime").alias("first_pickup"), F.max("pickup_datetime").alias("last_pickup"))
-    return months.join(rows, "month", "left").fillna(0, ["merged_rows"]).select("month", "merged_rows", "first_pickup", "last_pickup")
+    return month_manifest(spark, out, plan_months(delivery))
 
 
 def feed_run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
