@@ -110,11 +110,17 @@ def heavy_hitters(df: DataFrame, min_share: float = 0.02, key: str = "medallion"
     )
 
 
+FARE_PARTS = ("fare_amount", "surcharge", "mta_tax", "tip_amount", "tolls_amount")
+
+
+def sum_of_parts() -> Column:
+    """What a fare's total should be, as double."""
+    return reduce(lambda a, b: a + b, (F.col(c).cast("double") for c in FARE_PARTS))
+
+
 def fare_total_mismatches(fares: DataFrame, tolerance: float = 0.01) -> DataFrame:
-    parts_cols = ("fare_amount", "surcharge", "mta_tax", "tip_amount", "tolls_amount")
-    all_cols = (*parts_cols, "total_amount")
-    ok = reduce(lambda a, b: a & b, (F.col(c).isNotNull() & ~F.isnan(c) for c in all_cols))
-    parts = reduce(lambda a, b: a + b, (F.col(c).cast("double") for c in parts_cols))
+    ok = reduce(lambda a, b: a & b, (F.col(c).isNotNull() & ~F.isnan(c) for c in (*FARE_PARTS, "total_amount")))
+    parts = sum_of_parts()
     return (
         fares.where(ok)
         .select("medallion", "hack_license", "vendor_id", "pickup_datetime", "month", "total_amount",
