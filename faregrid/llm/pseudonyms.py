@@ -74,12 +74,10 @@ def _readings(found: str, marks: str) -> list[tuple[str, str]]:
 
 
 def _card(found: str, p: Permutation, inside: bool) -> tuple[str, int] | None:
-    readings = [(shape, digits) for shape, digits in _readings(found, " -") if len(digits) >= 13]
-    grouped = [x for x in readings if all(len(g) >= 4 for g in re.split("[ -]", x[0])[:-1])]
-    issued = [x for x in grouped if _ISSUED.fullmatch(x[1])]
-    for shape, digits in issued if inside else [*issued, *readings[:1], *grouped]:
-        if not _luhn(digits) and len(set(digits)) > 1:
-            body = p.text(digits[:-1], "card")
+    for shape, digits in _readings(found, " -"):
+        grouped = all(len(g) >= 4 for g in re.split("[ -]", shape)[:-1])
+        if grouped and _ISSUED.fullmatch(digits) and not _luhn(digits):
+            body = p.text(digits[:-1], "card", lambda s: bool(_ISSUED.fullmatch(s + "0")))
             return _fill(shape, body + str(-_luhn(body + "0") % 10)), len(shape)
     return None
 
@@ -147,10 +145,13 @@ def _date(found: str, p: Permutation) -> str | None:
             continue
         if not 0 <= day < _DAYS:
             return None
-        while True:
-            day = p.number(day, 271, 270, "date")
-            if day < _DAYS:
-                return dt.date.fromordinal(_FIRST_DAY + day).strftime(form)
+        # Days and months keep their number of digits, so that dates without leading zeros keep their form.
+        digits = lambda day: (dt.date.fromordinal(_FIRST_DAY + day).day > 9, dt.date.fromordinal(_FIRST_DAY + day).month > 9)
+        kept = digits(day)
+        while (day := p.number(day, 271, 270, "date")) >= _DAYS or digits(day) != kept:
+            pass
+        sizes = iter(map(len, re.findall("[0-9]+", found)))
+        return re.sub("[0-9]+", lambda m: m[0][-next(sizes):], dt.date.fromordinal(_FIRST_DAY + day).strftime(form))
     return None
 
 
@@ -172,7 +173,7 @@ _PHONE_SIZES = {"1": 10, "7": 10, "31": 9, "33": 9, "34": 9, "41": 9, "44": 10,
 _RUNS: list[tuple[str, str, Callable[[str, Permutation, bool], tuple[str, int] | None]]] = [
     ("account", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])", _account),
     # After a plus, up to 15 digits are a phone number.
-    ("card", r"(?:(?<!\+)|(?=(?:[ -]?[0-9]){16}))[0-9](?:[ -]?[0-9]){12,18}(?![0-9])", _card),
+    ("card", r"(?=[0-9]{4})(?:(?<!\+)|(?=(?:[ -]?[0-9]){16}))[0-9](?:[ -]?[0-9]){12,18}(?![0-9])", _card),
     ("phone", r"(?:\+|00(?=[1-9][0-9]{0,2}[ .-]))[1-9](?:[ ()./-]{0,2}[0-9]){7,14}(?![0-9])", _international),
     # A German or British number: area code, then groups of any length; no social security number, no list such as 010 020 030.
     ("phone", r"(?![0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])|[0-9]{3} 0[0-9]{2} 0[0-9]{2}(?![0-9]))\(?0[1-9][0-9]{1,4}(?:\) ?| ?[/-] ?| )[0-9]{2,9}(?:[ -][0-9]{2,5}){0,4}(?![0-9])", _national),
@@ -192,7 +193,8 @@ _NUMBERS = [(kind, re.compile(_BEFORE + pattern), change) for kind, (pattern, ch
 _LONG_NUMBERS = [(kind, re.compile(_BEFORE + pattern), change) for kind, pattern, change in _RUNS]
 _HAS_NUMBER = re.compile(r"[0-9][0-9 ()./-]{2,}[0-9]|[0-9]/[0-9]")
 _EMAIL = re.compile(r"(?<![A-Za-z0-9._%+-])([A-Za-z0-9._%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.)*[A-Za-z0-9-]{1,63})(?=\.[A-Za-z]{2,})")
-_PASSWORD = re.compile(r"(?i)(?<![A-Za-z])((?:password|passwd|pwd|secret|api[_-]?key|token)[ ]?[=:][ ]?[\x22\x27]?)([A-Za-z0-9+/_-]{6,})")
+#: Ordinary words, as in "password: required", have no digit and no capital within.
+_PASSWORD = re.compile(r"(?<![A-Za-z])((?i:password|passwd|pwd|secret|api[_-]?key|token)[ ]?[=:][ ]?[\x22\x27]?)(?=[A-Za-z+/_-]*(?:[0-9]|[a-z][A-Z]))([A-Za-z0-9+/_-]{6,})")
 
 
 def pseudonymize(text: str, p: Permutation) -> tuple[str, Counter]:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
+import time
 
 import pytest
 
-from faregrid.llm.pseudonyms import Permutation, pseudonymize, pseudonymize_documents
+from faregrid.llm.pseudonyms import _ISSUED, Permutation, _luhn, pseudonymize, pseudonymize_documents
 
 P = Permutation(b"a key for tests")
 
@@ -60,10 +61,31 @@ def test_phone_numbers(forms):
 
 
 def test_other_numbers_stay():
-    text = "010 020 030, 1 612 345 678, 612,345,678, ISBN 0306406157, 0.0123456789, 0,0123456789, 1999 2000 2001, Order 4111111111111112, version 1.2.3.4.5, 300.1.1.1, 2023-13-45, 000-12-3456, 12 monkeys, a@b, x=1\0 3.14159265358979"
+    text = "010 020 030, 1 612 345 678, 612,345,678, ISBN 0306406157, 0.0123456789, 0,0123456789, 1999 2000 2001, Order 4111111111111112, 0810992847249404, 3417310086869215, 4 1 1 1 1 1 1 1 1 1 1 1 1 1 1 1, token: classification, secret: everything, password: Required, version 1.2.3.4.5, 300.1.1.1, 2023-13-45, 000-12-3456, 12 monkeys, a@b, x=1\0 3.14159265358979"
     assert pseudonymize(text, P) == (text, {})
 
 
+@pytest.mark.parametrize("date", ["1.2.2013", "1.12.2013", "15.2.2013", "1/2/2013", "01.02.2013", "28.11.1999"])
+def test_dates_keep_their_form(date):
+    new = pseudonymize(date, P)[0]
+    assert new != date and re.sub("[0-9]", "9", new) == re.sub("[0-9]", "9", date) and pseudonymize(new, P)[1] == {"date": 1}
+    day, month, year = pseudonymize("1.2.2013", P)[0].split(".")
+    assert pseudonymize("2013-02-01", P)[0] == f"{year}-0{month}-0{day}", "one pseudonym however a date is written"
+
+
+def test_cards_stay_issued_numbers():
+    for k in range(200):
+        body = f"4{k:014d}"
+        new = pseudonymize(body + str(-_luhn(body + "0") % 10), P)[0]
+        assert _ISSUED.fullmatch(new) and not _luhn(new)
+
+
+def test_tables_of_numbers_are_read_quickly():
+    began = time.process_time()
+    assert pseudonymize("1 2 3 4 5 6 7 8 " * 5000, P)[1] == {}
+    assert time.process_time() - began < 1
+
+
 def test_documents(spark):
     docs = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (2, "call 555-123-4567 " * 3000, "x")], "doc_id long, text string, replaced string")
     out = [(r.doc_id, r.replaced) for r in pseudonymize_documents(docs, b"k").collect()]
