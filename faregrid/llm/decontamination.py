@@ -5,8 +5,8 @@ one run over the text (Karp-Rabin), and windows that an item shares are the seed
 longest match is marked again and again, as long as it overlaps no marked word on either side.  If the
 marked tiles cover enough of an item's words, the document contains it, whatever their order.
 
-Every document is compared with all items.  The items are sent to the tasks in blocks of limited size, so
-a larger benchmark means more blocks, not larger ones.
+Every document is compared with all items.  The items are sent to the tasks in blocks of limited size, one after
+another, so a larger benchmark means more passes, not more memory.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import re
 import string
 import unicodedata
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from faregrid.llm.columns import free_name
 from faregrid.llm.text import word_blocks
+from faregrid.sources.workspace import materialize, new_run_dir
 
 #: Words of benchmark text in a block that is sent to the tasks.
 BLOCK_WORDS = 1_000_000
@@ -126,43 +129,59 @@ class Items:
 
 
 def _leaks_in(text: Column, sent: Broadcast, id_type: str, least_match: int, least_coverage: float) -> Column:
+    """An array of (item_id, coverage, tiles): the items of a block that each text contains, empty if it is null."""
     leaks = DataType.fromDDL(f"array<struct<item_id: {id_type}, coverage: double, tiles: int>>")
     arrow_type = to_arrow_type(leaks)
 
     @F.arrow_udf(leaks)
     def search(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        items = Items([t for _, t in sent.value], least_match, least_coverage)
-        names = [i for i, _ in sent.value]
+        by_width: dict[int, list] = {}  # an item shorter than the least match is a match of its own length
+        for item, text in sent.value:
+            by_width.setdefault(min(least_match, sum(map(len, word_blocks(_plain(text))))), []).append((item, text))
+        blocks = [([i for i, _ in rows], Items([t for _, t in rows], width, least_coverage)) for width, rows in by_width.items() if width]
         for column in texts:
-            found = [items.search(t.as_py() or "") for t in column]
-            yield pa.array([[{"item_id": names[i], "coverage": c, "tiles": n} for i, c, n in row] for row in found], arrow_type)
+            found = [[(names[i], c, n) for names, items in blocks for i, c, n in items.search(t.as_py() or "")] for t in column]
+            yield pa.array([[{"item_id": i, "coverage": c, "tiles": n} for i, c, n in row] for row in found], arrow_type)
 
     return search(text)
 
 
-def leaks_of(text: Column, benchmark: DataFrame, least_match: int = 5, least_coverage: float = 0.8) -> Column:
-    """An array of (item_id, coverage, tiles): the benchmark items that each text contains; empty if there are
-    none or the text is null.
+def _search(texts: DataFrame, benchmark: DataFrame, least_match: int, least_coverage: float) -> DataFrame:
+    """``texts``, a key and a text, without the text but with ``leaks``, rows without leaks left out.
 
-    Words are compared without punctuation and without case, in any script.  Items that are null or have fewer
-    than ``least_match`` words are never found."""
+    There is one pass over the texts for each block of items.  With several blocks, what a pass finds is written before the
+    next one begins, so no more than one block is ever in memory."""
+    spark, (key, text) = texts.sparkSession, texts.columns
     items = benchmark.where("text is not null").select("item_id", "text").distinct()
     words = items.agg(F.sum(F.regexp_count("text", F.lit(r"\S+"))).alias("n")).first().n or 0
     blocks, id_type = max(1, -(-words // BLOCK_WORDS)), benchmark.schema["item_id"].dataType.simpleString()
-    found = []
+    work, found = new_run_dir(spark, "leaks"), []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        sent = benchmark.sparkSession.sparkContext.broadcast(sorted(map(tuple, rows), key=str))
-        found.append(_leaks_in(text, sent, id_type, least_match, least_coverage))
-    return F.concat(*found)
+        sent = spark.sparkContext.broadcast(sorted(map(tuple, rows), key=str))
+        leaks = texts.select(key, _leaks_in(F.col(text), sent, id_type, least_match, least_coverage).alias("leaks")).where(F.size("leaks") > 0)
+        if blocks > 1:
+            leaks = materialize(leaks, f"{work}/block-{block}")
+            sent.destroy()
+        found.append(leaks)
+    return reduce(DataFrame.unionAll, found)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_match: int = 5, least_coverage: float = 0.8) -> DataFrame:
-    """(doc_id, item_id, coverage, tiles) for each document and benchmark item that it contains."""
-    leaks = leaks_of(F.col("text"), benchmark, least_match, least_coverage)
-    return docs.select("doc_id", F.explode(leaks).alias("leak")).select("doc_id", "leak.*")
+    """(doc_id, item_id, coverage, tiles) for each document and benchmark item that it contains.
+
+    Words are compared without punctuation and without case, in any script.  An item of fewer than ``least_match`` words must
+    occur as a whole; one that is null or has no word is never found.  A null text contains nothing.  Repeated
+    documents give repeated rows, repeated items count once; other columns are ignored; without documents or items there
+    are no rows."""
+    leaks = _search(docs.select("doc_id", "text"), benchmark, least_match, least_coverage)
+    return leaks.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
 
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame, least_match: int = 5, least_coverage: float = 0.8) -> DataFrame:
-    """The documents that contain no benchmark item, with all their columns."""
-    return docs.where(F.size(leaks_of(F.col("text"), benchmark, least_match, least_coverage)) == 0)
+    """The documents that contain no benchmark item, as they are; see ``find_leaks``.  Leaks follow from the text alone, so
+    documents are left out by a digest of theirs."""
+    digest = F.md5(F.col("text").cast("binary"))
+    leaking = _search(docs.select(digest.alias("digest"), "text"), benchmark, least_match, least_coverage).select("digest").distinct()
+    leaking = materialize(leaking, new_run_dir(docs.sparkSession, "leaking-texts")).withColumnRenamed("digest", own := free_name(docs, "digest"))
+    return docs.join(leaking, digest == F.col(own), "left_anti")
