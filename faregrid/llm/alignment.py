@@ -17,12 +17,12 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from faregrid.sources.workspace import materialize, new_run_dir
 
@@ -31,7 +31,6 @@ _MOST_WORDS = 300_000
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
 _PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _LONG_RUN = re.compile(r"\s{50000}|[^\w\s]{50000}|_{50000}")
-_COLUMNS = ("a_ids", "b_ids", "a_sizes", "b_sizes")
 
 
 def token_groups(a: list[int], b: list[int]) -> tuple[int, list[tuple[int, int, int]]]:
@@ -138,15 +137,25 @@ class TokenPair:
         a = self.library.encode(text, add_special_tokens=False).ids if slow else self.a.encode_ordinary(text)
         return np.array(a, np.int32), np.frombuffer(b"".join(b), np.int32)
 
-    def align(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of both, and how many of each every group has."""
+    def align(self, text: str) -> tuple[int, int, np.ndarray, str]:
+        """How many tokens of each there are, the ids that are linked in each group, and all groups as text."""
         a, b = self.ids(text)
         groups, odd = token_groups(np.cumsum(self.a_lengths[a]).tolist(), np.cumsum(self.b_lengths[b]).tolist())
         a_sizes, b_sizes = np.ones(groups, np.int32), np.ones(groups, np.int32)
         if odd:
             at, of_a, of_b = np.array(odd).T
             a_sizes[at], b_sizes[at] = of_a, of_b
-        return a, b, a_sizes, b_sizes
+        a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
+        tokens = np.empty(len(a) + len(b), np.int32)
+        tokens[np.arange(len(a)) + np.repeat(b_ends - b_sizes, a_sizes)] = a
+        tokens[np.arange(len(b)) + np.repeat(a_ends, b_sizes)] = b
+        form = ";".join(map(_group_form, a_sizes.tolist(), b_sizes.tolist()))
+        return len(a), len(b), a[a_ends - 1].astype(np.int64) * len(self.b_lengths) + b[b_ends - 1], form % tuple(tokens.tolist())
+
+
+@lru_cache(maxsize=10_000)
+def _group_form(a: int, b: int) -> str:
+    return ",".join(["%d"] * a) + "|" + ",".join(["%d"] * b)
 
 
 def _byte_signs() -> dict[str, int]:
@@ -163,110 +172,90 @@ def _token_pair(a_definition: str, b_model: bytes) -> TokenPair:
     return TokenPair(a_definition, b_model)
 
 
-def _lists(parts: list[np.ndarray]) -> pa.Array:
-    ends = np.cumsum([0, *map(len, parts)])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *parts]), pa.int32()))
+def vocabulary_size(b_model: bytes) -> int:
+    from sentencepiece import SentencePieceProcessor
+
+    return SentencePieceProcessor(model_proto=b_model).get_piece_size()
 
 
 def align_tokens(docs: DataFrame, a_definition: str, b_model: bytes) -> DataFrame:
-    """(doc_id, a_ids, b_ids, a_sizes, b_sizes) per row of ``docs``: the ids that two tokenizers give a text with a space
-    in front, and the number of tokens of each that every group has.
+    """(doc_id, n_a, n_b, groups, links) per row of ``docs``: how many tokens two tokenizers give a text with a space in front,
+    the groups in order as ``a1,a2|b1;a3|b2``, and for each group its linked pair of ids as one number, the first id times
+    the size of the second vocabulary plus the second id.
 
-    A text that is null or empty, or that the tokens of either do not give again, has empty lists.  Repeated rows and
-    rows without doc_id are aligned each by itself; other columns are ignored; an empty table gives an empty result."""
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    sent = docs.sparkSession.sparkContext.broadcast((a_definition, b_model))
+    A text that is null or empty, or that the tokens of either do not give again, has no tokens and no groups.  Repeated
+    rows and rows without doc_id are aligned each by itself; other columns are ignored; an empty table gives an empty
+    result."""
+    spark, id_type = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
+    sent = spark.sparkContext.broadcast((a_definition, b_model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = _token_pair(*sent.value)
         for whole in batches:
-            for batch in (whole.slice(at, 500) for at in range(0, whole.num_rows, 500)):
-                aligned = [pair.align(text.as_py() or "") for text in batch.column(1)]
-                yield pa.record_batch([batch.column(0), *map(_lists, zip(*aligned))], names=["doc_id", *_COLUMNS])
-
-    lists = ", ".join(f"{c} array<int>" for c in _COLUMNS)
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, {lists}")
-
+            for batch in (whole.slice(at, 200) for at in range(0, whole.num_rows, 200)):
+                n_a, n_b, links, groups = zip(*(pair.align(text.as_py() or "") for text in batch.column(1)))
+                ends = pa.array(np.cumsum([0, *map(len, links)]), pa.int32())
+                yield pa.record_batch([batch.column(0), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups, pa.string()),
+                                       pa.ListArray.from_arrays(ends, pa.array(np.concatenate(links)))], names=["doc_id", "n_a", "n_b", "groups", "links"])
 
-def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The linked pairs of all documents of a batch in a row, as one number each, and where each document's links start."""
-    a_ids, b_ids, a_sizes, b_sizes = (batch.column(batch.schema.get_field_index(c)) for c in _COLUMNS)
-    last = lambda ids, sizes: ids.flatten().to_numpy()[np.cumsum(sizes.flatten().to_numpy()) - 1].astype(np.int64)
-    sizes = a_sizes.value_lengths().to_numpy()
-    return last(a_ids, a_sizes) << 32 | last(b_ids, b_sizes), np.cumsum(sizes) - sizes
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, n_a long, n_b long, groups string, links array<long>")
 
 
-def link_counts(aligned: DataFrame) -> DataFrame:
-    """(pair, links, best): how often each pair of ids is linked in all documents, and whether no other id of the first
-    tokenizer is linked more often with its id of the second.  ``pair`` holds the first id times 2**32 plus the second."""
+def link_counts(aligned: DataFrame, second_ids: int) -> DataFrame:
+    """(pair, n, best): how often each pair of ids is linked in all documents, and whether no other id of the first
+    tokenizer is linked more often with its id of the second, whose vocabulary has ``second_ids`` ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        as_batch = lambda: pa.record_batch([pa.array(pairs), pa.array(counts)], names=["pair", "links"])
-        for batch in batches:
-            new, n = np.unique(_links(batch)[0], return_counts=True)
-            pairs, place = np.unique(np.concatenate([pairs, new]), return_inverse=True)
-            counts = np.bincount(place, np.concatenate([counts, n]), len(pairs)).astype(np.int64)
-            if len(pairs) > 1_000_000:
-                yield as_batch()
-                pairs, counts = pairs[:0], counts[:0]
+        as_batch = lambda: pa.record_batch([pa.array(pairs), pa.array(counts)], names=["pair", "n"])
+        for whole in batches:
+            for batch in (whole.slice(at, 1000) for at in range(0, whole.num_rows, 1000)):
+                new, n = np.unique(batch.column(0).flatten().to_numpy(), return_counts=True)
+                pairs, place = np.unique(np.concatenate([pairs, new]), return_inverse=True)
+                counts = np.bincount(place, np.concatenate([counts, n]), len(pairs)).astype(np.int64)
+                if len(pairs) > 1_000_000:
+                    yield as_batch()
+                    pairs, counts = pairs[:0], counts[:0]
         yield as_batch()
 
-    counted = aligned.select(*_COLUMNS).mapInArrow(run, "pair long, links long").groupBy("pair").agg(F.sum("links").alias("links"))
+    counted = aligned.select("links").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     counted = materialize(counted, new_run_dir(aligned.sparkSession, "linked-pairs"))
-    second = F.col("pair").bitwiseAND(0xFFFFFFFF)
-    most = counted.groupBy(second.alias("_second")).agg(F.max("links").alias("_most"))
-    return counted.join(most, second == F.col("_second")).select("pair", "links", (F.col("links") == F.col("_most")).alias("best"))
-
-
-@lru_cache(maxsize=10_000)
-def _group_form(a: int, b: int) -> str:
-    return ",".join(["%d"] * a) + "|" + ",".join(["%d"] * b)
-
-
-def _group_text(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> str:
-    """Groups in order as ``a1,a2|b1;a3|b2``."""
-    tokens = np.empty(len(a) + len(b), np.int32)
-    tokens[np.arange(len(a)) + np.repeat(np.cumsum(b_sizes) - b_sizes, a_sizes)] = a
-    tokens[np.arange(len(b)) + np.repeat(np.cumsum(a_sizes), b_sizes)] = b
-    return ";".join(map(_group_form, a_sizes.tolist(), b_sizes.tolist())) % tuple(tokens.tolist())
+    second = F.col("pair") % second_ids
+    most = counted.groupBy(second.alias("_second")).agg(F.max("n").alias("_most"))
+    return counted.join(most, second == F.col("_second")).select("pair", "n", (F.col("n") == F.col("_most")).alias("best"))
 
 
-def alignment_figures(aligned: DataFrame, most_sent: int = 500_000) -> DataFrame:
-    """(doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256) per row of ``aligned``, which must be stored.
+def with_link_figures(aligned: DataFrame, second_ids: int, most_sent: int = 500_000) -> DataFrame:
+    """``aligned``, which must be stored, with ``n_best`` and ``count_sum`` in place of ``links``: how many links have the most
+    frequent pair of their second id, and the sum of the counts of all links' pairs.
 
-    ``n_best`` counts the links whose pair is the most frequent one of its second id, ``count_sum`` adds up the counts of
-    all links' pairs, and the last column is a digest of the groups, '' without tokens.  The ``most_sent`` most frequent
-    pairs go to all tasks; others are looked up by a join, in which none of them can be frequent."""
+    The ``most_sent`` most frequent pairs go to all tasks.  Others are looked up by a join, in which none of them can be
+    frequent."""
     spark, work = aligned.sparkSession, new_run_dir(aligned.sparkSession, "alignment")
-    pairs = materialize(link_counts(aligned), f"{work}/pairs")
-    top = pairs.orderBy(F.desc("links"), "pair").limit(most_sent).toArrow().sort_by("pair")
-    sent = spark.sparkContext.broadcast(tuple(top[c].to_numpy() for c in ("pair", "links", "best")))
+    pairs = materialize(link_counts(aligned, second_ids), f"{work}/pairs")
+    top = pairs.orderBy(F.desc("n"), "pair").limit(most_sent).toArrow().sort_by("pair")
+    sent = spark.sparkContext.broadcast(tuple(np.append(top[c].to_numpy(), last) for c, last in (("pair", -1), ("n", 0), ("best", 0))))
+    own = [c for c in aligned.columns if c != "links"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, links, best = sent.value
+        known, n, best = sent.value
         for whole in batches:
-            for batch in (whole.slice(at, 500) for at in range(0, whole.num_rows, 500)):
-                pairs, starts = _links(batch)
-                place = np.minimum(np.searchsorted(known, pairs), max(0, len(known) - 1))
-                hit = known[place] == pairs if len(known) else np.zeros(len(pairs), bool)
-                sums = lambda values: np.diff(np.concatenate([[0], np.cumsum(np.where(hit, values[place], 0) if len(known) else np.zeros(len(pairs), int))])[np.append(starts, len(pairs))])
-                rare = [pairs[s:e][~hit[s:e]] for s, e in zip(starts, np.append(starts[1:], len(pairs)))]
-                rows = [[np.asarray(batch.column(batch.schema.get_field_index(c))[k].values) for c in _COLUMNS] for k in range(batch.num_rows)]
-                digests = [sha256(_group_text(*r).encode()).hexdigest() if len(r[0]) else "" for r in rows]
-                n_a, n_b, n_groups = (pa.array([len(r[k]) for r in rows], pa.int64()) for k in (0, 1, 2))
-                ends = pa.array(np.cumsum([0, *map(len, rare)]), pa.int32())
-                yield pa.record_batch([batch.column(0), n_a, n_b, n_groups, n_groups, pa.array(sums(best.astype(int))), pa.array(sums(links)), pa.array(digests, pa.string()),
-                                       pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, np.int64), *rare])))],
-                                      names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "rare"])
-
-    id_type = aligned.schema["doc_id"].dataType.simpleString()
-    figures = aligned.select("doc_id", *_COLUMNS).mapInArrow(
-        run, f"doc_id {id_type}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string, rare array<long>")
+            for batch in (whole.slice(at, 1000) for at in range(0, whole.num_rows, 1000)):
+                links, sizes = batch.column(len(own)).flatten().to_numpy(), batch.column(len(own)).value_lengths().to_numpy()
+                place = np.searchsorted(known[:-1], links)
+                place[known[place] != links] = len(known) - 1  # the last entry stands for pairs that are not known
+                ends = np.cumsum([0, *sizes])
+                sums = [np.diff(np.append(0, np.cumsum(values[place]))[ends]) for values in (best.astype(np.int64), n)]
+                rare = place == len(known) - 1
+                rare_ends = pa.array(np.append(0, np.cumsum(rare))[ends], pa.int32())
+                yield pa.record_batch([*batch.columns[:-1], *map(pa.array, sums), pa.ListArray.from_arrays(rare_ends, pa.array(links[rare]))], names=[*own, "n_best", "count_sum", "rare"])
+
+    schema = T.StructType([*(aligned.schema[c] for c in own), *(T.StructField(c, T.LongType()) for c in ("n_best", "count_sum")), T.StructField("rare", T.ArrayType(T.LongType()))])
+    figures = aligned.select(*own, "links").mapInArrow(run, schema)
     if len(top) < most_sent:  # all pairs were sent
         return figures.drop("rare")
-    figures = materialize(figures.withColumn("row", F.monotonically_increasing_id()), f"{work}/figures")
-    rare = figures.select("row", F.explode("rare").alias("pair")).join(pairs, "pair").groupBy("row").agg(
-        F.count_if("best").alias("more_best"), F.sum("links").alias("more_links"))
+    figures = materialize(figures.withColumn("_row", F.monotonically_increasing_id()), f"{work}/figures")
+    rare = figures.select("_row", F.explode("rare").alias("pair")).join(pairs, "pair").groupBy("_row").agg(
+        F.count_if("best").alias("_best"), F.sum("n").alias("_n"))
     more = lambda name, by: (F.col(name) + F.coalesce(F.col(by), F.lit(0))).alias(name)
-    return figures.join(rare, "row", "left").select("doc_id", "n_a", "n_b", "n_groups", "n_links", more("n_best", "more_best"), more("count_sum", "more_links"), "groups_sha256")
+    return figures.join(rare, "_row", "left").select(*own, more("n_best", "_best"), more("count_sum", "_n"))

@@ -122,6 +122,17 @@ def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of a byte-level tokenizer and of one with word pieces stand against each other in every document."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as a, open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as b:
-        aligned = alignment.align_tokens(read_table(spark, tables_dir, "documents"), a.read(), b.read())
-    return alignment.alignment_figures(materialize(aligned, new_run_dir(spark, "aligned-tokens")))
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as a, open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as b:
+        definition, model = a.read(), b.read()
+    return alignment_digests(read_table(spark, tables_dir, "documents"), definition, model)
+
+
+def alignment_digests(docs: DataFrame, a_definition: str, b_model: bytes, most_sent: int = 500_000) -> DataFrame:
+    """Sizes of the alignment of every document, how common its links are, and a digest of its groups, '' without tokens."""
+    aligned = alignment.align_tokens(docs, a_definition, b_model)
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    stored = materialize(aligned.select("doc_id", "n_a", "n_b", digest.alias("groups_sha256"), "links", F.size("links").cast("long").alias("n_groups")),
+                         new_run_dir(docs.sparkSession, "aligned-tokens"))
+    figures = alignment.with_link_figures(stored, alignment.vocabulary_size(b_model), most_sent)
+    return figures.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")

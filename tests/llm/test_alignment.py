@@ -13,7 +13,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from faregrid.llm import alignment
+from faregrid.llm import alignment, queries
 
 # Made-up parts of texts, with blanks, signs and special strings as they should not be.
 PARTS = [" ", " ", "  ", "\n", "\n\n", "\t", "a", "the", "é", "ß", "日本", "😀", "'s", "12", "<s>", "<|endoftext|>", "▁", " ", "　", "\x1c", "\x00", "ing", ".", ",", "\r\n", "́", "ﬁ", "X", "_"]
@@ -77,7 +77,7 @@ def test_ids_equal_the_libraries(files, by_library):
 
 
 @pytest.mark.parametrize("most_sent", [500_000, 20, 0])
-def test_figures_equal_plain_counting(spark, files, by_library, scratch, most_sent):
+def test_figures_equal_plain_counting(spark, files, by_library, most_sent):
     rng = random.Random(4)
     docs = [(i, "".join(rng.choices(PARTS[6:], k=rng.randint(0, 12))) + rng.choice(["", " the thing", " being there"])) for i in range(150)]
     docs += [(150, None), (151, ""), (None, "the thing"), (None, None), (3, "the thing"), (3, "the thing"), (152, "a ▁ b"), (153, "the being " * 30_000)]
@@ -100,11 +100,14 @@ def test_figures_equal_plain_counting(spark, files, by_library, scratch, most_se
         counts = [(links[g[-1], h[-1]], most[h[-1]]) for g, h in groups]
         text = ";".join(f"{numbers(g)}|{numbers(h)}" for g, h in groups)
         rows.append((i, n_a, n_b, len(groups), len(groups), sum(n == m for n, m in counts), sum(n for n, _ in counts), text and sha256(text.encode()).hexdigest()))
-    table = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "1 as pair", "2 as links", "3 as a_ids").repartition(4)
-    alignment.align_tokens(table, *files).write.parquet(f"{scratch}/aligned")
-    assert Counter(map(tuple, alignment.alignment_figures(spark.read.parquet(f"{scratch}/aligned"), most_sent).collect())) == Counter(rows)
+    table = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "1 as pair", "2 as links", "3 as n_a").repartition(4)
+    assert Counter(map(tuple, queries.alignment_digests(table, *files, most_sent).collect())) == Counter(rows)
 
 
-def test_no_documents(spark, files, scratch):
-    alignment.align_tokens(spark.createDataFrame([], "doc_id long, text string"), *files).write.parquet(f"{scratch}/aligned")
-    assert alignment.alignment_figures(spark.read.parquet(f"{scratch}/aligned")).count() == 0
+def test_groups_as_text(spark, files):
+    rows = alignment.align_tokens(spark.createDataFrame([(1, "the being"), (2, None)], "doc_id long, text string"), *files).collect()
+    assert [(r.doc_id, r.n_a, r.n_b, r.groups, len(r.links)) for r in rows] == [(1, 2, 2, "262|272;852|1250", 2), (2, 0, 0, "", 0)]
+
+
+def test_no_documents(spark, files):
+    assert queries.alignment_digests(spark.createDataFrame([], "doc_id long, text string"), *files).count() == 0
