@@ -50,7 +50,7 @@ def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 2024) -> N
     at = F.col("_start") + F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
     numbered = ordered.select("doc_id", "source", "text", at.alias("_at")).withColumn("shard", F.expr(f"cast(_at * {shards} div {max(1, total)} as int)"))
     slot = F.expr(f"_at - (cast(shard as long) * {total} + {shards - 1}) div {shards}")
-    numbered.select("doc_id", "source", "text", slot.alias("slot"), "shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    numbered.select("doc_id", "source", "text", slot.alias("slot"), "shard").sortWithinPartitions("shard", "slot").write.option("compression", "zstd").partitionBy("shard").parquet(path)
 
 
 def read_shards(spark: SparkSession, path: str, id_type: str = "bigint") -> DataFrame:
