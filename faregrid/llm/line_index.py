@@ -2,10 +2,11 @@
 
 The index has two parts, both cut into shards by the line's hash.  The exact part is a table with a row
 for each line and document that holds it; counting its rows gives the reference count of a line.  The
-other part is a cuckoo filter per shard and insertion with the lines that are held.  New documents ask
+other part is a cuckoo filter per shard and insertion with the lines that it added.  New documents ask
 the filters first: a line that no filter knows is certainly new, so only the few others are looked up in
-the exact table.  Deleting documents takes their rows out of the count and lines without holders out of
-the filters, after which the index is as if they had never been inserted.
+the exact table.  Deleting documents takes their rows out of the count.  Lines without holders leave the filter
+that they were added to, which a table names, so no filter ever loses the mark of another line.  After that the index
+is as if the documents had never been inserted.
 
 A line counts by its text without white space at both ends and with A-Z in lower case, as a 128-bit hash.
 """
@@ -25,6 +26,8 @@ from faregrid.llm.text import BLANKS
 from faregrid.sources.workspace import materialize, new_run_dir
 
 _KEY = ["shard", "high", "low"]
+#: ``made`` is the step whose new lines the filter holds.
+_FILTERS = "shard int, made int, filter binary"
 
 
 def _line_key(line: bytes, least_chars: int) -> bytes | None:
@@ -45,11 +48,15 @@ class LineIndex:
         """``documents``: about how many the index is to hold; a shard has the lines of some 20,000."""
         index = cls(spark, path, max(8, documents // 20_000), least_chars)
         keys = "shard int, high long, low long"
-        for name, columns in (("lines", f"{keys}, doc_id {id_type}, change int"), ("shared", keys), ("filters", "shard int, filter binary")):
+        for name, columns in (("lines", f"{keys}, doc_id {id_type}, change int"), ("shared", keys), ("added", keys)):
             spark.createDataFrame([], columns).write.parquet(f"{path}/{name}/step=0")
-        spark.createDataFrame([(-1, b"")], "shard int, filter binary").write.mode("append").parquet(f"{path}/filters/step=0")
+        index._mark().write.parquet(f"{path}/filters/step=0")
         return index
 
+    def _mark(self) -> DataFrame:
+        """A row that every step writes among its filters, also if there are none."""
+        return self.spark.createDataFrame([(-1, 0, b"")], _FILTERS)
+
     def _read(self, name: str, up_to: int) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/{name}").where(F.col("step") <= up_to)
 
@@ -83,8 +90,15 @@ class LineIndex:
         # Dealt out by document too, so that the join before can split a line that very many documents hold.
         return rows.repartition(*_KEY, "doc_id").groupBy(*_KEY, "doc_id").agg(F.sum("change").alias("change")).where("change > 0")
 
-    def insert(self, docs: DataFrame) -> None:
-        """Add documents (doc_id, text) that the index does not hold yet.  Rows without doc_id are left out."""
+    def insert(self, docs: DataFrame, parts: int = 1) -> None:
+        """Add documents (doc_id, text) that the index does not hold yet.  Rows without doc_id are left out.
+
+        With several ``parts``, each is a step of its own that asks the filters of those before it, so a large delivery
+        needs less space at a time and a stop costs one part."""
+        for part in range(parts):
+            self._insert(docs if parts == 1 else docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) == part))
+
+    def _insert(self, docs: DataFrame) -> None:
         step = self._step()
         new = self._write(self._lines(docs, 1), "lines", step + 1)
         keys = new.groupBy(*_KEY).agg((F.min("doc_id") < F.max("doc_id")).alias("shared"))
@@ -95,20 +109,21 @@ class LineIndex:
                 known |= CuckooFilter.from_bytes(f.as_py()).contains(high)
             return lines.append_column("maybe_held", pa.array(known))
 
-        filters = self._read("filters", step).where(F.col("step") == step).where("shard >= 0").select("shard", "filter")
+        filters = self._read("filters", step).where(F.col("step") == step).where("shard >= 0").select("shard", "made", "filter")
         asked = filters.groupBy("shard").cogroup(keys.groupBy("shard")).applyInArrow(ask, "shard int, high long, low long, shared boolean, maybe_held boolean")
         asked.write.mode("overwrite").parquet(f"{self.path}/asked/step={step + 1}")
         asked = self.spark.read.schema(asked.schema).parquet(f"{self.path}/asked/step={step + 1}")
         held = self._held(asked.where("maybe_held"), step).select(*_KEY).distinct()
         self._write(asked.where("shared").select(*_KEY).unionByName(held), "shared", step + 1)
 
+        added = self._write(asked.join(held, _KEY, "left_anti").select(*_KEY), "added", step + 1)
+
         def fill(_: tuple, lines: pa.Table) -> pa.Table:
             made = CuckooFilter.of(lines["high"].to_numpy().view(np.uint64)).to_bytes()
-            return pa.table({"shard": lines["shard"].slice(0, 1), "filter": pa.array([made], pa.binary())})
+            return pa.table({"shard": lines["shard"].slice(0, 1), "made": pa.array([step + 1], pa.int32()), "filter": pa.array([made], pa.binary())})
 
-        added = asked.join(held, _KEY, "left_anti").select("shard", "high").groupBy("shard").applyInArrow(fill, "shard int, filter binary")
-        mark = self.spark.createDataFrame([(-1, b"")], "shard int, filter binary")
-        self._write(filters.unionByName(added).unionByName(mark), "filters", step + 1)
+        filled = added.select("shard", "high").groupBy("shard").applyInArrow(fill, _FILTERS)
+        self._write(filters.unionByName(filled).unionByName(self._mark()), "filters", step + 1)
 
     def delete(self, docs: DataFrame) -> None:
         """Take out documents, given as they were inserted."""
@@ -116,20 +131,21 @@ class LineIndex:
         gone = self._write(self._lines(docs, -1), "lines", step + 1)
         keys = gone.select(*_KEY).distinct()
         self._write(keys.limit(0), "shared", step + 1)
-        free = keys.join(self._held(keys, step + 1), _KEY, "left_anti").select("shard", "high")
+        self._write(keys.limit(0), "added", step + 1)
+        free = keys.join(self._held(keys, step + 1), _KEY, "left_anti")
+        # A line that left the index and came back is in the filter of its last insertion.
+        free = self._read("added", step).join(free, _KEY, "left_semi").groupBy(*_KEY).agg(F.max("step").alias("made"))
 
         def empty(filters: pa.Table, lines: pa.Table) -> pa.Table:
-            left, out = lines["high"].to_numpy().view(np.uint64), []
-            for f in map(CuckooFilter.from_bytes, filters["filter"].to_pylist()):
-                here = f.contains(left)
-                f.remove(left[here])
-                left = left[~here]
-                out.append(f.to_bytes())
-            return pa.table({"shard": filters["shard"], "filter": pa.array(out, pa.binary())})
-
-        filters = self._read("filters", step).where(F.col("step") == step).select("shard", "filter")
-        kept = filters.where("shard >= 0").groupBy("shard").cogroup(free.groupBy("shard")).applyInArrow(empty, "shard int, filter binary")
-        self._write(kept.unionByName(filters.where("shard < 0")), "filters", step + 1)
+            if not len(filters):
+                return filters
+            f = CuckooFilter.from_bytes(filters["filter"][0].as_py())
+            f.remove(lines["high"].to_numpy().view(np.uint64))
+            return pa.table({"shard": filters["shard"], "made": filters["made"], "filter": pa.array([f.to_bytes()], pa.binary())})
+
+        filters = self._read("filters", step).where(F.col("step") == step).where("shard >= 0").select("shard", "made", "filter")
+        kept = filters.groupBy("shard", "made").cogroup(free.select("shard", "made", "high").groupBy("shard", "made")).applyInArrow(empty, _FILTERS)
+        self._write(kept.unionByName(self._mark()), "filters", step + 1)
 
     def repeated_lines(self) -> DataFrame:
         """(shard, high, low, doc_id) for each line that another document with a smaller doc_id holds."""
@@ -144,7 +160,8 @@ class LineIndex:
     def clean(self, docs: DataFrame) -> DataFrame:
         """(doc_id, text, n_lines, n_dropped): the documents without the lines that an indexed document with
         a smaller doc_id holds.  A null or empty text has one empty line.  Repeated rows come back
-        repeated and cleaned alike; a row without doc_id keeps all its lines."""
+        repeated and cleaned alike; a row without doc_id keeps all its lines.  Other columns are ignored; an empty table
+        gives an empty result, and an empty index leaves all lines."""
         least = self.least_chars
         drop = self.repeated_lines().groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct("high", "low")).alias("_drop"))
         id_type = docs.schema["doc_id"].dataType.simpleString()

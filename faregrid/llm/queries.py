@@ -86,7 +86,7 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     """Index the lines of all documents and digest each text without the lines that another one has first."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     index = LineIndex.create(spark, new_run_dir(spark, "line-index"), docs.count())
-    index.insert(docs)
+    index.insert(docs, parts=2)
     return index.clean(docs).select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from faregrid.llm.cuckoo import CuckooFilter
 from faregrid.llm.line_index import LineIndex
@@ -60,6 +62,36 @@ def test_empty_table_and_rows_without_id(spark, scratch):
     assert [r.n_dropped for r in index.clean(docs).collect()] == [0, 0]
 
 
+@pytest.mark.parametrize("small_first", [True, False])
+def test_deletion_keeps_held_lines_in_filters_of_any_size(spark, scratch, small_first):
+    """With a small and a large filter per shard, lines of deleted documents must leave the one that holds them."""
+    index = LineIndex.create(spark, f"{scratch}/index", 1)
+    lines = lambda name, n: spark.range(n // 100).select(
+        F.col("id") * 10 + len(name), F.concat_ws("\n", F.transform(F.sequence(F.lit(1), F.lit(100)), lambda k: F.concat(F.lit(f"{name} line "), "id", F.lit(" "), k)))).toDF("doc_id", "text")
+    small, large = lines("kept", 20_000), lines("deleted", 400_000)
+    for docs in (small, large) if small_first else (large, small):
+        index.insert(docs)
+    index.delete(large)
+    step = index._step()
+    filters = {}
+    for r in index._read("filters", step).where((F.col("step") == step) & (F.col("shard") >= 0)).collect():
+        filters.setdefault(r.shard, []).append(CuckooFilter.from_bytes(bytes(r.filter)))
+    held = index._lines(small, 1).toPandas()
+    for shard, keys in held.groupby("shard"):
+        keys = keys["high"].to_numpy().view(np.uint64)
+        assert np.any([f.contains(keys) for f in filters[shard]], axis=0).all()
+    gone = index._lines(large, 1).limit(50_000).toPandas()
+    left = [np.any([f.contains(keys["high"].to_numpy().view(np.uint64)) for f in filters[shard]], axis=0).mean() for shard, keys in gone.groupby("shard")]
+    assert max(left) < 0.01
+
+
+def test_insertion_in_parts(spark, scratch):
+    docs = spark.createDataFrame(ROWS, "doc_id long, text string")
+    index = LineIndex.create(spark, f"{scratch}/index", 100)
+    index.insert(docs, parts=3)
+    assert cleaned(index, docs) == plain_clean(ROWS)
+
+
 def test_filter_knows_what_it_holds():
     keys = np.random.default_rng(1).integers(0, 1 << 63, 50_000, np.uint64) * np.uint64(2)
     held, others = keys[:30_000], keys[30_000:]
