@@ -1,15 +1,18 @@
 """Licence notices in documents, by a trained paragraph classifier.
 
-Every line is a paragraph.  A softmax regression over word n-grams (one to three words) tells licence
-families apart.  It is trained on pieces of known notices and, as the class of everything else, on paragraphs
-of the corpus and on sentences that merely speak of licences.  Its temperature is fitted on texts it was not
-trained on, so that probabilities mean what they say.  A family counts only if it is probable enough and the
-paragraph shares enough n-grams with one of the family's notices.
+Neighbouring lines that share word pairs with known notices make a paragraph, so a notice that is wrapped over
+several lines is read as one.  A softmax regression over word n-grams (one to three words) tells licence families apart.
+It is trained on pieces of known notices; as notices of unknown licences, on the same ones with other words for those
+that only a few families use; and, as ordinary text, on lines of the corpus and on sentences that merely speak of licences.
+Its temperature is fitted on texts it was not trained on, so that probabilities mean what they say.  A family
+counts only if it is probable enough and the paragraph shares enough n-grams with one of the family's notices;
+any other notice is of an unknown licence.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,32 +27,38 @@ NOTICES: dict[str, list[str]] = {
         "Released under the MIT License.",
         "Licensed under the MIT license. See LICENSE file in the project root for full license information.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction.",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software. The software is provided as is, without warranty of any kind, express or implied.",
         "SPDX-License-Identifier: MIT",
     ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an as is basis, without warranties or conditions of any kind, either express or implied. See the License for the specific language governing permissions and limitations under the License.",
         "SPDX-License-Identifier: Apache-2.0",
     ],
     "GPL": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "This program is distributed in the hope that it will be useful, but without any warranty; without even the implied warranty of merchantability or fitness for a particular purpose. See the GNU General Public License for more details. You should have received a copy of the GNU General Public License along with this program.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ],
     "LGPL": [
         "This library is licensed under the GNU Lesser General Public License, version 3.",
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+        "This program is distributed in the hope that it will be useful, but without any warranty; without even the implied warranty of merchantability or fitness for a particular purpose. See the GNU Lesser General Public License for more details. You should have received a copy of the GNU Lesser General Public License along with this program.",
         "SPDX-License-Identifier: LGPL-2.1-or-later",
     ],
     "AGPL": [
         "This program is licensed under the GNU Affero General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "This program is distributed in the hope that it will be useful, but without any warranty; without even the implied warranty of merchantability or fitness for a particular purpose. See the GNU Affero General Public License for more details. You should have received a copy of the GNU Affero General Public License along with this program.",
         "SPDX-License-Identifier: AGPL-3.0-or-later",
     ],
     "BSD": [
         "Released under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice in the documentation.",
         "SPDX-License-Identifier: BSD-3-Clause",
     ],
     "MPL-2.0": [
@@ -88,25 +97,13 @@ NOTICES: dict[str, list[str]] = {
     ],
     "proprietary": ["All rights reserved.", "Copyright by the author. All rights reserved. No part of this publication may be reproduced without written permission."],
 }
-#: What a family is called where a text says under which licence something stands; lower case, without punctuation.
-NAMES = {
-    "MIT": r"mit|expat|x11", "Apache-2.0": r"apache", "GPL": r"gpl\w*|gnu (?:public|general public)|(?<!lesser )(?<!library )(?<!affero )general public", "LGPL": r"lgpl\w*|(?:lesser|library) general public",
-    "AGPL": r"agpl\w*|affero", "BSD": r"(?:free|open|net)?bsd", "MPL-2.0": r"mpl|mozilla", "ISC": r"isc|internet (?:systems|software) consortium", "EPL": r"epl|eclipse public", "Unlicense": r"unlicense",
-    "CC-BY": r"(?:cc by|attribution)(?! n[cd]| non ?commercial| no ?deriv| share ?alike non| sa n)", "CC-BY-NC": r"(?:cc by|attribution)(?: sa| share ?alike)? (?:nc|non ?commercial)",
-    "CC-BY-ND": r"(?:cc by|attribution) (?:nd|no ?deriv\w*)", "CC0": r"cc0|cc zero|public domain", "proprietary": r"proprietary|commercial|agreement",
-}
-_NAMES = {family: re.compile(rf"\b(?:{name})\b") for family, name in NAMES.items()}
-#: Up to twelve words that say which licence it is.
-_NAMED = re.compile(r"\b(?:licen[sc]ed (?:\w+ ){0,3}?under|license identifier|(?:released|distributed?|redistributed?|available|published|provided|covered|modify it|used?|shared) (?:\w+ ){0,3}?under"
-                    r"(?=(?: \w+){1,12}? licen[sc]e\b))((?: \w+){2,12}|(?<=identifier) \w+)")
-#: What licences say that do not name themselves.
-_GRANT = re.compile(r"\b(?:permission is (?:hereby )?(?:granted|given)|is hereby granted|(?:provided|distributed) (?:by \w+ (?:\w+ ){0,4})?as is without|permitted to (?:use|copy)(?: \w+)? (?:and|or) distribute)\b")
 #: Sentences that use the words of notices without being one.
 OTHER = [
     "You need a driving license before you rent a car.", "The city will license new taxis under the public transport act.", "A general rule for public work.",
     "The university of the Massachusetts region released a new version of its report.", "All passengers reserved their seats.", "The foundation published the terms of the contract.",
     "Their copyright dispute went to court.", "Free software was a topic of the meeting.", "Use of the park is free of charge.", "The rights of workers were reserved for a later debate.",
-    "The bar was licensed under the gaming act.", "Drivers are licensed under a new city law.", "The song was released under a different name.", "The report is available under the title of the series.",
+    "The bar was licensed under the gaming act.", "Drivers are licensed under a new city law.", "The song was released under a different name.", "She got her license last summer.", "They lost the licence of the shop in June.",
+    "His license was taken away.", "A boat needs a license too.", "The report is available under the title of the series.",
 ]
 _TOKEN = re.compile(r"[^\W_]+")
 
@@ -118,12 +115,13 @@ def ngrams(text: str) -> set[str]:
 
 @dataclass
 class LicenceModel:
-    families: list[str]  # the last one is everything else
+    families: list[str]  # the last two are notices of other licences and everything else
     columns: dict[str, int]
     weights: np.ndarray
     bias: np.ndarray
     temperature: float
     notices: dict[str, list[set[str]]]
+    telling: set[tuple[str, str]]  # pairs of words that notices have and ordinary text has not
 
     def classify(self, paragraph: str, least_probability: float, least_overlap: float) -> tuple[str, float, float] | None:
         """(family, probability, overlap), or None if the paragraph is no notice.  If it reads like one but is of no
@@ -135,17 +133,27 @@ class LicenceModel:
         p = _softmax((_scores(self.weights, self.bias, [at]) / self.temperature))[0]
         # Share of the shorter of the two in common: a notice may stand in a longer paragraph, or be cut.
         overlap = lambda family: max(len(grams & n) / min(len(grams), len(n)) for n in self.notices[family])
-        plain = " ".join(_TOKEN.findall(paragraph.lower()))
-        any_notice, named = float(1 - p[-1]), _NAMED.search(plain)
-        if named:  # only the families that it names count
-            p = p * [*(bool(_NAMES[f].search(named[1])) for f in self.families[:-1]), True]
-            p /= p.sum()
-        best = int(p.argmax())
-        if best < len(self.families) - 1 and p[best] >= least_probability and (share := overlap(self.families[best])) >= least_overlap:
+        best = int(p[:-2].argmax())
+        if p[best] >= least_probability and (share := overlap(self.families[best])) >= least_overlap:
             return self.families[best], float(p[best]), share
-        if (named or _GRANT.search(plain)) and any_notice >= least_probability:
-            return "unknown", any_notice, max(map(overlap, self.notices))
-        return None
+        any_notice = float(1 - p[-1])
+        return ("unknown", any_notice, max(map(overlap, self.notices))) if any_notice >= least_probability else None
+
+    def paragraphs(self, text: str) -> Iterator[tuple[int, str]]:
+        """Number of the first line, and text, of each run of lines with telling pairs; one other line may lie between."""
+        run: list[str] = []
+        first = last = 0
+        for number, line in enumerate(text.split("\n"), 1):
+            words = _TOKEN.findall(line.lower())
+            if self.telling.isdisjoint(zip(words, words[1:])):
+                continue
+            if run and number > last + 2:
+                yield first, " ".join(run)
+                run = []
+            first, last = first if run else number, number
+            run.append(line)
+        if run:
+            yield first, " ".join(run)
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -160,9 +168,11 @@ def _scores(weights: np.ndarray, bias: np.ndarray, rows: list[list[int]]) -> np.
 def train(paragraphs: list[str], epochs: int = 30, rate: float = 0.5, seed: int = 3) -> LicenceModel:
     """Fit the classifier; ``paragraphs`` are examples of ordinary text."""
     rng = np.random.default_rng(seed)
-    families = [*NOTICES, "other"]
+    families = [*NOTICES, "unknown", "other"]
     notices = {k: [ngrams(t) for t in texts] for k, texts in NOTICES.items()}
     known = {g for texts in notices.values() for n in texts for g in n}
+    users = Counter(w for texts in notices.values() for w in {g for n in texts for g in n if " " not in g})
+    others = sorted({w for t in paragraphs for w in _TOKEN.findall(t.lower())} - set(users)) or ["other"]
     examples = []
     for family, texts in NOTICES.items():
         for text in texts:
@@ -172,6 +182,9 @@ def train(paragraphs: list[str], epochs: int = 30, rate: float = 0.5, seed: int
                 around = [str(x) for x in rng.choice(paragraphs, 1)] if turn % 3 == 2 and paragraphs else []
                 if b - a >= min(4, len(words)):
                     examples.append((" ".join(words[a:b] + [w for t in around for w in t.split()[:12]]), families.index(family)))
+                if turn % 4 == 1:  # the notice of a licence with another name
+                    renamed = _TOKEN.sub(lambda m: m[0] if users[m[0].lower()] > 4 else str(rng.choice(others)), text)
+                    examples.append((renamed, len(families) - 2))
     examples += [(t, len(families) - 1) for t in [*paragraphs, *OTHER * 10] if not any(n <= ngrams(t) for texts in notices.values() for n in texts)]
     columns = {g: i for i, g in enumerate(sorted(known | {g for t in OTHER for g in ngrams(t)}))}
     rows, y = [[columns[g] for g in sorted(ngrams(t)) if g in columns] for t, _ in examples], np.array([k for _, k in examples])
@@ -188,7 +201,9 @@ def train(paragraphs: list[str], epochs: int = 30, rate: float = 0.5, seed: int
             bias -= step * error.mean(axis=0)
     scores, truth = _scores(weights, bias, [rows[i] for i in np.flatnonzero(held)]), y[held]
     loss = {t: -np.log(_softmax(scores / t)[np.arange(len(truth)), truth] + 1e-12).mean() for t in np.geomspace(0.2, 5, 40)}
-    return LicenceModel(families, columns, weights, bias, float(min(loss, key=loss.get)), notices)
+    pairs = lambda texts: {tuple(g.split()) for n in texts for g in n if g.count(" ") == 1}
+    telling = pairs(n for texts in notices.values() for n in texts) - pairs(map(ngrams, paragraphs))
+    return LicenceModel(families, columns, weights, bias, float(min(loss, key=loss.get)), notices, telling)
 
 
 def fit_licence_model(docs: DataFrame, sample_docs: int = 2000) -> LicenceModel:
@@ -200,21 +215,19 @@ def fit_licence_model(docs: DataFrame, sample_docs: int = 2000) -> LicenceModel:
 
 
 def find_licences(docs: DataFrame, model: LicenceModel, least_probability: float = 0.7, least_overlap: float = 0.5) -> DataFrame:
-    """(doc_id, line_no, family, probability, overlap) for each line that is or holds a licence notice.
+    """(doc_id, line_no, family, probability, overlap) for each paragraph that is or holds a licence notice; ``line_no`` is
+    its first line.
 
-    Lines count from 1.  Null and empty texts have none; repeated rows give repeated results; other columns
-    are ignored."""
+    Lines count from 1.  Null and empty texts have none; repeated rows give repeated results; other columns are
+    ignored; an empty table gives an empty result."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    # A notice shares several n-grams with the known ones; two neighbouring words are looked for first.
-    pairs = {g for texts in model.notices.values() for n in texts for g in n if g.count(" ") == 1}
-    firsts = re.compile(r"(?<![^\W_])(?:" + "|".join(sorted({g.split()[0] for g in pairs} - {"the", "of", "a", "and", "in", "to"})) + r")(?![^\W_])")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at, found = [], []
             for row, text in enumerate(batch.column(1)):
-                for number, line in enumerate((text.as_py() or "").split("\n"), 1):
-                    if firsts.search(line.lower()) and (hit := model.classify(line, least_probability, least_overlap)):
+                for number, paragraph in model.paragraphs(text.as_py() or ""):
+                    if hit := model.classify(paragraph, least_probability, least_overlap):
                         at.append(row)
                         found.append((number, *hit))
             columns = list(zip(*found)) or [()] * 4

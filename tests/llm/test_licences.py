@@ -36,6 +36,47 @@ def test_other_text(model, text):
     assert model.classify(text, 0.7, 0.5) is None
 
 
+#: Headers as they stand in source files, wrapped and behind comment marks.
+HEADERS = {
+    "GPL": """This program is free software: you can redistribute it and/or modify it under the terms of the
+GNU General Public License as published by the Free Software Foundation, either version 3 of the
+License, or (at your option) any later version.
+
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even
+the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the GNU General Public
+License for more details.""",
+    "LGPL": """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.""",
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.""",
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies""",
+    "BSD": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.""",
+}
+
+
+@pytest.mark.parametrize("family", HEADERS)
+@pytest.mark.parametrize("mark", ["", "# ", " * "])
+def test_wrapped_headers_are_one_notice(model, family, mark):
+    text = f"{PLAIN[0]}\n" + "\n".join(mark + line for line in HEADERS[family].split("\n")) + f"\n\n{PLAIN[1]}\n{PLAIN[2]}"
+    found = [(number, model.classify(p, 0.7, 0.5)) for number, p in model.paragraphs(text)]
+    assert [(number, hit[0]) for number, hit in found if hit] == [(2, family)]
+
+
 def test_documents(spark, model):
     docs = spark.createDataFrame([(1, f"Intro\n{PLAIN[0]}\nAll rights reserved.", 0), (2, None, 0), (3, "", 0), (None, "All rights reserved.", 0)], "doc_id long, text string, family int")
     found = licences.find_licences(docs, model)
