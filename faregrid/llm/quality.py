@@ -81,20 +81,30 @@ def with_base_figures(docs: DataFrame) -> DataFrame:
         "base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
 
 
-def order_rules(docs: DataFrame, rules: dict[str, Column], sample_docs: int = 2000) -> list[str]:
-    """Names of the rules by documents rejected per second, measured on about ``sample_docs`` documents."""
+def order_rules(docs: DataFrame, rules: dict[str, Column], sample_docs: int = 2000, turns: int = 10) -> list[str]:
+    """Names of the rules by documents rejected per second, measured on about ``sample_docs`` documents.
+
+    Each rule judges every document ``turns`` times in one job.  What a job takes that only reads the texts is subtracted, so
+    the seconds are those of the rule."""
     share = min(1.0, sample_docs / max(1, docs.count()))
     drawn = docs.where(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     work = new_run_dir(docs.sparkSession, "quality-sample")
     # Written first, so that figures are computed for the sample only.
     figures = with_base_figures(materialize(drawn.select("doc_id", "text"), f"{work}/texts"))
     sample = materialize(figures, f"{work}/figures").where(~F.col("base_failed"))
-    sample.agg(*(F.count_if(rule) for rule in rules.values())).collect()  # compiles and warms up
-    worth = {}
-    for name, rule in rules.items():
-        began = time.perf_counter()
-        rejected = sample.agg(F.count_if(rule)).first()[0]
-        worth[name] = rejected / (time.perf_counter() - began)
+    again = sample.withColumn("_turn", F.explode(F.sequence(F.lit(1), F.lit(turns))))
+
+    def run(rule: Column) -> tuple[float, int]:
+        """(seconds, documents rejected); the first of three runs compiles the rule, and the faster of the others counts."""
+        times = []
+        for _ in range(3):
+            began = time.perf_counter()
+            rejected = again.agg(F.count_if(rule)).first()[0]
+            times.append(time.perf_counter() - began)
+        return min(times[1:]), rejected
+
+    idle = run(F.col("text").isNull())[0]
+    worth = {name: rejected / max(seconds - idle, 0.001) for name, (seconds, rejected) in ((n, run(r)) for n, r in rules.items())}
     return sorted(rules, key=lambda name: -worth[name])
 
 

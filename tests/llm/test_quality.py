@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from faregrid.llm import quality
 
@@ -50,10 +51,19 @@ def test_stored_documents(spark, sf0001):
 
 @pytest.mark.parametrize("order", [["a", "b"], ["b", "a"]])
 def test_order_changes_no_verdict(spark, monkeypatch, order):
-    from pyspark.sql import functions as F
-
     rules = {"a": F.col("text").contains("w3 "), "b": F.col("text").contains("w7 ")}
     monkeypatch.setattr(quality, "order_rules", lambda *_: order)
     texts = [" ".join(f"w{i * k}" for i in range(30)) for k in range(1, 9)]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert [r.kept for r in quality.judge(df, rules).orderBy("doc_id").collect()] == ["w3 " not in t and "w7 " not in t for t in texts]
+
+
+def test_of_rules_that_reject_as_much_the_cheaper_comes_first(spark):
+    docs = spark.createDataFrame([(i, " ".join(f"word{i + k}" for k in range(150))) for i in range(1500)], "doc_id long, text string")
+    half = F.pmod("doc_id", F.lit(2)) == 0
+    digest = F.col("text")
+    for _ in range(30):
+        digest = F.sha2(F.concat("text", digest), 512)
+    rules = {"costly": half & (digest != ""), "idle": F.col("n_words") < 0, "cheap": half & (F.col("n_words") > 0)}
+    assert quality.order_rules(docs, rules) == ["cheap", "costly", "idle"]
+    assert quality.order_rules(docs, dict(reversed(rules.items()))) == ["cheap", "costly", "idle"]
