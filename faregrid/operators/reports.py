@@ -135,9 +135,13 @@ def in_service_area(lon: str = "pickup_longitude", lat: str = "pickup_latitude")
     )
 
 
+def area_cell(end: str) -> list[Column]:
+    """The cell of a trip's ``end``, pickup or dropoff, on a grid of 0.01 degrees."""
+    return [F.floor(F.col(f"{end}_{axis}") * 100).cast("int").alias(name) for axis, name in (("longitude", "cell_lon"), ("latitude", "cell_lat"))]
+
+
 def pickup_cell() -> list[Column]:
-    """The pickup's cell on a grid of 0.01 degrees."""
-    return [F.floor(F.col(f"pickup_{axis}") * 100).cast("int").alias(name) for axis, name in (("longitude", "cell_lon"), ("latitude", "cell_lat"))]
+    return area_cell("pickup")
 
 
 def pickup_grid_density(trips: DataFrame) -> DataFrame:

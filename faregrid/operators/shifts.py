@@ -12,7 +12,7 @@ large share of all trips is processed by many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faregrid.functions.slots import trunc_hour
@@ -40,6 +40,11 @@ def with_previous_end(trips: DataFrame, driver: str, work_dir: str) -> DataFrame
     return chunked_running(points, [driver], "_chunk", "pickup_datetime", "_end", "_prev_end", "max")
 
 
+def begins_shift(gap_hours: int) -> Column:
+    """Whether a pickup is a driver's first or comes more than the gap after all earlier trips have ended."""
+    return F.col("_prev_end").isNull() | (F.col("pickup_datetime") > F.col("_prev_end") + F.make_dt_interval(hours=F.lit(gap_hours)))
+
+
 def driver_shifts(
     trips: DataFrame, gap_hours: int = 6, driver: str = "hack_license", work_dir: str | None = None
 ) -> DataFrame:
@@ -48,11 +53,8 @@ def driver_shifts(
     read back: the trips are scanned once and the lineage stays short."""
     work = work_dir or new_run_dir(trips.sparkSession, "shifts")
     with_prev = with_previous_end(trips, driver, work)
-    new_shift = F.col("_prev_end").isNull() | (
-        F.col("pickup_datetime") > F.col("_prev_end") + F.make_dt_interval(hours=F.lit(gap_hours))
-    )
     starts = materialize(
-        with_prev.withColumn("_starts", F.when(new_shift, F.lit(1)).otherwise(F.lit(0))), f"{work}/starts"
+        with_prev.withColumn("_starts", F.when(begins_shift(gap_hours), F.lit(1)).otherwise(F.lit(0))), f"{work}/starts"
     )
     numbered = chunked_running(
         starts, [driver], "_chunk", "pickup_datetime", "_starts", "shift_no", "sum", inclusive=True
@@ -63,3 +65,27 @@ def driver_shifts(
         F.sum("_trips").cast("bigint").alias("trips"),
         F.sum("_secs").cast("bigint").alias("drive_secs"),
     )
+
+
+def fleet_utilisation(trips: DataFrame, gap_hours: int = 6, driver: str = "hack_license") -> DataFrame:
+    """(hour_start, drivers, duty_secs, busy_secs, utilisation) for each calendar hour in which any driver is on duty.
+
+    A trip that ends later than all earlier ones of its driver prolongs the time on duty: from its pickup if it begins a
+    shift, else from where those ended.  These stretches don't overlap and add up to the shifts, so neither shifts
+    nor common time of overlapping trips need to be put together.  Each stretch is cut at full hours."""
+    work = new_run_dir(trips.sparkSession, "utilisation")
+    points = with_previous_end(trips, driver, work)
+    pickup, earlier, end = F.col("pickup_datetime"), F.col("_prev_end"), F.col("_end")
+    duty_from = F.when(begins_shift(gap_hours), pickup).otherwise(earlier)
+    stretches = points.select(driver, duty_from.alias("_from"), F.greatest(pickup, earlier).alias("_busy_from"), "_end").where(F.col("_from") < end)
+    hour = F.make_dt_interval(hours=F.lit(1))
+    hours = stretches.withColumn("hour_start", F.explode(F.sequence(trunc_hour("_from"), trunc_hour("_end"), hour)))
+
+    def secs_within(start: str) -> Column:
+        time = F.least(end, F.col("hour_start") + hour) - F.greatest(F.col(start), F.col("hour_start"))
+        return F.greatest(time.cast("interval second").cast("decimal(18,6)").cast("double"), F.lit(0.0))
+
+    by_driver = hours.select("hour_start", driver, secs_within("_from").alias("duty"), secs_within("_busy_from").alias("busy")).where("duty > 0")
+    sums = by_driver.groupBy("hour_start", driver).agg(F.sum("duty").alias("duty"), F.sum("busy").alias("busy")).groupBy("hour_start").agg(
+        F.count(F.lit(1)).alias("drivers"), F.sum("duty").alias("duty_secs"), F.sum("busy").alias("busy_secs"))
+    return sums.withColumn("utilisation", F.col("busy_secs") / F.col("duty_secs"))
