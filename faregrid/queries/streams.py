@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faregrid.streaming import jobs
+from faregrid.streaming import bounded, jobs
 from faregrid.streaming.runner import stream_table
 from faregrid.sources.workspace import new_run_dir
 
@@ -23,6 +23,14 @@ def streamed_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def streamed_merge_with_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merged table from streams of trips and fares that wait a limited time for each other; what came too late is merged
+    afterwards."""
+    out = new_run_dir(spark, "stream-bounded")
+    in_time = bounded.merge_arriving(stream_table(spark, tables_dir, "trip_data"), stream_table(spark, tables_dir, "trip_fare"), out)
+    return in_time.unionAll(bounded.merge_late_rows(spark, out))
+
+
 def streamed_slot_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running clean-trip counts per month and slot over the trip stream."""
     return jobs.running_slot_counts(stream_table(spark, tables_dir, "trip_data"), new_run_dir(spark, "stream-slots"))

@@ -40,7 +40,7 @@ def stream_folder(spark: SparkSession, path: str, schema: T.StructType, max_file
     return reader.parquet(path)
 
 
-def _finish(query: StreamingQuery, wait: bool) -> StreamingQuery:
+def finish(query: StreamingQuery, wait: bool) -> StreamingQuery:
     if wait:
         query.awaitTermination()
         if query.exception() is not None:
@@ -56,7 +56,7 @@ def append_to_parquet(df: DataFrame, path: str, checkpoint: str, partition_by: S
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return _finish(writer.start(path), wait and available_now)
+    return finish(writer.start(path), wait and available_now)
 
 
 def updates_to_changelog(agg: DataFrame, path: str, checkpoint: str, keys: Sequence[str], available_now: bool = True,
@@ -79,7 +79,7 @@ def updates_to_changelog(agg: DataFrame, path: str, checkpoint: str, keys: Seque
 
     writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return _finish(writer.start(), wait and available_now)
+    return finish(writer.start(), wait and available_now)
 
 
 def latest_state(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
-from faregrid.feeds import TRIP
+import pytest
+from pyspark.sql import functions as F
+
+from faregrid.feeds import FARE, TRIP
 from faregrid.operators import quality
 from faregrid.plans.monthly import merge_feeds
-from faregrid.streaming import jobs
+from faregrid.streaming import bounded, jobs
 from faregrid.streaming.runner import latest_state, stream_folder, updates_to_changelog
 
 
@@ -135,3 +138,27 @@ def test_dedup_stream_treats_equal_floats_as_equal(spark, scratch):
     pq.write_table(pa.table({"x": pa.array(values, from_pandas=False), "k": ["a"] * 6}), f"{scratch}/in/a.parquet")
     rows = spark.readStream.schema("x float, k string").parquet(f"{scratch}/in")
     assert jobs.dedup_stream(rows, f"{scratch}/out").count() == 3
+
+
+@pytest.mark.parametrize("in_order", [True, False])
+def test_bounded_merge_loses_nothing(spark, sf001, scratch, in_order):
+    """Month by month, hardly any row is late; with the last months first, many are.  Either way all pairs are found."""
+    months = [(1, 2, 3), (4, 5, 6), (7, 8, 9), (10, 11, 12)]
+    for feed in ("trip_data", "trip_fare"):
+        table = spark.read.parquet(f"{sf001}/{feed}.parquet")
+        for k, part in enumerate(months if in_order else months[::-1]):
+            table.where(F.col("month").isin(list(part))).coalesce(1).write.parquet(f"{scratch}/{feed}/{k}")
+    out = f"{scratch}/out"
+    for k in range(4):  # each run is a restart after new files have landed
+        for feed in ("trip_data", "trip_fare"):
+            land([f"{scratch}/{feed}/{k}"], f"{scratch}/{feed}_in")
+        trips, fares = (stream_folder(spark, f"{scratch}/{s.name}_in", s.table_schema) for s in (TRIP, FARE))
+        in_time = bounded.merge_arriving(trips, fares, out, wait_days=10)
+    late = bounded.merge_late_rows(spark, out)
+    want = merge_feeds(spark.read.parquet(f"{sf001}/trip_data.parquet"), spark.read.parquet(f"{sf001}/trip_fare.parquet"))
+    got = in_time.unionAll(late)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert late.count() < 0.05 * want.count() if in_order else late.count() > 0.5 * want.count()
+    waiting = spark.read.parquet(f"{out}/waiting").groupBy("batch").count().collect()
+    arrived = spark.read.parquet(f"{out}/arrived").count()
+    assert all(r["count"] < 0.25 * arrived for r in waiting if r.batch > 0)
