@@ -71,3 +71,16 @@ def test_language_on_held_out_documents(spark, sf001):
     assert left.columns == odd.columns and [r.doc_id for r in left.collect()] == [4]
     assert language.fit_language_model(stored.limit(0)) is None
     assert {r.lang_pred for r in language.predict_language(odd, None).collect()} == {"und"}
+
+
+def test_score_limit_keeps_good_documents(spark, sf001):
+    """The limit is checked on labelled documents that the network was not trained on."""
+    stored = spark.read.parquet(f"{sf001}/documents.parquet")
+    held = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.fit_language_model(stored.where(~held))
+    good = stored.where(held).join(spark.read.parquet(f"{sf001}/labels.parquet").where("quality = 1"), "doc_id")
+    assert language.drop_unknown_language(good, model).count() == good.count() > 50
+    scored = language.predict_language(stored, model)
+    for limit in (0.5, 0.99):
+        left = {r.doc_id for r in language.drop_unknown_language(stored, model, least_score=limit).collect()}
+        assert left == {r.doc_id for r in scored.where((F.col("lang_pred") != "und") & (F.col("score") >= limit)).collect()}
