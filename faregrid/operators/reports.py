@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faregrid.operators.shifts import with_previous_end
+from faregrid.operators.shifts import trip_times, with_previous_end
 from faregrid.operators.topk import top_k_with_ties
 from faregrid.sources.workspace import new_run_dir
 
@@ -153,7 +153,7 @@ def earnings_by_area_slot(merged: DataFrame, clean_trips: DataFrame, shift_gap_h
 
     The wait runs from the latest end of the driver's earlier trips, wherever they were, to the pickup.  The
     first trip after a gap of more than ``shift_gap_hours`` begins a shift and has no wait."""
-    earlier = with_previous_end(clean_trips, "hack_license", new_run_dir(merged.sparkSession, "earnings"))
+    earlier = with_previous_end(trip_times(clean_trips, "hack_license"), "hack_license", new_run_dir(merged.sparkSession, "earnings"))
     gap = F.col("pickup_datetime") - F.col("_prev_end")
     part = lambda unit: F.extract(F.lit(unit), gap).cast("double")
     within_shift = gap.between(F.make_dt_interval(), F.make_dt_interval(hours=F.lit(shift_gap_hours)))

@@ -20,20 +20,21 @@ from faregrid.operators.prefix import chunked_running
 from faregrid.sources.workspace import materialize, new_run_dir
 
 
-def with_previous_end(trips: DataFrame, driver: str, work_dir: str) -> DataFrame:
-    """One row per driver and distinct pickup time: the latest ``_end`` of the trips that begin then, their
+def trip_times(trips: DataFrame, driver: str) -> DataFrame:
+    """(driver, pickup_datetime, _end, _trips, _secs) per trip.  A whole shift can be stated in the same columns, by its start,
+    end and sums: whatever trips come later, it never falls apart again."""
+    secs = F.greatest(F.col("trip_time_in_secs"), F.lit(0)).cast("bigint")
+    end = F.col("pickup_datetime") + F.make_dt_interval(secs=secs)
+    return trips.select(driver, "pickup_datetime", end.alias("_end"), F.lit(1).cast("bigint").alias("_trips"), secs.alias("_secs"))
+
+
+def with_previous_end(times: DataFrame, driver: str, work_dir: str) -> DataFrame:
+    """One row per driver and distinct pickup time of ``trip_times``: the latest ``_end`` of the trips that begin then, their
     number and seconds, and ``_prev_end``, the latest end among trips that began earlier.  Written once
     below ``work_dir``, since the running aggregate reads its input twice."""
-    secs = F.greatest(F.col("trip_time_in_secs"), F.lit(0))
     points = materialize(
-        trips.select(driver, "pickup_datetime", secs.alias("_secs"))
-        .withColumn("_end", F.col("pickup_datetime") + F.make_dt_interval(secs=F.col("_secs")))
-        .groupBy(driver, "pickup_datetime")
-        .agg(
-            F.max("_end").alias("_end"),
-            F.count(F.lit(1)).alias("_trips"),
-            F.sum(F.col("_secs").cast("bigint")).alias("_secs"),
-        )
+        times.groupBy(driver, "pickup_datetime")
+        .agg(F.max("_end").alias("_end"), F.sum("_trips").alias("_trips"), F.sum("_secs").alias("_secs"))
         .withColumn("_chunk", trunc_hour("pickup_datetime")),
         f"{work_dir}/points",
     )
@@ -48,11 +49,16 @@ def begins_shift(gap_hours: int) -> Column:
 def driver_shifts(
     trips: DataFrame, gap_hours: int = 6, driver: str = "hack_license", work_dir: str | None = None
 ) -> DataFrame:
-    """One row per driver and shift.  The per-pickup points and the shift starts are each used by
+    """One row per driver and shift."""
+    return merge_times(trip_times(trips, driver), gap_hours, driver, work_dir)
+
+
+def merge_times(times: DataFrame, gap_hours: int = 6, driver: str = "hack_license", work_dir: str | None = None) -> DataFrame:
+    """The shifts that trips, and shifts found earlier, make up together.  The per-pickup points and the shift starts are each used by
     several branches of the plan, so both are written once below the shared checkpoint root and
     read back: the trips are scanned once and the lineage stays short."""
-    work = work_dir or new_run_dir(trips.sparkSession, "shifts")
-    with_prev = with_previous_end(trips, driver, work)
+    work = work_dir or new_run_dir(times.sparkSession, "shifts")
+    with_prev = with_previous_end(times, driver, work)
     starts = materialize(
         with_prev.withColumn("_starts", F.when(begins_shift(gap_hours), F.lit(1)).otherwise(F.lit(0))), f"{work}/starts"
     )
@@ -74,7 +80,7 @@ def fleet_utilisation(trips: DataFrame, gap_hours: int = 6, driver: str = "hack_
     shift, else from where those ended.  These stretches don't overlap and add up to the shifts, so neither shifts
     nor common time of overlapping trips need to be put together.  Each stretch is cut at full hours."""
     work = new_run_dir(trips.sparkSession, "utilisation")
-    points = with_previous_end(trips, driver, work)
+    points = with_previous_end(trip_times(trips, driver), driver, work)
     pickup, earlier, end = F.col("pickup_datetime"), F.col("_prev_end"), F.col("_end")
     duty_from = F.when(begins_shift(gap_hours), pickup).otherwise(earlier)
     stretches = points.select(driver, duty_from.alias("_from"), F.greatest(pickup, earlier).alias("_busy_from"), "_end").where(F.col("_from") < end)

@@ -31,6 +31,11 @@ def streamed_merge_with_late_rows(spark: SparkSession, tables_dir: str) -> DataF
     return in_time.unionAll(bounded.merge_late_rows(spark, out))
 
 
+def streamed_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drivers' shifts from the trip stream."""
+    return bounded.shifts_of_arriving(stream_table(spark, tables_dir, "trip_data"), new_run_dir(spark, "stream-shifts"))
+
+
 def streamed_slot_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running clean-trip counts per month and slot over the trip stream."""
     return jobs.running_slot_counts(stream_table(spark, tables_dir, "trip_data"), new_run_dir(spark, "stream-slots"))

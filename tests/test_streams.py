@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from faregrid.feeds import FARE, TRIP
 from faregrid.operators import quality
+from faregrid.operators.shifts import driver_shifts
 from faregrid.plans.monthly import merge_feeds
 from faregrid.streaming import bounded, jobs
 from faregrid.streaming.runner import latest_state, stream_folder, updates_to_changelog
@@ -162,3 +163,18 @@ def test_bounded_merge_loses_nothing(spark, sf001, scratch, in_order):
     waiting = spark.read.parquet(f"{out}/waiting").groupBy("batch").count().collect()
     arrived = spark.read.parquet(f"{out}/arrived").count()
     assert all(r["count"] < 0.25 * arrived for r in waiting if r.batch > 0)
+
+
+@pytest.mark.parametrize("in_order", [True, False])
+def test_streamed_shifts_equal_those_of_a_batch(spark, sf001, scratch, in_order):
+    """By month, shifts close behind the stream; in any other order, late trips prolong and join shifts that were closed."""
+    table = spark.read.parquet(f"{sf001}/trip_data.parquet")
+    parts = [table.where(F.col("month").between(a, a + 3)) for a in (1, 5, 9)] if in_order else table.randomSplit([1.0] * 3, seed=8)
+    for k, part in enumerate(parts):
+        part.coalesce(1).write.parquet(f"{scratch}/parts/{k}")
+        land([f"{scratch}/parts/{k}"], f"{scratch}/in")
+        got = bounded.shifts_of_arriving(stream_folder(spark, f"{scratch}/in", TRIP.table_schema), f"{scratch}/out")
+    want = driver_shifts(quality.clean_trips(table))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    state = {r.batch: r["count"] for r in spark.read.parquet(f"{scratch}/out/open").groupBy("batch").count().collect()}
+    assert max(state.values()) < 0.2 * want.count()
