@@ -106,6 +106,8 @@ OTHER = [
     "His license was taken away.", "A boat needs a license too.", "The report is available under the title of the series.",
 ]
 _TOKEN = re.compile(r"[^\W_]+")
+#: Two of these in a row stand in any English text.
+_COMMON = set("a all and any are as at be but by can for from has have if in is it may no not of on one or out see such that the their they this to under was were will with you your".split())
 
 
 def ngrams(text: str) -> set[str]:
@@ -121,7 +123,7 @@ class LicenceModel:
     bias: np.ndarray
     temperature: float
     notices: dict[str, list[set[str]]]
-    telling: set[tuple[str, str]]  # pairs of words that notices have and ordinary text has not
+    telling: set[tuple[str, str]]  # pairs of neighbouring words by which lines of notices are found
 
     def classify(self, paragraph: str, least_probability: float, least_overlap: float) -> tuple[str, float, float] | None:
         """(family, probability, overlap), or None if the paragraph is no notice.  If it reads like one but is of no
@@ -179,13 +181,16 @@ def train(paragraphs: list[str], epochs: int = 30, rate: float = 0.5, seed: int
             words = text.split()
             for turn in range(24):  # whole, cut at either end, or with text around it
                 a, b = (0, len(words)) if turn % 3 else sorted(rng.choice(len(words) + 1, 2, replace=False))
-                around = [str(x) for x in rng.choice(paragraphs, 1)] if turn % 3 == 2 and paragraphs else []
+                around = [paragraphs[rng.integers(len(paragraphs))]] if turn % 3 == 2 and paragraphs else []
                 if b - a >= min(4, len(words)):
                     examples.append((" ".join(words[a:b] + [w for t in around for w in t.split()[:12]]), families.index(family)))
                 if turn % 4 == 1:  # the notice of a licence with another name
-                    renamed = _TOKEN.sub(lambda m: m[0] if users[m[0].lower()] > 4 else str(rng.choice(others)), text)
+                    renamed = _TOKEN.sub(lambda m: m[0] if users[m[0].lower()] > 4 else others[rng.integers(len(others))], text)
                     examples.append((renamed, len(families) - 2))
-    examples += [(t, len(families) - 1) for t in [*paragraphs, *OTHER * 10] if not any(n <= ngrams(t) for texts in notices.values() for n in texts)]
+    # Notices occur among the lines of the corpus too, and must not be taken for ordinary text.
+    every = [n for texts in notices.values() for n in texts]
+    like = lambda grams: any(len(grams & n) >= max(3, min(len(grams), len(n)) / 2) for n in every)
+    examples += [(t, len(families) - 1) for t in [*(t for t in paragraphs if not like(ngrams(t))), *OTHER * 10]]
     columns = {g: i for i, g in enumerate(sorted(known | {g for t in OTHER for g in ngrams(t)}))}
     rows, y = [[columns[g] for g in sorted(ngrams(t)) if g in columns] for t, _ in examples], np.array([k for _, k in examples])
     held = rng.random(len(rows)) < 0.2
@@ -201,8 +206,8 @@ def train(paragraphs: list[str], epochs: int = 30, rate: float = 0.5, seed: int
             bias -= step * error.mean(axis=0)
     scores, truth = _scores(weights, bias, [rows[i] for i in np.flatnonzero(held)]), y[held]
     loss = {t: -np.log(_softmax(scores / t)[np.arange(len(truth)), truth] + 1e-12).mean() for t in np.geomspace(0.2, 5, 40)}
-    pairs = lambda texts: {tuple(g.split()) for n in texts for g in n if g.count(" ") == 1}
-    telling = pairs(n for texts in notices.values() for n in texts) - pairs(map(ngrams, paragraphs))
+    pairs = {tuple(g.split()) for texts in notices.values() for n in texts for g in n if g.count(" ") == 1}
+    telling = {p for p in pairs if not _COMMON.issuperset(p)}
     return LicenceModel(families, columns, weights, bias, float(min(loss, key=loss.get)), notices, telling)
 
 

@@ -77,6 +77,16 @@ def test_wrapped_headers_are_one_notice(model, family, mark):
     assert [(number, hit[0]) for number, hit in found if hit] == [(2, family)]
 
 
+def test_notices_among_the_lines_of_the_corpus(spark):
+    """Half of all documents begin with a notice, so half of the lines taken for ordinary text are none."""
+    notices = {"Released under the MIT License.": "MIT", "This work is licensed under the GNU General Public License, version 3.": "GPL", "All rights reserved.": "proprietary",
+               "Licensed under the Apache License, Version 2.0.": "Apache-2.0", HEADERS["MIT"]: "MIT", HEADERS["LGPL"]: "LGPL"}
+    rows = [(i, PLAIN[i % len(PLAIN)] if i % 2 else f"{list(notices)[i // 2 % len(notices)]}\n\n{PLAIN[0]}") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = licences.find_licences(docs, licences.fit_licence_model(docs)).collect()
+    assert sorted((r.doc_id, r.line_no, r.family) for r in found) == [(i, 1, list(notices.values())[i // 2 % len(notices)]) for i in range(0, 600, 2)]
+
+
 def test_documents(spark, model):
     docs = spark.createDataFrame([(1, f"Intro\n{PLAIN[0]}\nAll rights reserved.", 0), (2, None, 0), (3, "", 0), (None, "All rights reserved.", 0)], "doc_id long, text string, family int")
     found = licences.find_licences(docs, model)
