@@ -94,6 +94,7 @@ class TokenPair:
         if any(b" " in p.lstrip(b" ") or (b"\n" in p and len(p) > 1) for p in self.b_bytes):
             raise ValueError("the second tokenizer has pieces that reach over blanks")
         self.b_lengths = np.array([len(p) for p in self.b_bytes])
+        self.texts = [f"{i}{sign}" for sign in ",|;" for i in range(max(len(self.a_lengths), len(self.b_lengths)))]
         self.words: dict[str, bytes | None] = {}
 
     def _words(self, text: str) -> list[str]:
@@ -123,7 +124,7 @@ class TokenPair:
         if len(self.words) > _MOST_WORDS:
             self.words.clear()
         words = self._words(text)
-        if new := [w for w in set(words) if w not in self.words]:
+        if new := list(set(words).difference(self.words)):
             self._learn(new)
         b = [self.words[w] for w in words]
         for word in new:
@@ -149,13 +150,11 @@ class TokenPair:
         tokens = np.empty(len(a) + len(b), np.int32)
         tokens[np.arange(len(a)) + np.repeat(b_ends - b_sizes, a_sizes)] = a
         tokens[np.arange(len(b)) + np.repeat(a_ends, b_sizes)] = b
-        form = ";".join(map(_group_form, a_sizes.tolist(), b_sizes.tolist()))
-        return len(a), len(b), a[a_ends - 1].astype(np.int64) * len(self.b_lengths) + b[b_ends - 1], form % tuple(tokens.tolist())
-
-
-@lru_cache(maxsize=10_000)
-def _group_form(a: int, b: int) -> str:
-    return ",".join(["%d"] * a) + "|" + ",".join(["%d"] * b)
+        # Ids as text, with the sign that follows: a comma, or what ends the group's tokens of either.
+        tokens[a_ends + b_ends - b_sizes - 1] += len(self.texts) // 3
+        tokens[a_ends + b_ends - 1] += len(self.texts) // 3 * 2
+        groups_text = "".join(map(self.texts.__getitem__, tokens.tolist()))[:-1]
+        return len(a), len(b), a[a_ends - 1].astype(np.int64) * len(self.b_lengths) + b[b_ends - 1], groups_text
 
 
 def _byte_signs() -> dict[str, int]:
