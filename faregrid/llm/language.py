@@ -128,9 +128,10 @@ def predict_language(docs: DataFrame, model: ByteNetwork | None, text_column: st
         *own_columns(docs), F.col(f"{found}.lang").alias("lang_pred"), F.col(f"{found}.score").alias("score"))
 
 
-def drop_unknown_language(docs: DataFrame, model: ByteNetwork | None, text_column: str = "text", least_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, as they are, whose text has a language: one that the network gives ``least_score`` or more, by
-    default half of the whole text.  Without a model, as from a table without labels, every text with a letter stays."""
+def drop_unknown_language(docs: DataFrame, model: ByteNetwork | None, text_column: str = "text", least_score: float = 1 / 3) -> DataFrame:
+    """The rows of ``docs``, as they are, whose text has a language: one that the network gives ``least_score`` or more.  By
+    default that is a third, so that texts in two languages stay.  Without a model, as from a table without labels, every
+    text with a letter stays."""
     if model is None:
         return docs.where(F.regexp_like(text_column, F.lit(r"\p{L}")))
     found = free_name(docs, "language")

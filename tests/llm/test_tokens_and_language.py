@@ -73,13 +73,17 @@ def test_language_on_held_out_documents(spark, sf001):
     assert {r.lang_pred for r in language.predict_language(odd, None).collect()} == {"und"}
 
 
-def test_score_limit_keeps_good_documents(spark, sf001):
+def test_score_limit_keeps_good_documents(spark, data_dir, sf001):
     """The limit is checked on labelled documents that the network was not trained on."""
     stored = spark.read.parquet(f"{sf001}/documents.parquet")
     held = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     model = language.fit_language_model(stored.where(~held))
-    good = stored.where(held).join(spark.read.parquet(f"{sf001}/labels.parquet").where("quality = 1"), "doc_id")
-    assert language.drop_unknown_language(good, model).count() == good.count() > 50
+    more = f"{data_dir}/sf0.1"
+    good = spark.read.parquet(f"{more}/documents.parquet").where(held).join(spark.read.parquet(f"{more}/labels.parquet").where("quality = 1"), "doc_id")
+    assert language.drop_unknown_language(good, model).count() == good.count() > 500
+    # Made-up text in two languages.
+    mixed = spark.createDataFrame([(1, "The driver and the passenger are waiting at the station. " * 9 + "Der Fahrer und die Fahrerin warten auf dem Bahnhof. " * 9)], "doc_id long, text string")
+    assert language.drop_unknown_language(mixed, model).count() == 1
     scored = language.predict_language(stored, model)
     for limit in (0.5, 0.99):
         left = {r.doc_id for r in language.drop_unknown_language(stored, model, least_score=limit).collect()}
