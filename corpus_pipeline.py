@@ -16,8 +16,8 @@ from faregrid.sources.workspace import materialize, new_run_dir
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts in which no language is recognised: null texts, texts without letters, and those of which the network
-    assigns no language even half."""
+    """Drop texts in which no language is recognised: null texts, texts without letters, and those in which the
+    network gives no language even a third."""
     return language.drop_unknown_language(docs, language.fit_language_model(docs))
 
 
