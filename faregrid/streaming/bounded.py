@@ -21,32 +21,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from faregrid.feeds import FARE_MEASURES, MERGED_COLUMNS, MERGED_SCHEMA, TRIP_KEYS
+from faregrid.feeds import MERGED_COLUMNS, MERGED_SCHEMA
 from faregrid.operators.merge import join_trip_fare
-from faregrid.operators.quality import clean_fares, clean_trips
+from faregrid.operators.quality import clean_trips
 from faregrid.operators.shifts import merge_times, trip_times
-from faregrid.sources.workspace import unless_missing
+from faregrid.streaming.both_feeds import ROWS, clean_rows, fares_of, read_rows, trips_of
 from faregrid.streaming.runner import finish
 
-#: Rows of both feeds in one table; a fare has no trip columns beside the keys, and a trip no measures.
-_ROWS = T.StructType([*MERGED_SCHEMA.fields, T.StructField("is_trip", T.BooleanType()), T.StructField("late", T.BooleanType())])
-
-
-def _trips(rows: DataFrame) -> DataFrame:
-    return rows.where("is_trip").select(*(c for c in MERGED_COLUMNS if c not in FARE_MEASURES))
-
-
-def _fares(rows: DataFrame) -> DataFrame:
-    return rows.where("not is_trip").select(*TRIP_KEYS, *FARE_MEASURES, "month")
-
-
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return unless_missing(lambda: spark.read.schema(schema).parquet(path), lambda: spark.createDataFrame([], schema))
+_ROWS = T.StructType([*ROWS.fields, T.StructField("late", T.BooleanType())])
 
 
 def _horizon(spark: SparkSession, path: str) -> Column:
     """The earliest pickup that is in time, as a batch left it."""
-    found = _read(spark, path, T.StructType([T.StructField("horizon", T.TimestampNTZType())])).first()
+    found = read_rows(spark, path, T.StructType([T.StructField("horizon", T.TimestampNTZType())])).first()
     return F.lit(str(found.horizon if found else dt.datetime(1, 1, 1))).cast("timestamp_ntz")
 
 
@@ -61,7 +48,7 @@ def merge_arriving(trips: DataFrame, fares: DataFrame, out_root: str, wait_days:
 
     A row is late if its pickup lies more than ``wait_days`` before nearly all pickups of an earlier micro-batch.  The last
     hundredth of those pickups is not looked at, so a few wrong dates in the future make no row late."""
-    both = clean_trips(trips).withColumn("is_trip", F.lit(True)).unionByName(clean_fares(fares).withColumn("is_trip", F.lit(False)), allowMissingColumns=True)
+    both = clean_rows(trips, fares)
 
     def merge(batch: DataFrame, number: int) -> None:
         spark, before = batch.sparkSession, number - 1
@@ -69,22 +56,22 @@ def merge_arriving(trips: DataFrame, fares: DataFrame, out_root: str, wait_days:
         limit = _horizon(spark, part("horizon", before))
         batch.select(*MERGED_COLUMNS, "is_trip", (F.col("pickup_datetime") < limit).alias("late")).write.mode("overwrite").parquet(part("arrived"))
         new = spark.read.schema(_ROWS).parquet(part("arrived")).where("not late")
-        waiting = _read(spark, part("waiting", before), _ROWS)
-        merged = join_trip_fare(_trips(new), _fares(new).unionAll(_fares(waiting))).unionAll(join_trip_fare(_trips(waiting), _fares(new)))
+        waiting = read_rows(spark, part("waiting", before), _ROWS)
+        merged = join_trip_fare(trips_of(new), fares_of(new).unionAll(fares_of(waiting))).unionAll(join_trip_fare(trips_of(waiting), fares_of(new)))
         merged.select(*MERGED_COLUMNS).write.mode("overwrite").parquet(part("merged"))
         limit = _later_horizon(limit, new, wait_days)
         new.unionAll(waiting).where(F.col("pickup_datetime") >= limit).write.mode("overwrite").parquet(part("waiting"))
         spark.range(1).select(limit.alias("horizon")).write.mode("overwrite").parquet(part("horizon"))
 
     finish(both.writeStream.option("checkpointLocation", f"{out_root}/_checkpoint").trigger(availableNow=True).foreachBatch(merge).start(), True)
-    return _read(trips.sparkSession, f"{out_root}/merged", MERGED_SCHEMA).select(*MERGED_COLUMNS)
+    return read_rows(trips.sparkSession, f"{out_root}/merged", MERGED_SCHEMA).select(*MERGED_COLUMNS)
 
 
 def merge_late_rows(spark: SparkSession, out_root: str) -> DataFrame:
     """Merged rows in which the trip, the fare or both were set aside as late."""
-    arrived = _read(spark, f"{out_root}/arrived", _ROWS)
+    arrived = read_rows(spark, f"{out_root}/arrived", _ROWS)
     late, in_time = arrived.where("late"), arrived.where("not late")
-    pairs = join_trip_fare(_trips(late), _fares(arrived)).unionAll(join_trip_fare(_trips(in_time), _fares(late)))
+    pairs = join_trip_fare(trips_of(late), fares_of(arrived)).unionAll(join_trip_fare(trips_of(in_time), fares_of(late)))
     return pairs.select(*MERGED_COLUMNS)
 
 
@@ -106,7 +93,7 @@ def shifts_of_arriving(trips: DataFrame, out_root: str, wait_days: int = 2, gap_
         arrived = spark.read.schema(T.StructType([*_TIMES.fields, T.StructField("late", T.BooleanType())])).parquet(part("arrived"))
         arrived.where("late").drop("late").write.mode("overwrite").parquet(part("late"))
         new = arrived.where("not late").drop("late")
-        shifts = merge_times(new.unionAll(_read(spark, part("open", before), _TIMES)), gap_hours)
+        shifts = merge_times(new.unionAll(read_rows(spark, part("open", before), _TIMES)), gap_hours)
         shifts = shifts.select("hack_license", F.col("shift_start").alias("pickup_datetime"), F.col("shift_end").alias("_end"), F.col("trips").alias("_trips"), F.col("drive_secs").alias("_secs"))
         limit = _later_horizon(limit, new, wait_days)
         is_open = F.col("_end") + F.make_dt_interval(hours=F.lit(gap_hours)) >= limit
@@ -123,6 +110,6 @@ def shifts_of_arriving(trips: DataFrame, out_root: str, wait_days: int = 2, gap_
 
 def shifts_so_far(spark: SparkSession, out_root: str, gap_hours: int = 6) -> DataFrame:
     """All shifts: those written for good, those still open after the last batch, and what late trips add to them."""
-    newest = _read(spark, f"{out_root}/horizon", T.StructType([T.StructField("number", T.IntegerType())])).agg(F.max("number")).first()[0]
-    parts = [_read(spark, f"{out_root}/{name}", _TIMES).select(*_TIMES.fieldNames()) for name in ("closed", "late", f"open/batch={newest}")]
+    newest = read_rows(spark, f"{out_root}/horizon", T.StructType([T.StructField("number", T.IntegerType())])).agg(F.max("number")).first()[0]
+    parts = [read_rows(spark, f"{out_root}/{name}", _TIMES).select(*_TIMES.fieldNames()) for name in ("closed", "late", f"open/batch={newest}")]
     return merge_times(parts[0].unionAll(parts[1]).unionAll(parts[2]), gap_hours)

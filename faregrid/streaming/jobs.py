@@ -10,10 +10,12 @@ from pyspark.sql import types as T
 
 from faregrid.feeds import AUDIT_COUNT_COLUMN, FARE, MERGED_COLUMNS, MERGED_SCHEMA, TRIP
 from faregrid.operators.merge import join_trip_fare
-from faregrid.operators.quality import any_null, clean_fares, clean_trips, prune, removed_pct
+from faregrid.operators.quality import any_null, clean_trips, prune, removed_pct
 from faregrid.sources.csv_feeds import parse_feed_lines
 from faregrid.sources.parquet_months import read_months
-from faregrid.streaming.runner import append_to_parquet, latest_state, stream_folder, updates_to_changelog
+from faregrid.sources.workspace import materialize, unless_missing
+from faregrid.streaming.both_feeds import ROWS, clean_rows, fares_of, read_rows, trips_of
+from faregrid.streaming.runner import append_to_parquet, finish, latest_state, stream_folder, updates_to_changelog
 
 
 def ingest_trip_lines(lines: DataFrame, out_root: str) -> DataFrame:
@@ -29,11 +31,27 @@ def ingest_trip_lines(lines: DataFrame, out_root: str) -> DataFrame:
 def merge_streams(trips: DataFrame, fares: DataFrame, out_root: str) -> DataFrame:
     """Join arriving clean trips to arriving clean fares within the month, in either order.
 
-    No row may be dropped as late and a fare can arrive long after its trip, so both sides keep
-    their join state (in the checkpointed state store) rather than expiring it by watermark."""
-    merged = join_trip_fare(clean_trips(trips), clean_fares(fares)).select(*MERGED_COLUMNS)
-    append_to_parquet(merged, f"{out_root}/merged", f"{out_root}/_checkpoint", ["month"])
-    return read_months(trips.sparkSession, f"{out_root}/merged", MERGED_SCHEMA).select(*MERGED_COLUMNS)
+    No row may be dropped as late and a fare can arrive long after its trip, so every row is kept, as plain files in
+    ``arrived``: a micro-batch is joined to itself and to the earlier rows of its span of pickups.  These are ordinary joins,
+    which sort on disk, so what has arrived need not fit into memory.  A batch that is repeated after a failure
+    keeps its merged rows if they were complete."""
+
+    def merge(batch: DataFrame, number: int) -> None:
+        spark, merged_path = batch.sparkSession, f"{out_root}/merged/batch={number}"
+        if unless_missing(lambda: bool(spark.read.schema("value string").text(f"{merged_path}/_SUCCESS")), False):
+            return
+        new = materialize(batch.select(*ROWS.fieldNames()), f"{out_root}/arrived/batch={number}")
+        pairs = join_trip_fare(trips_of(new), fares_of(new))
+        if number:
+            first, last = new.agg(F.min("pickup_datetime"), F.max("pickup_datetime")).first()
+            in_span = F.col("pickup_datetime").between(*(F.lit(str(t)).cast("timestamp_ntz") for t in (first, last)))
+            earlier = read_rows(spark, f"{out_root}/arrived", ROWS).where((F.col("batch") < number) & in_span)
+            pairs = pairs.unionAll(join_trip_fare(trips_of(new), fares_of(earlier))).unionAll(join_trip_fare(trips_of(earlier), fares_of(new)))
+        pairs.select(*MERGED_COLUMNS).write.mode("overwrite").parquet(merged_path)
+
+    stream = clean_rows(trips, fares).writeStream.option("checkpointLocation", f"{out_root}/_checkpoint")
+    finish(stream.trigger(availableNow=True).foreachBatch(merge).start(), True)
+    return read_rows(trips.sparkSession, f"{out_root}/merged", MERGED_SCHEMA).select(*MERGED_COLUMNS)
 
 
 SLOT_COUNT_SCHEMA = T.StructType([

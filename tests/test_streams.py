@@ -60,6 +60,19 @@ def test_merge_and_dedup_streams_survive_restart(spark, sf001, scratch):
     assert distinct.exceptAll(trips.distinct()).count() == 0
 
 
+def test_merge_keeps_arrived_rows_in_files_and_repeats_none(spark, sf0001, scratch):
+    """Arrived rows wait in files and not in a state store, and a batch that is run again adds nothing."""
+    for feed in ("trip_data", "trip_fare"):
+        land(split_table(spark, f"{sf0001}/{feed}.parquet", f"{scratch}/{feed}", 2), f"{scratch}/{feed}_in")
+    trips, fares = (stream_folder(spark, f"{scratch}/{s.name}_in", s.table_schema, 1) for s in (TRIP, FARE))
+    want = jobs.merge_streams(trips, fares, f"{scratch}/out").count()
+    assert want == merge_feeds(*(spark.read.parquet(f"{sf0001}/{s.name}.parquet") for s in (TRIP, FARE))).count()
+    assert not os.path.exists(f"{scratch}/out/_checkpoint/state")
+    for name in ("1", ".1.crc"):  # as if the stream had stopped before it noted its second batch
+        os.remove(f"{scratch}/out/_checkpoint/commits/{name}")
+    assert jobs.merge_streams(trips, fares, f"{scratch}/out").count() == want
+
+
 def test_running_counts_settle_to_batch_counts(spark, sf001, scratch):
     parts = split_table(spark, f"{sf001}/trip_data.parquet", os.path.join(scratch, "t"), 3)
     t_in = os.path.join(scratch, "t_in")
