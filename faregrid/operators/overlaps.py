@@ -2,16 +2,17 @@
 
 The trips that share a moment with one trip are those that start before it ends, less those that have
 ended when it starts.  Both numbers are running counts over the vehicle's starts and ends, so no pair of
-trips is ever formed, and a vehicle with a large share of all trips is spread over calendar hours.
+trips is ever formed.  A vehicle's trips come together once, and all steps then happen in place; only a vehicle with
+very many trips is spread over calendar hours.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faregrid.functions.slots import trunc_hour
-from faregrid.operators.prefix import chunked_running
+from faregrid.operators.prefix import chunked_running, split_large_keys
 from faregrid.sources.workspace import materialize, new_run_dir
 
 _TRIP = ["medallion", "hack_license", "pickup_datetime", "trip_time_in_secs"]
@@ -24,7 +25,26 @@ def overlapping_trips(trips: DataFrame) -> DataFrame:
     left out, and repeated deliveries of a trip count once."""
     work = new_run_dir(trips.sparkSession, "overlaps")
     end = F.col("pickup_datetime") + F.make_dt_interval(secs=F.col("trip_time_in_secs"))
-    trips = materialize(trips.where("trip_time_in_secs > 0").select(*_TRIP).distinct().withColumn("_end", end), f"{work}/trips")
+    trips = trips.where("trip_time_in_secs > 0 and medallion is not null").select(*_TRIP)
+    few, many = split_large_keys(trips, "medallion", work)
+    found = _within_vehicle(few.repartition("medallion").distinct().withColumn("_end", end))
+    if many is not None:
+        found = found.unionByName(_over_hours(many.distinct().withColumn("_end", end), work))
+    return found.where("overlaps > 0")
+
+
+def _within_vehicle(trips: DataFrame) -> DataFrame:
+    """Count over the whole time line of each vehicle, where ends come before starts of the same moment."""
+    at = lambda time, is_start: F.struct(F.col(time).alias("_at"), F.lit(is_start).alias("_start"))
+    times = trips.select(*_TRIP, F.inline(F.array(at("pickup_datetime", 1), at("_end", 0))))
+    so_far = Window.partitionBy("medallion").orderBy("_at", "_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    started, ended = F.sum("_start").over(so_far), F.sum(1 - F.col("_start")).over(so_far)
+    counted = times.select(*_TRIP, F.when(F.col("_start") == 0, started).otherwise(-ended).alias("_n"))
+    return counted.groupBy(*_TRIP).agg((F.sum("_n") - 1).alias("overlaps"))
+
+
+def _over_hours(trips: DataFrame, work: str) -> DataFrame:
+    trips = materialize(trips, f"{work}/trips")
     at = lambda time, starts, ends: F.struct(F.col(time).alias("_at"), F.lit(starts).alias("_starts"), F.lit(ends).alias("_ends"))
     times = (
         trips.select("medallion", F.inline(F.array(at("pickup_datetime", 1, 0), at("_end", 0, 1))))
@@ -38,5 +58,4 @@ def overlapping_trips(trips: DataFrame) -> DataFrame:
         trips.join(started.select("medallion", F.col("_at").alias("_end"), "_started"), ["medallion", "_end"])
         .join(ended.select("medallion", F.col("_at").alias("pickup_datetime"), "_ended"), ["medallion", "pickup_datetime"])
         .select(*_TRIP, (F.col("_started") - F.col("_ended") - 1).alias("overlaps"))
-        .where("overlaps > 0")
     )
