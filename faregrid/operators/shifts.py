@@ -5,18 +5,18 @@ pickup time starts a new shift when it is the driver's first, or when it comes m
 ``gap`` after the latest end among the driver's trips that began earlier.  Trips with equal
 pickups share a shift.
 
-The latest earlier end and the shift numbers are running aggregates per driver; they are
-computed with :func:`chunked_running` over calendar-hour chunks, so even a driver key holding a
-large share of all trips is processed by many tasks.
+The latest earlier end and the shift numbers are running aggregates per driver.  A driver's trips come
+together once, and all steps then happen in place.  Only for a driver key with very many trips are they
+computed with :func:`chunked_running` over calendar-hour chunks, so that many tasks share it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faregrid.functions.slots import trunc_hour
-from faregrid.operators.prefix import chunked_running
+from faregrid.operators.prefix import chunked_running, split_large_keys
 from faregrid.sources.workspace import materialize, new_run_dir
 
 
@@ -30,14 +30,24 @@ def trip_times(trips: DataFrame, driver: str) -> DataFrame:
 
 def with_previous_end(times: DataFrame, driver: str, work_dir: str) -> DataFrame:
     """One row per driver and distinct pickup time of ``trip_times``: the latest ``_end`` of the trips that begin then, their
-    number and seconds, and ``_prev_end``, the latest end among trips that began earlier.  Written once
-    below ``work_dir``, since the running aggregate reads its input twice."""
-    points = materialize(
-        times.groupBy(driver, "pickup_datetime")
-        .agg(F.max("_end").alias("_end"), F.sum("_trips").alias("_trips"), F.sum("_secs").alias("_secs"))
-        .withColumn("_chunk", trunc_hour("pickup_datetime")),
-        f"{work_dir}/points",
-    )
+    number and seconds, and ``_prev_end``, the latest end among trips that began earlier."""
+    few, many = split_large_keys(times, driver, work_dir)
+    points = _previous_end_in_place(few, driver)
+    return points if many is None else points.unionByName(_previous_end_over_hours(many, driver, work_dir).drop("_chunk"))
+
+
+def _points(times: DataFrame, driver: str) -> DataFrame:
+    return times.groupBy(driver, "pickup_datetime").agg(F.max("_end").alias("_end"), F.sum("_trips").alias("_trips"), F.sum("_secs").alias("_secs"))
+
+
+def _previous_end_in_place(times: DataFrame, driver: str) -> DataFrame:
+    earlier = Window.partitionBy(driver).orderBy("pickup_datetime").rowsBetween(Window.unboundedPreceding, -1)
+    return _points(times.repartition(driver), driver).withColumn("_prev_end", F.max("_end").over(earlier))
+
+
+def _previous_end_over_hours(times: DataFrame, driver: str, work_dir: str) -> DataFrame:
+    """The points are written once below ``work_dir``, since the running aggregate reads its input twice."""
+    points = materialize(_points(times, driver).withColumn("_chunk", trunc_hour("pickup_datetime")), f"{work_dir}/points")
     return chunked_running(points, [driver], "_chunk", "pickup_datetime", "_end", "_prev_end", "max")
 
 
@@ -54,17 +64,22 @@ def driver_shifts(
 
 
 def merge_times(times: DataFrame, gap_hours: int = 6, driver: str = "hack_license", work_dir: str | None = None) -> DataFrame:
-    """The shifts that trips, and shifts found earlier, make up together.  The per-pickup points and the shift starts are each used by
-    several branches of the plan, so both are written once below the shared checkpoint root and
-    read back: the trips are scanned once and the lineage stays short."""
+    """The shifts that trips, and shifts found earlier, make up together."""
     work = work_dir or new_run_dir(times.sparkSession, "shifts")
-    with_prev = with_previous_end(times, driver, work)
-    starts = materialize(
-        with_prev.withColumn("_starts", F.when(begins_shift(gap_hours), F.lit(1)).otherwise(F.lit(0))), f"{work}/starts"
-    )
-    numbered = chunked_running(
-        starts, [driver], "_chunk", "pickup_datetime", "_starts", "shift_no", "sum", inclusive=True
-    )
+    few, many = split_large_keys(times, driver, work)
+    flag = F.when(begins_shift(gap_hours), F.lit(1)).otherwise(F.lit(0))
+    so_far = Window.partitionBy(driver).orderBy("pickup_datetime").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_place = _previous_end_in_place(few, driver).withColumn("_starts", flag)
+    shifts = _sums_of_shifts(in_place.withColumn("shift_no", F.sum("_starts").over(so_far)), driver)
+    if many is None:
+        return shifts
+    # Several branches of the plan use the shift starts, so they are written once.
+    starts = materialize(_previous_end_over_hours(many, driver, work).withColumn("_starts", flag), f"{work}/starts")
+    numbered = chunked_running(starts, [driver], "_chunk", "pickup_datetime", "_starts", "shift_no", "sum", inclusive=True)
+    return shifts.unionByName(_sums_of_shifts(numbered, driver))
+
+
+def _sums_of_shifts(numbered: DataFrame, driver: str) -> DataFrame:
     return numbered.groupBy(driver, F.col("shift_no").cast("int").alias("shift_no")).agg(
         F.min("pickup_datetime").alias("shift_start"),
         F.max("_end").alias("shift_end"),

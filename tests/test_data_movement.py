@@ -6,6 +6,7 @@ import pytest
 
 from faregrid.operators import prefix
 from faregrid.operators.overlaps import overlapping_trips
+from faregrid.operators.shifts import driver_shifts
 from faregrid.queries import staging
 
 
@@ -13,7 +14,7 @@ def shuffles(df) -> int:
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
 
-@pytest.mark.parametrize("find", [overlapping_trips])
+@pytest.mark.parametrize("find", [overlapping_trips, driver_shifts])
 def test_trips_move_once_unless_a_key_is_large(spark, sf0001, monkeypatch, find):
     trips = staging.complete_trips(spark, sf0001)
     found = find(trips)
