@@ -6,6 +6,7 @@ import pytest
 
 from faregrid.operators import prefix
 from faregrid.operators.overlaps import overlapping_trips
+from faregrid.operators.recovery import _equal_keys
 from faregrid.operators.shifts import driver_shifts
 from faregrid.queries import staging
 
@@ -23,3 +24,7 @@ def test_trips_move_once_unless_a_key_is_large(spark, sf0001, monkeypatch, find)
     spread = find(trips)
     assert shuffles(spread) > 1
     assert found.count() > 0 and found.exceptAll(spread).count() == 0 and spread.exceptAll(found).count() == 0
+
+
+def test_exact_pairs_move_once(spark, sf0001):
+    assert shuffles(_equal_keys(staging.complete_trips(spark, sf0001), staging.complete_fares(spark, sf0001))) == 1
