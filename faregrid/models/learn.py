@@ -23,6 +23,8 @@ from faregrid.sources.workspace import materialize, new_run_dir
 
 TRAIN_MONTHS = tuple(range(1, 11))
 TEST_MONTHS = (11, 12)
+#: Training rows that one task holds and reads again for every level of every tree.
+ROWS_PER_TASK = 500_000
 
 
 def slot_minute_of_day(label: str = "pickup_time") -> Column:
@@ -33,6 +35,8 @@ def slot_minute_of_day(label: str = "pickup_time") -> Column:
 
 def _gbt_regression(train: DataFrame, test: DataFrame, features: Sequence[str], label: str, out: str,
                     seed: int = 7) -> DataFrame:
+    tasks = max(train.sparkSession.sparkContext.defaultParallelism, math.ceil(train.count() / ROWS_PER_TASK))
+    train = train.select(*features, label).repartition(tasks)
     assembler = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep")
     model = GBTRegressor(featuresCol="_features", labelCol=label, predictionCol=out, lossType="absolute",
                          maxIter=30, maxDepth=5, seed=seed)

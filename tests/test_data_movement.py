@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from faregrid.models import learn
 from faregrid.operators import prefix
 from faregrid.operators.overlaps import overlapping_trips
 from faregrid.operators.recovery import _equal_keys
@@ -28,3 +29,13 @@ def test_trips_move_once_unless_a_key_is_large(spark, sf0001, monkeypatch, find)
 
 def test_exact_pairs_move_once(spark, sf0001):
     assert shuffles(_equal_keys(staging.complete_trips(spark, sf0001), staging.complete_fares(spark, sf0001))) == 1
+
+
+def test_training_rows_are_spread_by_number(spark, monkeypatch):
+    """A table that is read by one task is still trained on by many."""
+    seen = []
+    monkeypatch.setattr(learn, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(learn.Pipeline, "fit", lambda self, rows: seen.append(rows.rdd.getNumPartitions()) or learn.VectorAssembler(inputCols=["x"], outputCol="_features"))
+    rows = spark.range(1000).selectExpr("double(id) x", "double(id) y").coalesce(1)
+    learn._gbt_regression(rows, rows, ["x"], "y", "z")
+    assert seen == [100]
