@@ -35,8 +35,11 @@ def slot_minute_of_day(label: str = "pickup_time") -> Column:
 
 def _gbt_regression(train: DataFrame, test: DataFrame, features: Sequence[str], label: str, out: str,
                     seed: int = 7) -> DataFrame:
-    tasks = max(train.sparkSession.sparkContext.defaultParallelism, math.ceil(train.count() / ROWS_PER_TASK))
-    train = train.select(*features, label).repartition(tasks)
+    by_task = train.groupBy(F.spark_partition_id().alias("task")).agg(F.count(F.lit(1)).alias("n"))
+    most, total = by_task.agg(F.max("n"), F.sum("n")).first()
+    if most and most > ROWS_PER_TASK:
+        tasks = max(train.sparkSession.sparkContext.defaultParallelism, math.ceil(total / ROWS_PER_TASK))
+        train = train.select(*features, label).repartition(tasks)
     assembler = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep")
     model = GBTRegressor(featuresCol="_features", labelCol=label, predictionCol=out, lossType="absolute",
                          maxIter=30, maxDepth=5, seed=seed)
