@@ -81,8 +81,8 @@ def slot_demand_forecast(trips: DataFrame, horizon_days: int = 7) -> DataFrame:
     """(forecast_date, pickup_time, predicted_trips) for every quarter-hour slot of the days after the data."""
     day = F.col("pickup_datetime").cast("date")
     totals = trips.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("trips"))
-    usual = F.broadcast(totals.agg(F.percentile_approx("trips", 0.5).alias("usual"), F.lit(1).alias("one")))
-    observed = totals.withColumn("one", F.lit(1)).join(usual, "one").where(F.col("trips") >= LEAST_OF_USUAL_DAY * F.col("usual"))
+    usual = totals.agg(F.percentile_approx("trips", 0.5)).first()[0] or 0
+    observed = totals.where(F.col("trips") >= LEAST_OF_USUAL_DAY * usual)
     span = observed.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
     daily = trips.groupBy(day.alias("day"), "pickup_time").agg(F.count(F.lit(1)).alias("trips")).join(F.broadcast(observed.select("day")), "day")
     # Weeks observed per weekday, so a weekday with no trips in a slot counts as zero that week.
