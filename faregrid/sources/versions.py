@@ -2,7 +2,8 @@
 
 Below the table's root:
 
-* ``data/<run>/month=N/`` - merged rows of the months that a version changed; nothing here is ever replaced
+* ``data/<run>/month=N/`` - the rows that a run published, each written once; nothing here is ever replaced
+* ``differing/<run>/``    - hashes of the rows that may differ from the version before
 * ``log/<run>/``          - the rows that a version added, removed or repeated another number of times
 * ``versions/version=V/`` - one small file with the months of the version and the folder that holds each of them
 
@@ -20,10 +21,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from faregrid.sources.parquet_months import write_months
+from faregrid.sources.parquet_months import read_months, write_months
 from faregrid.sources.workspace import materialize, unless_missing
 
 _MONTHS = "month int, run string, log string"
+#: Up to so many hashes of differing rows are sent to every task (some 100 MB); more are joined.
+MOST_HASHES_SENT = 2_000_000
+
+
+def row_changes(before: DataFrame, after: DataFrame, work_dir: str) -> DataFrame:
+    """The distinct rows that two tables of equal columns hold in different numbers, with ``copies_before`` and ``copies_after``.
+
+    Null equals null and NaN equals NaN.  Most rows are expected to be the same, so only 128-bit hashes of all rows
+    move between tasks, and equal hashes stand for equal rows; whole rows move where the hashes differ, and those are
+    compared by their values."""
+    names = before.columns
+    values = [*names, *(F.col(c).isNull() for c in names)]  # a hash passes over nulls, wherever they stand
+    sides = before.withColumns({"_b": F.lit(1), "_a": F.lit(0)}).unionAll(after.withColumns({"_b": F.lit(0), "_a": F.lit(1)}))
+    sides = sides.withColumn("_hash", F.xxhash64(*values))
+    hashes = sides.groupBy("_hash", F.xxhash64(F.lit(1), *values).alias("_other")).agg(F.sum(F.col("_a") - F.col("_b")).alias("_more"))
+    differing = materialize(hashes.where("_more <> 0").select("_hash"), work_dir)
+    if differing.count() <= MOST_HASHES_SENT:
+        differing = F.broadcast(differing)
+    copies = sides.join(differing, "_hash", "left_semi").groupBy(*names).agg(F.sum("_b").alias("copies_before"), F.sum("_a").alias("copies_after"))
+    return copies.where("copies_before <> copies_after")
 
 
 class VersionedMonths:
@@ -47,10 +68,12 @@ class VersionedMonths:
         for row in self._months(version) if version else ():
             if row.month is not None:
                 folders[row.run].append(row.month)
-        read = lambda run: self.spark.read.schema(self.schema).parquet(f"{self.root}/data/{run}").select(*self.schema.fieldNames())
-        parts = [read(run).where(F.col("month").isin(months)) for run, months in sorted(folders.items())]
+        parts = [self._published(run, months) for run, months in sorted(folders.items())]
         return reduce(DataFrame.unionAll, parts) if parts else self.spark.createDataFrame([], self.schema)
 
+    def _published(self, run: str, months: list[int] | None = None) -> DataFrame:
+        return read_months(self.spark, f"{self.root}/data/{run}", self.schema, months).select(*self.schema.fieldNames())
+
     def changes(self, version: int) -> DataFrame:
         """What a version changed: the table's columns, ``copies_before`` and ``copies_after``.  The first one has no log."""
         schema = T.StructType([*self.schema.fields, T.StructField("copies_before", T.LongType()), T.StructField("copies_after", T.LongType())])
@@ -60,18 +83,21 @@ class VersionedMonths:
         """Make ``rows`` the newest version and return its number.
 
         Rows are compared with the version before by all columns, where null equals null and NaN equals NaN.  Months
-        without a change keep their files; so a version costs the months that it changes.  If nothing changed, there
-        is a new version all the same, with an empty change log."""
+        without a change stay as the versions before have them.  If nothing changed, there is a new version all the
+        same, with an empty change log.
+
+        All rows are written once, by the tasks that made them: bringing each month together first would move every
+        row again.  A month thus has up to one file for each of those tasks."""
         before, run, names = self.latest(), uuid.uuid4().hex, self.schema.fieldNames()
-        # The new rows feed the comparison and the write, so that both see the same ones.
-        new = materialize(rows.select(*names), f"{self.root}/incoming/{run}")
-        sides = self.read(before).withColumns({"b": F.lit(1), "a": F.lit(0)}).unionAll(new.withColumns({"b": F.lit(0), "a": F.lit(1)}))
-        copies = sides.groupBy(*names).agg(F.sum("b").alias("copies_before"), F.sum("a").alias("copies_after"))
-        log = materialize(copies.where("copies_before <> copies_after" if before else "false"), f"{self.root}/log/{run}")
+        write_months(rows.select(*names), f"{self.root}/data/{run}", None, False)
+        new = self._published(run)
+        if before:
+            log = materialize(row_changes(self.read(before), new, f"{self.root}/differing/{run}"), f"{self.root}/log/{run}")
+        else:
+            none = F.lit(0).cast("long")
+            log = materialize(self.read(0).withColumns({"copies_before": none, "copies_after": none}), f"{self.root}/log/{run}")
         changed = [r.month for r in (log if before else new).select("month").distinct().collect()]
         kept = [(r.month, r.run, run) for r in (self._months(before) if before else ()) if r.month is not None and r.month not in changed]
-        if changed:
-            write_months(new.where(F.col("month").isin(changed)), f"{self.root}/data/{run}", changed)
         months = [*kept, *((m, run, run) for m in sorted(changed))] or [(None, None, run)]
         version = self.spark.createDataFrame(months, _MONTHS).coalesce(1)
         version.write.mode("error").parquet(f"{self.root}/versions/version={before + 1}")
